@@ -73,24 +73,30 @@ def decode(
     that is not one JSON object or that holds a field of the wrong type.
     ``trim`` strips white space (carriage returns included) around the text.
 
-    The payload is parsed once: the parsed struct is expanded with
-    ``inline(array(...))`` so the optimizer cannot copy ``from_json`` into
+    Text that is not one whole JSON object (truncated, an array, a bare word)
+    gives all fields null.  The payload is parsed once; the parsed struct is
+    expanded by a generator so the optimizer cannot copy ``from_json`` into
     every later predicate on its fields.
     """
     text = payload(value)
     if trim:
-        text = F.trim(F.regexp_replace(text, r"^\s+|\s+$", ""))
-    parse_schema = schema
-    options = {}
-    if corrupt:
-        parse_schema = T.StructType(schema.fields + [T.StructField(CORRUPT_COLUMN, T.StringType())])
-        options = {"columnNameOfCorruptRecord": CORRUPT_COLUMN}
-    parsed = F.from_json(text, parse_schema, options)
+        text = F.regexp_replace(text, r"^\s+|\s+$", "")
+    parse_schema = T.StructType(schema.fields + [T.StructField(CORRUPT_COLUMN, T.StringType())])
+    parsed = F.from_json(F.col("_text"), parse_schema, {"columnNameOfCorruptRecord": CORRUPT_COLUMN})
     carried = [F.col(c) for c in (keep or [])]
-    out = df.select(*carried, F.inline(F.array(parsed)))
+    staged = df.select(*carried, text.alias("_text")).select(*carried, "_text", parsed.alias("_parsed"))
+    p = F.col("_parsed")
+    # Partial results keep fields parsed before a syntax error; a payload that is
+    # not one whole JSON object keeps none.  Only rows flagged corrupt pay for the check.
+    whole = p[CORRUPT_COLUMN].isNull() | F.json_object_keys(F.col("_text")).isNotNull()
+    empty = F.struct(
+        *[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields],
+        p[CORRUPT_COLUMN].alias(CORRUPT_COLUMN),
+    )
+    out = staged.select(*carried, F.inline(F.array(F.when(whole, p).otherwise(empty))))
     if corrupt:
-        out = out.withColumn(corrupt, F.col(CORRUPT_COLUMN).isNotNull()).drop(CORRUPT_COLUMN)
-    return out
+        out = out.withColumn(corrupt, F.col(CORRUPT_COLUMN).isNotNull())
+    return out.drop(CORRUPT_COLUMN)
 
 
 def with_event_time(df: DataFrame, millis: str = "time") -> DataFrame:
