@@ -12,3 +12,22 @@ Structured Streaming source.
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_with_tasks() -> None:
+    """Pickle this package's functions by value into Spark tasks.
+
+    Arrow-batched task code (packing HTTP bodies, prefix scans, sketches)
+    refers to functions of this package; pickling them by value means
+    executors do not need the package installed.
+    """
+    import sys
+
+    try:
+        from pyspark import cloudpickle
+    except ImportError:  # pragma: no cover - pyspark is a hard dependency
+        return
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_with_tasks()

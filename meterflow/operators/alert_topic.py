@@ -41,14 +41,23 @@ def latest_alerts(records: DataFrame) -> DataFrame:
     window alerted many times never gathers in one place.  Replaying records
     cannot change the winner.
     """
-    parsed = records.select(
+    return merge_latest(parsed_alerts(records)).drop("broker_ts")
+
+
+def parsed_alerts(records: DataFrame) -> DataFrame:
+    """Alert records that parse with a name and window: the rows an alert table merges."""
+    return records.select(
         "partition",
         "offset",
-        "timestamp",
+        F.col("timestamp").alias("broker_ts"),
         F.inline(F.array(parse_alert(payload("value")))),
     ).where(F.col("parsed") & F.col("name").isNotNull() & F.col("window_start").isNotNull())
-    best = parsed.groupBy("name", "window_start").agg(
-        F.max(F.struct("timestamp", "partition", "offset", "window_end", "score_avg")).alias("w")
+
+
+def merge_latest(rows: DataFrame) -> DataFrame:
+    """Latest row per ``(name, window_start)`` of parsed alert rows (see ``latest_alerts``)."""
+    best = rows.groupBy("name", "window_start").agg(
+        F.max(F.struct("broker_ts", "partition", "offset", "window_end", "score_avg")).alias("w")
     )
     return best.select(
         "name",
@@ -57,4 +66,5 @@ def latest_alerts(records: DataFrame) -> DataFrame:
         F.col("w.score_avg").alias("score_avg"),
         F.col("w.partition").alias("partition"),
         F.col("w.offset").alias("offset"),
+        F.col("w.broker_ts").alias("broker_ts"),
     )
