@@ -25,7 +25,7 @@ ALERT_JSON_SCHEMA = T.StructType(
 # {start, end, name, mean}: the name is everything between the second comma and the last.
 _TEXT_FORM = (
     r"^\s*\{\s*(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2})\s*,\s*"
-    r"(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2})\s*,\s*(.*)\s*,\s*([^,{}\s]+)\s*\}\s*$"
+    r"(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2})\s*,\s*(.*?)\s*,\s*([^,{}\s]+)\s*\}\s*$"
 )
 
 

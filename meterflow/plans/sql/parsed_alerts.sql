@@ -4,7 +4,7 @@ WITH a AS (
 ),
 t AS (
   SELECT *,
-    regexp_extract(v, '^\s*\{\s*(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2})\s*,\s*(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2})\s*,\s*(.*)\s*,\s*([^,{}\s]+)\s*\}\s*$',
+    regexp_extract(v, '^\s*\{\s*(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2})\s*,\s*(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2})\s*,\s*(.*?)\s*,\s*([^,{}\s]+)\s*\}\s*$',
                    ['s', 'e', 'n', 'm']) AS x,
     CASE WHEN json_valid(v) AND json_type(v) = 'OBJECT' THEN v END AS j
   FROM a
