@@ -28,6 +28,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from meterflow.session import checkpoint_base
+
 ORDER = ["broker_ts", "partition", "offset"]
 
 _OUT = T.StructType(
@@ -56,6 +58,7 @@ def late_readings(
     session's shuffle partitions).
     """
     spark = readings.sparkSession
+    checkpoint_base(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     narrow = readings.where(F.col("time").isNotNull()).select(
         F.col("timestamp").alias("broker_ts"),

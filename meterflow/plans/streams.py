@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -123,7 +124,10 @@ def per_batch_sql(spark: SparkSession, folder: str, sql: str = BATCH_NAME_COUNT_
     )
     writer = lines.writeStream.foreachBatch(per_batch_runner(sql, keep)).option("checkpointLocation", ckpt)
     jobs.run_available(writer)
-    return sinks.read_appended(spark, out)
+    try:
+        return sinks.read_appended(spark, out)
+    except AnalysisException:  # every batch was skipped
+        return spark.createDataFrame([], "batch_id int")
 
 
 # Query over the decoded readings stream registered as a view.

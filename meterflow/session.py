@@ -33,23 +33,27 @@ def utc_from_text(text: Column, pattern: str) -> Column:
     return F.from_utc_timestamp(F.try_to_timestamp(text, F.lit(pattern)), F.current_timezone())
 
 
-def work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder for checkpoints and job outputs under the shared checkpoint dir.
+def checkpoint_base(spark: SparkSession) -> str:
+    """The shared checkpoint folder of the session, set up when it is unset.
 
-    Uses ``spark.checkpoint.dir`` from the session (a folder every executor can
-    reach on a cluster).  When it is unset -- a local session, as in tests --
-    a folder under the system temp directory is set as the checkpoint dir.
+    Uses ``spark.checkpoint.dir`` (a folder every executor can reach on a
+    cluster).  Only when it is unset -- a local session, as in tests -- a new
+    folder under the system temp directory becomes the checkpoint dir.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = spark.sparkContext.getCheckpointDir()
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
         import tempfile
 
         base = tempfile.mkdtemp(prefix="meterflow-ckpt-")
-        spark.sparkContext.setCheckpointDir(base)
         spark.conf.set("spark.checkpoint.dir", base)
-    return _join(base, f"{name}-{uuid.uuid4().hex[:12]}")
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(base)
+    return base
+
+
+def work_dir(spark: SparkSession, name: str) -> str:
+    """A fresh folder for checkpoints and job outputs under the shared checkpoint dir."""
+    return _join(checkpoint_base(spark), f"{name}-{uuid.uuid4().hex[:12]}")
 
 
 def _join(base: str, leaf: str) -> str:

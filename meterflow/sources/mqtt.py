@@ -10,9 +10,9 @@ lost, and a restart resumes from whatever the broker delivers next.  Bridge
 the topic to Kafka when replay matters.
 
 The client comes from ``paho-mqtt`` when it is installed.  A different client
-can be named with the ``clientFactory`` option as ``"module:function"``; the
-function takes ``(client_id, broker_url, topic, on_message)`` and returns an
-object with a ``stop()`` method.
+can be given as ``client_factory``: a function, or its ``"module:function"``
+path importable where the reader runs.  It takes ``(client_id, broker_url,
+topic, on_message)`` and returns an object with a ``stop()`` method.
 """
 
 from __future__ import annotations
@@ -30,10 +30,6 @@ MQTT_BATCH_INTERVAL = "10 seconds"
 
 _SCHEMA = "value string, timestamp timestamp"
 
-_BUFFERS: dict[str, "_Buffer"] = {}
-_LOCK = threading.Lock()
-
-
 def client_id_with_suffix(client_id: str) -> str:
     """The client id with a random 0-9999 suffix, so restarts do not clash on the broker."""
     return f"{client_id}{random.randint(0, 9999)}"
@@ -99,19 +95,30 @@ def _load_factory(path: str | None):
 
 
 class MqttStreamReader(SimpleDataSourceStreamReader):
-    def __init__(self, options: dict[str, str]):
-        broker = options.get("brokerUrl") or options.get("path")
-        topic = options.get("topic")
-        if not broker or not topic:
+    """Reads buffered messages; the client is opened in the process that reads."""
+
+    def __init__(self, options, factory=None):
+        self.broker = options.get("brokerUrl") or options.get("path")
+        self.topic = options.get("topic")
+        if not self.broker or not self.topic:
             raise ValueError("the mqtt source needs the brokerUrl and topic options")
         self.client_id = client_id_with_suffix(options.get("clientId", "meterflow"))
-        self.key = f"{broker}|{topic}|{self.client_id}"
-        with _LOCK:
-            buf = _BUFFERS.get(self.key)
-            if buf is None:
-                buf = _BUFFERS[self.key] = _Buffer()
-                buf.client = _load_factory(options.get("clientFactory"))(self.client_id, broker, topic, buf.add)
-        self.buffer = buf
+        self.factory = factory or options.get("clientFactory")
+        self._buffer: _Buffer | None = None
+
+    def __getstate__(self) -> dict:
+        state = dict(self.__dict__)
+        state["_buffer"] = None  # the client and its buffer stay in the reading process
+        return state
+
+    @property
+    def buffer(self) -> _Buffer:
+        if self._buffer is None:
+            buf = _Buffer()
+            make = self.factory if callable(self.factory) else _load_factory(self.factory)
+            buf.client = make(self.client_id, self.broker, self.topic, buf.add)
+            self._buffer = buf
+        return self._buffer
 
     def initialOffset(self) -> dict:
         return {"seq": self.buffer.first}
@@ -126,6 +133,10 @@ class MqttStreamReader(SimpleDataSourceStreamReader):
     def commit(self, end: dict) -> None:
         self.buffer.drop_until(end["seq"])
 
+    def stop(self) -> None:
+        if self._buffer is not None and self._buffer.client is not None:
+            self._buffer.client.stop()
+
 
 class MqttDataSource(DataSource):
     """``spark.readStream.format("mqtt")``: ``value, timestamp`` per message."""
@@ -138,7 +149,7 @@ class MqttDataSource(DataSource):
         return _SCHEMA
 
     def simpleStreamReader(self, schema):
-        return MqttStreamReader(dict(self.options))
+        return MqttStreamReader(self.options, getattr(type(self), "client_factory", None))
 
 
 def mqtt_stream(
@@ -147,25 +158,20 @@ def mqtt_stream(
     topic: str,
     client_id: str = "meterflow",
     *,
-    client_factory: str | None = None,
+    client_factory=None,
 ) -> DataFrame:
     """Subscribe to one MQTT topic: ``value`` as received and ``timestamp`` of arrival."""
-    spark.dataSource.register(MqttDataSource)
+    source = MqttDataSource
+    if callable(client_factory):
+        source = type("MqttDataSourceWithClient", (MqttDataSource,), {"client_factory": staticmethod(client_factory)})
+    spark.dataSource.register(source)
     reader = (
         spark.readStream.format("mqtt")
         .option("brokerUrl", broker_url)
         .option("topic", topic)
         .option("clientId", client_id)
     )
-    if client_factory:
+    if isinstance(client_factory, str):
         reader = reader.option("clientFactory", client_factory)
     return reader.load()
 
-
-def stop_clients() -> None:
-    """Disconnect every client this process opened."""
-    with _LOCK:
-        for buf in _BUFFERS.values():
-            if buf.client is not None:
-                buf.client.stop()
-        _BUFFERS.clear()

@@ -29,11 +29,15 @@ def per_batch_sql(
     value: str = "value",
     keep: list[str] | None = None,
     on_error: str = "skip",
+    case_sensitive: bool = True,
 ) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function running ``sql`` over each batch's parsed payloads.
 
     ``handle(result, batch_id)`` receives each batch's result (show it, write
-    it, ...).  Empty batches are skipped without running the SQL.
+    it, ...).  Empty batches are skipped without running the SQL.  JSON keys
+    are case-sensitive, so by default the SQL resolves columns
+    case-sensitively too (``name`` and ``Name`` are different fields); the
+    setting applies to the stream's own session.
     """
     if on_error not in ON_ERROR:
         raise ValueError(f"on_error must be one of {ON_ERROR}")
@@ -42,6 +46,8 @@ def per_batch_sql(
         if batch.isEmpty():
             return
         spark = batch.sparkSession
+        if case_sensitive:
+            spark.conf.set("spark.sql.caseSensitive", "true")
         # Inference and the query both read the batch; keep it instead of re-reading the source.
         batch = batch.persist()
         try:
