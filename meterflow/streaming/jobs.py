@@ -105,8 +105,9 @@ def loader_writer(
     Per micro-batch: copies of a record are collapsed, records at or below the
     per-partition offset high-water mark of earlier batches are skipped (they
     were loaded already), and each table gets the batch's rows in a folder of
-    its own, rewritten if the batch is re-run.  The marks are kept beside the
-    readings table, one small row per topic partition per batch.
+    its own, rewritten if the batch is re-run.  The marks are cumulative --
+    one small row per topic partition, written per batch beside the readings
+    table -- so a batch reads only the newest earlier marks.
     """
     marks_path = readings_path.rstrip("/") + "_marks"
 
@@ -122,9 +123,10 @@ def loader_writer(
         try:
             sinks.write_batch(loading.valid_readings(classified), batch_id, readings_path)
             sinks.write_batch(loading.quarantined(classified), batch_id, quarantine_path)
-            sinks.write_batch(
-                classified.groupBy("partition").agg(F.max("offset").alias("_mark")), batch_id, marks_path
-            )
+            new_marks = classified.groupBy("partition").agg(F.max("offset").alias("_mark"))
+            if marks is not None:
+                new_marks = new_marks.unionByName(marks).groupBy("partition").agg(F.max("_mark").alias("_mark"))
+            sinks.write_batch(new_marks, batch_id, marks_path)
         finally:
             classified.unpersist()
 
@@ -132,12 +134,14 @@ def loader_writer(
 
 
 def _earlier_marks(spark: SparkSession, marks_path: str, batch_id: int):
-    """Max loaded offset per topic partition over batches before ``batch_id`` (one row per partition)."""
+    """Cumulative max loaded offset per topic partition as of the newest batch before ``batch_id``."""
     try:
         marks = spark.read.option("basePath", marks_path).parquet(marks_path.rstrip("/") + "/batch=*")
     except AnalysisException:  # no batch written yet
         return None
-    return marks.where(F.col("batch") < batch_id).groupBy("partition").agg(F.max("_mark").alias("_mark"))
+    earlier = marks.where(F.col("batch") < batch_id)
+    newest = earlier.select(F.max("batch")).scalar()
+    return earlier.where(F.col("batch") == newest).select("partition", "_mark")
 
 
 def alert_upsert_writer(records: DataFrame, table_path: str, checkpoint: str) -> DataStreamWriter:

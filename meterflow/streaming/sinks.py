@@ -49,6 +49,20 @@ def to_kafka(
     )
 
 
+def publish(df: DataFrame, servers: str, topic: str, *, acks: str = "all") -> None:
+    """Batch-publish ``key, value`` rows to a Kafka topic, waiting for ``acks`` replicas."""
+    if not servers:
+        raise ValueError("bootstrap servers are required")
+    (
+        df.select("key", "value")
+        .write.format("kafka")
+        .option("kafka.bootstrap.servers", servers)
+        .option("kafka.acks", acks)
+        .option("topic", topic)
+        .save()
+    )
+
+
 def to_json_files(df: DataFrame, path: str, checkpoint: str) -> DataStreamWriter:
     """Append rows as JSON lines files; the file sink's log makes restarts exactly-once."""
     if not path:
