@@ -68,3 +68,26 @@ def merge_latest(rows: DataFrame) -> DataFrame:
         F.col("w.offset").alias("offset"),
         F.col("w.broker_ts").alias("broker_ts"),
     )
+
+
+def repeated_alerts(records: DataFrame) -> DataFrame:
+    """Windows alerted more than once: ``name, window_start, alerts, first_avg, last_avg``.
+
+    Update-mode alerting publishes a window again whenever its mean changes;
+    this lists those windows with the first and the last mean published (by
+    broker time, then partition, then offset).  Exact repeated records count once.
+    """
+    rows = parsed_alerts(records).dropDuplicates(["partition", "offset"])
+    order = F.struct("broker_ts", "partition", "offset", "score_avg")
+    per_window = rows.groupBy("name", "window_start").agg(
+        F.count(F.lit(1)).alias("alerts"),
+        F.min(order).alias("first"),
+        F.max(order).alias("last"),
+    )
+    return per_window.where(F.col("alerts") > 1).select(
+        "name",
+        "window_start",
+        "alerts",
+        F.col("first.score_avg").alias("first_avg"),
+        F.col("last.score_avg").alias("last_avg"),
+    )

@@ -87,3 +87,17 @@ def quarantined(classified: DataFrame) -> DataFrame:
         F.col("text").alias("value"),
         "reason",
     )
+
+
+def quality_by_minute(classified: DataFrame, bucket: str = "minute") -> DataFrame:
+    """``minute, records, valid, not_object, bad_type, missing_field`` per broker-time bucket.
+
+    Counts classified records (see ``classify``) by outcome, to watch the
+    share of refused payloads over time.
+    """
+    reason = F.col("reason")
+    return classified.groupBy(F.date_trunc(bucket, F.col("timestamp")).alias("minute")).agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count(F.when(reason.isNull(), 1)).alias("valid"),
+        *[F.count(F.when(reason == F.lit(r), 1)).alias(r) for r in REASONS],
+    )

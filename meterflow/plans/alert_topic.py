@@ -27,3 +27,8 @@ def alert_counts_by_metric(spark: SparkSession, folder: str) -> DataFrame:
 def alert_table_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Latest alert per metric and window."""
     return at.latest_alerts(topic(spark, folder, ALERT_RECORDS))
+
+
+def repeated_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Windows alerted more than once, with the first and last mean published."""
+    return at.repeated_alerts(topic(spark, folder, ALERT_RECORDS))

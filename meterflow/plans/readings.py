@@ -169,3 +169,8 @@ def quarantine_bad_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Records the readings table refuses, with the reason."""
     return loading.quarantined(_classified(spark, folder))
 
+
+
+def payload_quality_by_minute(spark: SparkSession, folder: str) -> DataFrame:
+    """Records per broker minute by load outcome: valid or the refusal reason."""
+    return loading.quality_by_minute(loading.classify(topic(spark, folder, KAFKA_READINGS)))
