@@ -99,9 +99,18 @@ def decode(
     return out.drop(CORRUPT_COLUMN)
 
 
+# Epoch milliseconds of 0001-01-01 and of the last millisecond of 9999-12-31, the TIMESTAMP range.
+MIN_EVENT_MS = -62135596800000
+MAX_EVENT_MS = 253402300799999
+
+
 def with_event_time(df: DataFrame, millis: str = "time") -> DataFrame:
-    """Replace epoch milliseconds in ``millis`` by a TIMESTAMP (a plain cast would read seconds)."""
-    return df.withColumn(millis, F.timestamp_millis(F.col(millis)))
+    """Replace epoch milliseconds in ``millis`` by a TIMESTAMP (a plain cast would read seconds).
+
+    Values outside the TIMESTAMP range become null rather than failing the job.
+    """
+    ms = F.col(millis)
+    return df.withColumn(millis, F.when(ms.between(MIN_EVENT_MS, MAX_EVENT_MS), F.timestamp_millis(ms)))
 
 
 def decode_readings(

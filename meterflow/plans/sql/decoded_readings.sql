@@ -3,7 +3,7 @@
 -- Expects a relation named src with columns txt (payload text) and whatever it carries.
 SELECT
   src.*,
-  CASE WHEN json_type(obj, '$.time') IN ('BIGINT', 'UBIGINT') AND json_extract(obj, '$.time')::HUGEINT BETWEEN -9223372036854775808 AND 9223372036854775807
+  CASE WHEN json_type(obj, '$.time') IN ('BIGINT', 'UBIGINT') AND json_extract(obj, '$.time')::HUGEINT BETWEEN -62135596800000 AND 253402300799999
        THEN make_timestamp(json_extract(obj, '$.time')::BIGINT * 1000) END AS time,
   CASE WHEN json_type(obj, '$.name') NOT IN ('NULL', 'OBJECT', 'ARRAY') THEN json_extract_string(obj, '$.name') END AS name,
   CASE WHEN json_type(obj, '$.score') IN ('BIGINT', 'UBIGINT') AND json_extract(obj, '$.score')::HUGEINT BETWEEN -9223372036854775808 AND 9223372036854775807

@@ -29,6 +29,7 @@ CASES = [
     ('{"name":"a","tags":"str"}', ("a", None, None, None), True),
     ('{"name":"a","time":"x"}', ("a", None, None, None), True),
     ('{"name":" Ünï ","score":7,"time":1}', (" Ünï ", 7, 1, None), False),
+    ('{"name":"far","time":999999999999999999}', ("far", None, None, None), False),
 ]
 
 
