@@ -76,12 +76,24 @@ def infer_schema(records: DataFrame, column: str = "record") -> T.StructType:
     return _widen(T.DataType.fromDDL(ddl))
 
 
+def type_ddl(dt: T.DataType) -> str:
+    """DDL text of a type, with field names quoted (they may hold spaces, dots or colons)."""
+    if isinstance(dt, T.StructType):
+        fields = ",".join("`" + f.name.replace("`", "``") + "`:" + type_ddl(f.dataType) for f in dt.fields)
+        return f"struct<{fields}>"
+    if isinstance(dt, T.ArrayType):
+        return f"array<{type_ddl(dt.elementType)}>"
+    if isinstance(dt, T.MapType):
+        return f"map<{type_ddl(dt.keyType)},{type_ddl(dt.valueType)}>"
+    return dt.simpleString()
+
+
 def with_schema(records: DataFrame, schema: T.StructType, column: str = "record") -> DataFrame:
     """Expand VARIANT records into the columns of ``schema`` (other columns kept)."""
     others = [c for c in records.columns if c != column]
     if not schema.fields:
         return records.select(*others)
-    ddl = schema.simpleString()
+    ddl = type_ddl(schema)
     return records.select(*others, F.inline(F.array(F.try_variant_get(F.col(column), "$", ddl))))
 
 

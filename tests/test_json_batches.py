@@ -66,3 +66,10 @@ def test_schema_drift(spark):
     assert b0.fields == ["name", "score", "time", "unit", "x", "y"]
     b1 = got[10]
     assert (b1.messages, b1.objects, b1.fields, b1.non_json, b1.decimal_scores) == (1, 0, [], 1, 0)
+
+
+def test_inference_with_unusual_field_names(spark):
+    df = lines(spark, [(0, '{"my field":1,"a:b":"x","n":{"x y":[{"z":1}]}}'), (1, '{"a.b":3}')])
+    out = infer_and_parse(df)
+    assert dict(out.dtypes) == {"a.b": "bigint", "a:b": "string", "my field": "bigint", "n": "struct<x y:array<struct<z:bigint>>>"}
+    assert sorted(str(r["my field"]) for r in out.collect()) == ["1", "None"]
