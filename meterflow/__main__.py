@@ -28,6 +28,14 @@ def _parser() -> argparse.ArgumentParser:
     m.add_argument("--rest-url", required=True)
     m.add_argument("--checkpoint-root", required=True)
     m.add_argument("--starting-offsets", default="latest")
+    m.add_argument("--alert-form", choices=("text", "json"), default="text")
+
+    a = sub.add_parser("mqtt-alerts", help="window alerts of MQTT readings to the Kafka alert topic")
+    a.add_argument("--broker", required=True)
+    a.add_argument("--topic", required=True)
+    a.add_argument("--servers", required=True)
+    a.add_argument("--checkpoint-root", required=True)
+    a.add_argument("--client-id", default="meterflow")
 
     for name, help_ in (
         ("mqtt-threshold", "per-batch threshold SQL every 10 s"),
@@ -60,7 +68,16 @@ def main(argv: list[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"meterflow-{args.app}").getOrCreate()
     if args.app == "monitor":
-        apps.monitor_app(spark, args.servers, args.rest_url, args.checkpoint_root, starting_offsets=args.starting_offsets)
+        apps.monitor_app(
+            spark,
+            args.servers,
+            args.rest_url,
+            args.checkpoint_root,
+            starting_offsets=args.starting_offsets,
+            alert_form=args.alert_form,
+        )
+    elif args.app == "mqtt-alerts":
+        apps.mqtt_alerts_app(spark, args.broker, args.topic, args.servers, args.checkpoint_root, args.client_id)
     elif args.app == "mqtt-threshold":
         apps.mqtt_threshold_app(spark, args.broker, args.topic, args.client_id)
     elif args.app == "mqtt-count":

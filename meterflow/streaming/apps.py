@@ -48,11 +48,13 @@ def monitor_app(
     *,
     alert_topic: str = ALERTS_TOPIC,
     starting_offsets: str = "latest",
+    alert_form: str = "text",
 ) -> list[StreamingQuery]:
     """Readings topic -> running count (console), data points (HTTP), window alerts (Kafka).
 
     The count keeps no checkpoint and restarts from zero; the export and the
-    alerts resume from their checkpoints.
+    alerts resume from their checkpoints.  ``alert_form`` is ``"text"``
+    (``{start, end, name, mean}``) or ``"json"``.
     """
     if not rest_url:
         raise ValueError("restUrl is required")
@@ -65,9 +67,28 @@ def monitor_app(
         alert_writer=lambda df: sinks.to_kafka(
             df.select("key", "value"), servers, _ckpt(checkpoint_root, "window-alerts"), alert_topic
         ),
+        alert_form=alert_form,
     )
 
 
+def mqtt_alerts_app(
+    spark: SparkSession,
+    broker_url: str,
+    topic: str,
+    servers: str,
+    checkpoint_root: str,
+    client_id: str = "meterflow",
+    *,
+    alert_topic: str = ALERTS_TOPIC,
+    client_factory=None,
+) -> StreamingQuery:
+    """MQTT readings -> 10-second window means (5-second watermark) -> alerts on the Kafka alert topic."""
+    use_utc(spark)
+    readings = decode_readings(mqtt_stream(spark, broker_url, topic, client_id, client_factory=client_factory))
+    alerts = jobs.window_alerts(readings).select("key", "value")
+    return sinks.to_kafka(alerts, servers, _ckpt(checkpoint_root, "mqtt-alerts"), alert_topic).start()
+
+
 def mqtt_threshold_app(
     spark: SparkSession, broker_url: str, topic: str, client_id: str = "meterflow", *, client_factory=None
 ) -> StreamingQuery:
@@ -81,10 +102,14 @@ def mqtt_threshold_app(
 
 
 def socket_count_app(spark: SparkSession, host: str, port: int) -> StreamingQuery:
-    """Every 5 s of socket lines: infer the batch schema, show counts per metric name."""
+    """Every 5 s of socket lines: infer the batch schema, show counts per metric name.
+
+    A batch in which no JSON object has a ``name`` field has nothing to count;
+    it is logged and skipped.
+    """
     lines = socket_stream(spark, host, port).select(F.regexp_replace("value", r"^\s+|\s+$", "").alias("value"))
     return (
-        lines.writeStream.foreachBatch(per_batch_sql(SOCKET_COUNT_SQL, show(), on_error="fail"))
+        lines.writeStream.foreachBatch(per_batch_sql(SOCKET_COUNT_SQL, show(), on_error="skip"))
         .trigger(processingTime=SOCKET_BATCH_INTERVAL)
         .start()
     )

@@ -44,6 +44,18 @@ def window_alerts(
     return al.alerts(windows, min_avg, form=form)
 
 
+def sliding_name_counts(
+    readings: DataFrame, *, size: str = "10 seconds", slide: str = "5 seconds", watermark: str = "20 seconds"
+) -> DataFrame:
+    """Readings per metric in sliding windows with a watermark; run in update mode."""
+    return agg.window_count(readings, size, slide, by="name", watermark=watermark)
+
+
+def name_bursts(readings: DataFrame, min_count: int = 2, **window) -> DataFrame:
+    """Sliding windows in which a metric was seen at least ``min_count`` times; update mode."""
+    return al.bursts(sliding_name_counts(readings, **window), min_count)
+
+
 def window_means(readings: DataFrame, *, size: str = "10 seconds", watermark: str = "5 seconds") -> DataFrame:
     """``name, window_start, window_end, score_avg`` with a watermark (the alert query's state)."""
     w = agg.window_avg(readings, size, by="name", watermark=watermark)
@@ -67,6 +79,7 @@ def monitor(
     count_writer,
     export_writer,
     alert_writer,
+    alert_form: str = "text",
 ) -> list[StreamingQuery]:
     """Start the running count, point export and window alert queries on one decoded stream.
 
@@ -77,7 +90,7 @@ def monitor(
     """
     count = agg.count_all(readings)
     points = filters.to_points(readings)
-    alerts = window_alerts(readings)
+    alerts = window_alerts(readings, form=alert_form)
     return [
         count_writer(count).start(),
         export_writer(points).start(),

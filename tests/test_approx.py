@@ -1,7 +1,6 @@
 import collections
 import random
 
-from pyspark.sql import functions as F
 
 from meterflow.functions.readings import decode_readings
 from meterflow.operators.approx import distinct_per_window, frequent_tokens, quantiles_per_window

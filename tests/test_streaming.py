@@ -6,7 +6,6 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from meterflow.operators import aggregates as agg
-from meterflow.operators import alerts as al
 from meterflow.streaming import jobs, sinks
 from meterflow.streaming.per_batch import per_batch_sql
 
@@ -70,8 +69,7 @@ def test_scripted_alerts_update_and_append(spark, tmp_path):
 def test_scripted_sliding_bursts(spark, tmp_path):
     src = str(tmp_path / "src")
     write_batches(src, SCRIPT)
-    counts = agg.window_count(jobs.decoded(stream(spark, src)), "10 seconds", "5 seconds", watermark="20 seconds")
-    per_batch, _ = collect_batches(spark, al.bursts(counts, 2), "update", tmp_path, "bursts")
+    per_batch, _ = collect_batches(spark, jobs.name_bursts(jobs.decoded(stream(spark, src))), "update", tmp_path, "bursts")
     got = {b: sorted((r.name, rel(r.start), r.c_count) for r in rows) for b, rows in per_batch.items() if rows}
     assert got == {
         1: [("a", -5, 2), ("a", 0, 2), ("b", -5, 2), ("b", 0, 2)],
