@@ -16,10 +16,10 @@ end against shared storage before a real endpoint exists.
 
 from __future__ import annotations
 
+import http.client
 import os
 import time
-import urllib.error
-import urllib.request
+import urllib.parse
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 
@@ -44,8 +44,11 @@ class DeliveryError(RuntimeError):
 def http_transport(timeout: float = 30.0) -> Transport:
     """POST ``application/json; charset=utf-8`` bodies; returns the status code.
 
-    ``file://`` URLs write the body to a new file in that folder and return 200.
+    Each task keeps one keep-alive connection per endpoint host, so per-row
+    posting does not open a connection per row.  ``file://`` URLs write the
+    body to a new file in that folder and return 200.
     """
+    connections: dict[tuple[str, str, int | None], http.client.HTTPConnection] = {}
 
     def send(url: str, body: bytes) -> int:
         if url.startswith("file://"):
@@ -56,14 +59,22 @@ def http_transport(timeout: float = 30.0) -> Transport:
                 f.write(body)
             os.replace(name + ".tmp", name)
             return 200
-        req = urllib.request.Request(
-            url, data=body, method="POST", headers={"Content-Type": "application/json; charset=utf-8"}
-        )
+        u = urllib.parse.urlsplit(url)
+        key = (u.scheme, u.hostname or "", u.port)
+        conn = connections.get(key)
+        if conn is None:
+            cls = http.client.HTTPSConnection if u.scheme == "https" else http.client.HTTPConnection
+            conn = connections[key] = cls(u.hostname, u.port, timeout=timeout)
+        path = (u.path or "/") + (f"?{u.query}" if u.query else "")
         try:
-            with urllib.request.urlopen(req, timeout=timeout) as resp:
-                return int(resp.status)
-        except urllib.error.HTTPError as e:
-            return int(e.code)
+            conn.request("POST", path, body=body, headers={"Content-Type": "application/json; charset=utf-8"})
+            resp = conn.getresponse()
+            resp.read()
+            return int(resp.status)
+        except (http.client.HTTPException, OSError):
+            conn.close()
+            connections.pop(key, None)
+            raise
 
     return send
 
