@@ -60,3 +60,23 @@ def _join(base: str, leaf: str) -> str:
     if "://" in base:
         return base.rstrip("/") + "/" + leaf
     return os.path.join(base, leaf)
+
+
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def streaming_defaults(spark: SparkSession, *, state_partitions: int | None = None, rocksdb: bool = True) -> None:
+    """Settings to apply before a stateful query first starts.
+
+    The number of state partitions is fixed by a query's first checkpoint, so
+    ``state_partitions`` (the shuffle partitions of stateful operators) must be
+    chosen for the largest expected state up front.  RocksDB keeps window and
+    count state off the JVM heap, so state can outgrow executor memory.  A
+    setting the session already has is left alone.
+    """
+    if state_partitions is not None:
+        spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    key = "spark.sql.streaming.stateStore.providerClass"
+    current = spark.conf.get(key, None)
+    if rocksdb and (not current or current.endswith("HDFSBackedStateStoreProvider")):
+        spark.conf.set(key, ROCKSDB_STATE_STORE)

@@ -19,7 +19,7 @@ from meterflow.functions.text import tokenize
 from meterflow.operators import aggregates as agg
 from meterflow.operators import filters
 from meterflow.plans.sockets import reading_records
-from meterflow.session import use_utc
+from meterflow.session import streaming_defaults, use_utc
 from meterflow.sources.kafka import ALERTS_TOPIC, READINGS_TOPIC, alert_texts, kafka_stream, payload_only
 from meterflow.sources.mqtt import MQTT_BATCH_INTERVAL, mqtt_stream
 from meterflow.sources.socket import SOCKET_BATCH_INTERVAL, socket_stream
@@ -59,6 +59,7 @@ def monitor_app(
     if not rest_url:
         raise ValueError("restUrl is required")
     use_utc(spark)
+    streaming_defaults(spark)
     readings = decode_readings(payload_only(kafka_stream(spark, servers, READINGS_TOPIC, starting_offsets=starting_offsets)))
     return jobs.monitor(
         readings,
@@ -84,6 +85,7 @@ def mqtt_alerts_app(
 ) -> StreamingQuery:
     """MQTT readings -> 10-second window means (5-second watermark) -> alerts on the Kafka alert topic."""
     use_utc(spark)
+    streaming_defaults(spark)
     readings = decode_readings(mqtt_stream(spark, broker_url, topic, client_id, client_factory=client_factory))
     alerts = jobs.window_alerts(readings).select("key", "value")
     return sinks.to_kafka(alerts, servers, _ckpt(checkpoint_root, "mqtt-alerts"), alert_topic).start()

@@ -192,3 +192,24 @@ def test_alert_upsert_replay_is_stable(spark, tmp_path):
     assert first == [("a", 50.0, 1, 0)]
     df.write.parquet(src + "/b")
     assert run() == first
+
+
+def test_window_state_in_rocksdb(spark, tmp_path):
+    from meterflow.session import ROCKSDB_STATE_STORE, streaming_defaults
+
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key, None)
+    src = str(tmp_path / "src")
+    write_batches(src, SCRIPT[:2])
+    try:
+        streaming_defaults(spark)
+        assert spark.conf.get(key) == ROCKSDB_STATE_STORE
+        out = str(tmp_path / "out")
+        jobs.run_available(sinks.to_table(jobs.window_means(jobs.decoded(stream(spark, src))), out, str(tmp_path / "ckpt"), "update"))
+        final = {(r.name, r.score_avg) for r in sinks.read_updated(spark, out, ["name", "window_start"]).collect()}
+        assert final == {("a", 20.0), ("b", 30.0)}
+    finally:
+        if before:
+            spark.conf.set(key, before)
+        else:
+            spark.conf.unset(key)
