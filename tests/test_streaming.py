@@ -213,3 +213,27 @@ def test_window_state_in_rocksdb(spark, tmp_path):
             spark.conf.set(key, before)
         else:
             spark.conf.unset(key)
+
+
+@pytest.mark.parametrize("job", ["threshold_flat_tags", "tumbling_avg_by_name", "sliding_count"])
+def test_stream_parity_on_captured_topic(spark, tmp_path, data_dir, job):
+    from meterflow.operators import filters
+    from meterflow.plans import readings as batch_jobs
+    from meterflow.sources.tables import replay_table
+
+    folder = os.path.join(data_dir, "odd")
+    decoded = jobs.decoded(replay_table(spark, folder, "kafka_readings").select("value"))
+    out = str(tmp_path / "out")
+    ckpt = str(tmp_path / "ckpt")
+    if job == "threshold_flat_tags":
+        jobs.run_available(sinks.to_table(filters.above(decoded, 50), out, ckpt, "append"))
+        streamed = sinks.read_appended(spark, out)
+    elif job == "tumbling_avg_by_name":
+        means = jobs.window_means(decoded).withColumnRenamed("window_start", "start").withColumnRenamed("window_end", "end")
+        jobs.run_available(sinks.to_table(means, out, ckpt, "update"))
+        streamed = sinks.read_updated(spark, out, ["name", "start"])
+    else:
+        jobs.run_available(sinks.to_table(jobs.sliding_name_counts(decoded), out, ckpt, "update"))
+        streamed = sinks.read_updated(spark, out, ["name", "start"])
+    batch = getattr(batch_jobs, job)(spark, folder)
+    assert sorted(map(str, streamed.select(*batch.columns).collect())) == sorted(map(str, batch.collect()))
