@@ -10,7 +10,7 @@ latest row per key for update output.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -117,7 +117,13 @@ def read_complete(spark: SparkSession, path: str, schema=None) -> DataFrame:
 
 
 def read_updated(spark: SparkSession, path: str, keys: list[str], schema=None) -> DataFrame:
-    """The latest row per key of an update-mode table."""
+    """The latest row per key of an update-mode table.
+
+    A ``max`` over ``struct(batch, row)`` per key: an aggregate Spark combines
+    map-side, so a key updated in every batch never gathers in one task.
+    """
     rows = _batches(spark, path, schema)
-    w = Window.partitionBy(*keys).orderBy(F.desc("batch"))
-    return rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn", "batch")
+    cols = [c for c in rows.columns if c != "batch"]
+    values = [c for c in cols if c not in keys]
+    latest = rows.groupBy(*keys).agg(F.max(F.struct("batch", *values)).alias("_latest"))
+    return latest.select(*[F.col(c) if c in keys else F.col("_latest")[c].alias(c) for c in cols])
