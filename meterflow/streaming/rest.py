@@ -9,9 +9,10 @@ Delivery is at least once: a failed packet is retried (only the accepted
 statuses succeed; by default only 200), and when the attempts run out the task
 fails, Spark re-runs it and its packets are sent again.
 
-A ``file://`` URL is a dry-run endpoint: each request body is written as a
-new file in that folder and answered with 200.  It lets a pipeline run end to
-end against shared storage before a real endpoint exists.
+A ``file://`` URL is a dry-run endpoint: each request body is appended as one
+line to a file of the sending task in that folder and answered with 200.  It
+lets a pipeline run end to end against shared storage before a real endpoint
+exists; the folder reads back with ``spark.read.json``.
 """
 
 from __future__ import annotations
@@ -45,19 +46,21 @@ def http_transport(timeout: float = 30.0) -> Transport:
     """POST ``application/json; charset=utf-8`` bodies; returns the status code.
 
     Each task keeps one keep-alive connection per endpoint host, so per-row
-    posting does not open a connection per row.  ``file://`` URLs write the
-    body to a new file in that folder and return 200.
+    posting does not open a connection per row.  ``file://`` URLs append the
+    body as one line to this task's file in that folder and return 200.
     """
     connections: dict[tuple[str, str, int | None], http.client.HTTPConnection] = {}
+    files: dict[str, object] = {}
 
     def send(url: str, body: bytes) -> int:
         if url.startswith("file://"):
             folder = url[len("file://") :]
-            os.makedirs(folder, exist_ok=True)
-            name = os.path.join(folder, f"{uuid.uuid4().hex}.json")
-            with open(name + ".tmp", "wb") as f:
-                f.write(body)
-            os.replace(name + ".tmp", name)
+            f = files.get(folder)
+            if f is None:
+                os.makedirs(folder, exist_ok=True)
+                f = files[folder] = open(os.path.join(folder, f"part-{uuid.uuid4().hex}.json"), "ab")
+            f.write(body.replace(b"\n", b" ") + b"\n")
+            f.flush()
             return 200
         u = urllib.parse.urlsplit(url)
         key = (u.scheme, u.hostname or "", u.port)

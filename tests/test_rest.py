@@ -77,10 +77,12 @@ def test_sink_posts_batches_and_skips_empty(spark, tmp_path):
     sink(_points(spark, 3).coalesce(1), 0)
     files = os.listdir(folder)
     assert len(files) == 1
-    body = json.loads(open(os.path.join(folder, files[0]), encoding="utf-8").read())
+    lines = open(os.path.join(folder, files[0]), encoding="utf-8").read().splitlines()
+    assert len(lines) == 1
+    body = json.loads(lines[0])
     assert [b["tags"] for b in body] == [{"host": "h", "rack": "r"}] * 3
     sink(_points(spark, 3).where(F.lit(False)), 1)
-    assert len(os.listdir(folder)) == 1
+    assert [len(open(os.path.join(folder, f)).read().splitlines()) for f in os.listdir(folder)] == [1]
 
 
 def test_missing_url_fails_early():
@@ -90,6 +92,7 @@ def test_missing_url_fails_early():
 
 def test_post_rows_reports_status(spark, tmp_path):
     folder = "file://" + str(tmp_path / "rows")
-    out = post_rows(_points(spark, 5), folder).collect()
+    out = post_rows(_points(spark, 5).coalesce(1), folder).collect()
     assert [r.status for r in out] == ["200"] * 5
-    assert len(os.listdir(str(tmp_path / "rows"))) == 5
+    posted = [line for f in os.listdir(str(tmp_path / "rows")) for line in open(str(tmp_path / "rows" / f)).read().splitlines()]
+    assert sorted(posted) == sorted(r.body for r in out)
