@@ -20,9 +20,23 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Batch read of one captured topic; Parquet pushdown and pruning apply."""
-    return spark.read.parquet(table_path(folder, name))
+def read_table(spark: SparkSession, folder: str, name: str, *, spread: bool = True) -> DataFrame:
+    """Batch read of one captured topic; Parquet pushdown and pruning apply.
+
+    With ``spread``, a data set with fewer input splits than the cluster's
+    default parallelism (a small capture stored as one row group) is spread
+    round-robin over that many partitions, so decoding uses every core.
+    Large data sets already have more splits than cores and are left as read.
+    """
+    df = spark.read.parquet(table_path(folder, name))
+    return _spread(spark, df, df) if spread else df
+
+
+def _spread(spark: SparkSession, df: DataFrame, batch: DataFrame) -> DataFrame:
+    cores = spark.sparkContext.defaultParallelism
+    if batch.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def replay_table(
@@ -37,16 +51,21 @@ def replay_table(
     The schema is taken from the data set's footer, since a streaming file
     source needs it up front.  A data set stored as a single file is picked out
     of its folder with ``pathGlobFilter``; a directory data set is read whole.
+    Micro-batches of a capture with fewer splits than cores are spread as in
+    ``read_table``.
     """
     path = table_path(folder, name)
-    schema = spark.read.parquet(path).schema
+    batch = spark.read.parquet(path)
+    schema = batch.schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if _is_dir(spark, path):
-        return reader.parquet(path)
-    parent = path.rsplit("/", 1)[0]
-    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(parent)
+        stream = reader.parquet(path)
+    else:
+        parent = path.rsplit("/", 1)[0]
+        stream = reader.option("pathGlobFilter", f"{name}.parquet").parquet(parent)
+    return _spread(spark, stream, batch)
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
