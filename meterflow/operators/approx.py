@@ -86,7 +86,7 @@ def quantiles_per_window(
     by: str = "name",
     value: str = "score",
     time: str = "time",
-    accuracy: int = 10000,
+    accuracy: int = 1000,
 ) -> DataFrame:
     """``by, start, end, n, p50, p95`` per window from a mergeable quantile sketch.
 
