@@ -34,9 +34,8 @@ def read_table(spark: SparkSession, folder: str, name: str, *, spread: bool = Tr
 
 def _spread(spark: SparkSession, df: DataFrame, batch: DataFrame) -> DataFrame:
     cores = spark.sparkContext.defaultParallelism
-    if batch.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    splits = batch.rdd.getNumPartitions()
+    return df.repartition(cores) if splits < cores else df
 
 
 def replay_table(

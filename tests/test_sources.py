@@ -43,3 +43,10 @@ def test_topic_tables_as_batch_and_stream(spark, data_dir):
     assert record_payloads(batch).columns == ["partition", "offset", "value"]
     assert alert_texts(read_table(spark, folder, "alert_records")).columns == ["key", "value", "partition"]
     assert replay_table(spark, folder, "kafka_readings").isStreaming
+
+
+def test_small_captures_are_spread_over_all_cores(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    cores = spark.sparkContext.defaultParallelism
+    assert read_table(spark, folder, "kafka_readings").rdd.getNumPartitions() == cores
+    assert read_table(spark, folder, "kafka_readings", spread=False).rdd.getNumPartitions() == 1
