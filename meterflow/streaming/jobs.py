@@ -147,7 +147,17 @@ def loader_writer(
 
 
 def _earlier_marks(spark: SparkSession, marks_path: str, batch_id: int):
-    """Cumulative max loaded offset per topic partition as of the newest batch before ``batch_id``."""
+    """Cumulative max loaded offset per topic partition as of the batch before ``batch_id``.
+
+    Micro-batch ids are consecutive and every batch writes its marks, so the
+    previous batch's folder is read directly; a listing is the fallback.
+    """
+    if batch_id == 0:
+        return None
+    try:
+        return spark.read.parquet(sinks.batch_dir(marks_path, batch_id - 1)).select("partition", "_mark")
+    except AnalysisException:  # not written by this checkpoint's run
+        pass
     try:
         marks = spark.read.option("basePath", marks_path).parquet(marks_path.rstrip("/") + "/batch=*")
     except AnalysisException:  # no batch written yet
@@ -175,15 +185,27 @@ def alert_upsert_writer(records: DataFrame, table_path: str, checkpoint: str) ->
         current = _latest_version(spark, table_path, below=batch_id)
         if current is not None:
             rows = rows.unionByName(current)
-        merge_latest(rows).write.mode("overwrite").parquet(table_path.rstrip("/") + f"/version={batch_id}")
+        merge_latest(rows).write.mode("overwrite").parquet(_version_dir(table_path, batch_id))
 
     return records.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
 
 
+def _version_dir(table_path: str, version: int) -> str:
+    return table_path.rstrip("/") + f"/version={version}"
+
+
 def _latest_version(spark: SparkSession, table_path: str, below: int | None = None):
+    """The newest table version (below ``below``): the previous batch's version when it exists."""
+    if below == 0:
+        return None
+    if below is not None:
+        try:
+            return spark.read.parquet(_version_dir(table_path, below - 1))
+        except AnalysisException:  # not written by this checkpoint's run
+            pass
     try:
         versions = spark.read.option("basePath", table_path).parquet(table_path.rstrip("/") + "/version=*")
-    except AnalysisException:  # no batch written yet
+    except AnalysisException:
         return None
     if below is not None:
         versions = versions.where(F.col("version") < below)

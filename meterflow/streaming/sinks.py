@@ -75,13 +75,14 @@ def to_json_files(df: DataFrame, path: str, checkpoint: str) -> DataStreamWriter
     )
 
 
-def _batch_dir(path: str, batch_id: int) -> str:
+def batch_dir(path: str, batch_id: int) -> str:
+    """Folder of one micro-batch's rows in a result table."""
     return path.rstrip("/") + f"/batch={batch_id}"
 
 
 def write_batch(batch: DataFrame, batch_id: int, path: str) -> None:
     """Write one micro-batch's rows to its own folder (idempotent on re-run)."""
-    batch.write.mode("overwrite").parquet(_batch_dir(path, batch_id))
+    batch.write.mode("overwrite").parquet(batch_dir(path, batch_id))
 
 
 def to_table(df: DataFrame, path: str, checkpoint: str, mode: str = "append") -> DataStreamWriter:
