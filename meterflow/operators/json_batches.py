@@ -44,6 +44,28 @@ def json_records(df: DataFrame, value: str = "value", keep: list[str] | None = N
     return df.select(*carried, F.explode(object_elements(parse_payload(value))).alias("record"))
 
 
+CORRUPT_RECORD = "_corrupt_record"
+
+
+def json_table(df: DataFrame, value: str = "value", keep: list[str] | None = None) -> DataFrame:
+    """Payloads as ``read.json`` reads them: ``keep..., record, _corrupt_record``.
+
+    A JSON object is one row and a top-level array one row per object element;
+    any other non-blank payload (not JSON, a bare value) is one row with a
+    null ``record`` and its text in ``_corrupt_record``.  Blank payloads give
+    no row.
+    """
+    carried = [F.col(c) for c in (keep or [])]
+    text = F.col(value).cast("string")
+    v = parse_payload(text)
+    structured = F.coalesce(is_object(v) | is_array(v), F.lit(False))
+    rows = F.when(
+        structured,
+        F.transform(object_elements(v), lambda o: F.struct(o.alias("record"), F.lit(None).cast("string").alias(CORRUPT_RECORD))),
+    ).otherwise(F.array(F.struct(F.lit(None).cast("variant").alias("record"), text.alias(CORRUPT_RECORD))))
+    return df.where(F.length(F.trim(text)) > 0).select(*carried, F.inline(rows))
+
+
 def _widen(dt: T.DataType) -> T.DataType:
     """Map inferred variant types to the types ``read.json`` would choose."""
     if isinstance(dt, T.StructType):
@@ -98,8 +120,12 @@ def with_schema(records: DataFrame, schema: T.StructType, column: str = "record"
 
 
 def infer_and_parse(df: DataFrame, value: str = "value", keep: list[str] | None = None) -> DataFrame:
-    """Infer one schema from all payloads, then parse every payload under it."""
-    records = json_records(df, value, keep)
+    """Infer one schema from all payloads, then parse every payload under it.
+
+    Payloads that are not JSON objects or arrays keep a row of nulls with the
+    text in ``_corrupt_record``, as ``read.json`` does.
+    """
+    records = json_table(df, value, keep)
     return with_schema(records, infer_schema(records))
 
 

@@ -2,7 +2,9 @@
 
 Each non-empty micro-batch of JSON payloads gets a schema inferred from that
 batch alone, is registered as a view in the batch's own session and queried
-with the caller's SQL.  Nothing carries over between batches.  On an error the
+with the caller's SQL.  As with ``read.json``, an array payload gives a row
+per object and a line that is not JSON gives a row of nulls with its text in
+``_corrupt_record``.  Nothing carries over between batches.  On an error the
 batch is logged and skipped (``on_error="skip"``) or the query fails
 (``on_error="fail"``).
 """
@@ -14,7 +16,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from meterflow.operators.json_batches import infer_schema, json_records, with_schema
+from meterflow.operators.json_batches import infer_schema, json_table, with_schema
 
 log = logging.getLogger(__name__)
 
@@ -51,7 +53,7 @@ def per_batch_sql(
         # Inference and the query both read the batch; keep it instead of re-reading the source.
         batch = batch.persist()
         try:
-            records = json_records(batch, value, keep)
+            records = json_table(batch, value, keep)
             table = with_schema(records, infer_schema(records))
             table.createOrReplaceTempView(view)
             result = spark.sql(sql)

@@ -20,7 +20,9 @@ def test_inferred_schema_widens_like_read_json(spark):
     out = infer_and_parse(df, keep=["timestamp"])
     types = dict(out.dtypes)
     assert types["score"] == "string" and types["unit"] == "string" and types["time"] == "bigint"
-    assert sorted(r.name for r in out.collect()) == ["a", "b", "c", "d"]
+    rows = out.collect()
+    assert sorted(str(r.name) for r in rows) == ["None", "a", "b", "c", "d"]
+    assert [r._corrupt_record for r in rows if r.name is None] == ["close"]
 
 
 def test_batch_threshold_numbers_only(spark):
@@ -70,6 +72,6 @@ def test_schema_drift(spark):
 
 def test_inference_with_unusual_field_names(spark):
     df = lines(spark, [(0, '{"my field":1,"a:b":"x","n":{"x y":[{"z":1}]}}'), (1, '{"a.b":3}')])
-    out = infer_and_parse(df)
+    out = infer_and_parse(df).drop("_corrupt_record")
     assert dict(out.dtypes) == {"a.b": "bigint", "a:b": "string", "my field": "bigint", "n": "struct<x y:array<struct<z:bigint>>>"}
     assert sorted(str(r["my field"]) for r in out.collect()) == ["1", "None"]

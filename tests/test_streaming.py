@@ -118,6 +118,7 @@ def test_per_batch_sql_skips_or_fails(spark, tmp_path):
     ])
     out = str(tmp_path / "out")
     sql = "select name, score from people where score > 50"
+    counts = "select name, count(*) as total from people group by name"
 
     def keep(result, batch_id):
         sinks.write_batch(result.withColumn("batch_id", F.lit(batch_id)), batch_id, out)
@@ -135,6 +136,17 @@ def test_per_batch_sql_skips_or_fails(spark, tmp_path):
     with pytest.raises(ValueError):
         per_batch_sql(sql, keep, on_error="ignore")
 
+    # lines that are not JSON count under the null name, as read.json reads them; a batch
+    # with no JSON object has no name column, so its SQL fails and the batch is skipped
+    mixed = str(tmp_path / "mixed")
+    write_batches(mixed, [['{"name":"a"}', "close", "junk", "  "], ["close"]])
+    totals = {}
+    count_writer = stream(spark, mixed).writeStream.foreachBatch(
+        per_batch_sql(counts, lambda r, b: totals.update({(b, x.name): x.total for x in r.collect()}))
+    )
+    jobs.run_available(count_writer.option("checkpointLocation", str(tmp_path / "c3")))
+    assert totals == {(0, "a"): 1, (0, None): 2}
+
 
 def test_loader_is_idempotent(spark, tmp_path):
     rows = [
