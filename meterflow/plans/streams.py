@@ -36,10 +36,6 @@ POINTS_SCHEMA = T.StructType(
 )
 
 
-def _folder(base: str, leaf: str) -> str:
-    return base.rstrip("/") + "/" + leaf
-
-
 def _stream_points(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
     records = replay_table(spark, folder, KAFKA_READINGS)
@@ -47,17 +43,16 @@ def _stream_points(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _dry_run_url(spark: SparkSession, name: str) -> str:
+    """A dry-run endpoint folder under the session's (shared) checkpoint dir."""
     path = work_dir(spark, name)
-    if "://" in path:
-        return path
-    return "file://" + os.path.abspath(path)
+    return path if "://" in path else "file://" + os.path.abspath(path)
 
 
 def read_delivered(spark: SparkSession, url: str) -> DataFrame:
-    """Rows delivered to a ``file://`` dry-run endpoint (each body a JSON array)."""
-    if not url.startswith("file://"):
+    """Rows delivered to a dry-run endpoint (each line one request body, a JSON array)."""
+    if url.startswith(("http://", "https://")):
         raise ValueError("only dry-run endpoints can be read back")
-    return spark.read.schema(POINTS_SCHEMA).json(url[len("file://") :])
+    return spark.read.schema(POINTS_SCHEMA).json(url)
 
 
 def kafka_points_export(spark: SparkSession, folder: str, url: str | None = None) -> DataFrame:
@@ -69,7 +64,7 @@ def kafka_points_export(spark: SparkSession, folder: str, url: str | None = None
     target = url or _dry_run_url(spark, "points-endpoint")
     ckpt = work_dir(spark, "points-export-ckpt")
     jobs.run_available(jobs.points_export_writer(_stream_points(spark, folder), target, ckpt))
-    if target.startswith("file://"):
+    if not target.startswith(("http://", "https://")):
         return read_delivered(spark, target)
     return spark.createDataFrame([], POINTS_SCHEMA)
 

@@ -9,10 +9,11 @@ Delivery is at least once: a failed packet is retried (only the accepted
 statuses succeed; by default only 200), and when the attempts run out the task
 fails, Spark re-runs it and its packets are sent again.
 
-A ``file://`` URL is a dry-run endpoint: each request body is appended as one
-line to a file of the sending task in that folder and answered with 200.  It
-lets a pipeline run end to end against shared storage before a real endpoint
-exists; the folder reads back with ``spark.read.json``.
+A URL that is not ``http(s)://`` -- ``file://``, ``hdfs://``, ``s3://`` and
+the other ``pyarrow.fs`` file systems -- is a dry-run endpoint: each request
+body is appended as one line to a file of the sending task in that folder and
+answered with 200.  It lets a pipeline run end to end against shared storage
+before a real endpoint exists; the folder reads back with ``spark.read.json``.
 """
 
 from __future__ import annotations
@@ -42,32 +43,35 @@ class DeliveryError(RuntimeError):
     """A request was refused on every attempt."""
 
 
-def http_transport(timeout: float = 30.0) -> Transport:
-    """POST ``application/json; charset=utf-8`` bodies; returns the status code.
+class HttpTransport:
+    """POST ``application/json; charset=utf-8`` bodies; calling it returns the status code.
 
-    Each task keeps one keep-alive connection per endpoint host, so per-row
-    posting does not open a connection per row.  ``file://`` URLs append the
-    body as one line to this task's file in that folder and return 200.
+    One keep-alive connection is kept per endpoint host, so per-row posting
+    does not open a connection per row.  A URL that is not ``http(s)://`` is a
+    dry-run endpoint on a file system (``file://``, ``hdfs://``, ``s3://`` ...,
+    through ``pyarrow.fs``): each body is appended as one line to this task's
+    file in that folder and answered with 200.  ``close()`` ends connections
+    and files; the task code calls it when its partition is done.
     """
-    connections: dict[tuple[str, str, int | None], http.client.HTTPConnection] = {}
-    files: dict[str, object] = {}
-
-    def send(url: str, body: bytes) -> int:
-        if url.startswith("file://"):
-            folder = url[len("file://") :]
-            f = files.get(folder)
-            if f is None:
-                os.makedirs(folder, exist_ok=True)
-                f = files[folder] = open(os.path.join(folder, f"part-{uuid.uuid4().hex}.json"), "ab")
-            f.write(body.replace(b"\n", b" ") + b"\n")
-            f.flush()
-            return 200
+
+    def __init__(self, timeout: float = 30.0):
+        self.timeout = timeout
+        self._connections: dict = {}
+        self._files: dict = {}
+
+    def __getstate__(self) -> dict:
+        return {"timeout": self.timeout, "_connections": {}, "_files": {}}
+
+    def __call__(self, url: str, body: bytes) -> int:
+        scheme = urllib.parse.urlsplit(url).scheme
+        if scheme not in ("http", "https"):
+            return self._write(url, body)
         u = urllib.parse.urlsplit(url)
         key = (u.scheme, u.hostname or "", u.port)
-        conn = connections.get(key)
+        conn = self._connections.get(key)
         if conn is None:
             cls = http.client.HTTPSConnection if u.scheme == "https" else http.client.HTTPConnection
-            conn = connections[key] = cls(u.hostname, u.port, timeout=timeout)
+            conn = self._connections[key] = cls(u.hostname, u.port, timeout=self.timeout)
         path = (u.path or "/") + (f"?{u.query}" if u.query else "")
         try:
             conn.request("POST", path, body=body, headers={"Content-Type": "application/json; charset=utf-8"})
@@ -76,10 +80,41 @@ def http_transport(timeout: float = 30.0) -> Transport:
             return int(resp.status)
         except (http.client.HTTPException, OSError):
             conn.close()
-            connections.pop(key, None)
+            self._connections.pop(key, None)
             raise
 
-    return send
+    def _write(self, url: str, body: bytes) -> int:
+        out = self._files.get(url)
+        if out is None:
+            from pyarrow import fs
+
+            target = url.replace("s3a://", "s3://", 1).replace("s3n://", "s3://", 1)
+            if "://" not in target:
+                target = "file://" + os.path.abspath(target)
+            filesystem, folder = fs.FileSystem.from_uri(target)
+            filesystem.create_dir(folder, recursive=True)
+            out = self._files[url] = filesystem.open_output_stream(f"{folder}/part-{uuid.uuid4().hex}.json")
+        out.write(body.replace(b"\n", b" ") + b"\n")
+        return 200
+
+    def close(self) -> None:
+        for conn in self._connections.values():
+            conn.close()
+        for out in self._files.values():
+            out.close()
+        self._connections.clear()
+        self._files.clear()
+
+
+def http_transport(timeout: float = 30.0) -> HttpTransport:
+    """The default transport (see ``HttpTransport``)."""
+    return HttpTransport(timeout)
+
+
+def _close(send: Transport) -> None:
+    close = getattr(send, "close", None)
+    if close is not None:
+        close()
 
 
 def deliver(
@@ -194,7 +229,10 @@ def post_packets(
     wait_step_ms: int = DEFAULT_WAIT_STEP_MS,
     accepted: frozenset[int] = frozenset({200}),
 ) -> DataFrame:
-    """Lazily POST the points as packets from the executors; one row per delivered packet."""
+    """POST the points as packets from the executors; one row per delivered packet.
+
+    The posts happen when the result is computed, once per evaluation.
+    """
     if not url:
         raise ValueError("an endpoint URL is required")
     send = transport or http_transport()
@@ -208,9 +246,12 @@ def post_packets(
                 yield from pdf["doc"]
 
         out = []
-        for i, (n, body) in enumerate(pack(rows(), limit)):
-            used = deliver(send, url, body, attempts=attempts, wait_step_ms=wait_step_ms, accepted=accepted)
-            out.append((base + i, n, len(body), used))
+        try:
+            for i, (n, body) in enumerate(pack(rows(), limit)):
+                used = deliver(send, url, body, attempts=attempts, wait_step_ms=wait_step_ms, accepted=accepted)
+                out.append((base + i, n, len(body), used))
+        finally:
+            _close(send)
         if out:
             yield pd.DataFrame(out, columns=["packet_no", "rows", "bytes", "attempts"])
 
@@ -264,20 +305,27 @@ def post_rows(
     *,
     transport: Transport | None = None,
 ) -> DataFrame:
-    """POST each row as its own JSON document: ``body`` and ``status``, the code or the failure text."""
+    """POST each row as its own JSON document: ``body`` and ``status``, the code or the failure text.
+
+    The posts happen when the result is computed, once per evaluation: write
+    or persist the result rather than computing it twice.
+    """
     if not url:
         raise ValueError("an endpoint URL is required")
     send = transport or http_transport()
     docs = points.select(F.to_json(F.struct(*points.columns)).alias("body"))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            status = []
-            for doc in pdf["body"]:
-                try:
-                    status.append(str(send(url, doc.encode("utf-8"))))
-                except Exception as e:  # reported per row, not raised
-                    status.append(f"{type(e).__name__}: {e}")
-            yield pdf.assign(status=status)
+        try:
+            for pdf in batches:
+                status = []
+                for doc in pdf["body"]:
+                    try:
+                        status.append(str(send(url, doc.encode("utf-8"))))
+                    except Exception as e:  # reported per row, not raised
+                        status.append(f"{type(e).__name__}: {e}")
+                yield pdf.assign(status=status)
+        finally:
+            _close(send)
 
     return docs.mapInPandas(run, _POSTED)
