@@ -58,6 +58,13 @@ def _parser() -> argparse.ArgumentParser:
     b.add_argument("--servers", required=True)
     b.add_argument("--checkpoint-root", required=True)
 
+    mb = sub.add_parser("mqtt-bridge", help="publish MQTT readings to the readings topic")
+    mb.add_argument("--broker", required=True)
+    mb.add_argument("--topic", required=True)
+    mb.add_argument("--servers", required=True)
+    mb.add_argument("--checkpoint-root", required=True)
+    mb.add_argument("--client-id", default="meterflow")
+
     t = sub.add_parser("alert-tail", help="print alert records")
     t.add_argument("--servers", required=True)
 
@@ -90,6 +97,8 @@ def main(argv: list[str] | None = None) -> None:
         apps.socket_name_count_app(spark, args.host, args.port)
     elif args.app == "socket-bridge":
         apps.socket_bridge_app(spark, args.host, args.port, args.servers, args.checkpoint_root)
+    elif args.app == "mqtt-bridge":
+        apps.mqtt_bridge_app(spark, args.broker, args.topic, args.servers, args.checkpoint_root, args.client_id)
     elif args.app == "alert-tail":
         apps.alert_tail_app(spark, args.servers)
     apps.await_any(spark)

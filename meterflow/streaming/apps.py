@@ -146,6 +146,22 @@ def socket_bridge_app(spark: SparkSession, host: str, port: int, servers: str, c
     return sinks.to_kafka(records, servers, _ckpt(checkpoint_root, "socket-bridge"), READINGS_TOPIC, mode="append").start()
 
 
+def mqtt_bridge_app(
+    spark: SparkSession,
+    broker_url: str,
+    topic: str,
+    servers: str,
+    checkpoint_root: str,
+    client_id: str = "meterflow",
+    *,
+    client_factory=None,
+) -> StreamingQuery:
+    """Publish MQTT readings to the Kafka readings topic, where they can be replayed and read in parallel."""
+    readings = decode_readings(mqtt_stream(spark, broker_url, topic, client_id, client_factory=client_factory))
+    records = reading_records(readings).select("key", "value")
+    return sinks.to_kafka(records, servers, _ckpt(checkpoint_root, "mqtt-bridge"), READINGS_TOPIC, mode="append").start()
+
+
 def points_files_app(spark: SparkSession, servers: str, path: str, checkpoint_root: str) -> StreamingQuery:
     """Append the readings topic's data points to JSON files, resumable from the checkpoint."""
     readings = decode_readings(payload_only(kafka_stream(spark, servers)))
