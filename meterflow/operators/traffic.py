@@ -45,10 +45,14 @@ def redelivered(records_with_time: DataFrame) -> DataFrame:
     event ``time``; only records with a non-null event time are audited.
     Output: ``device_id, value, copies, offsets`` for groups of two or more.
     Grouping is on the raw bytes, so the shuffle key is exact; groups are
-    bounded by the number of copies of one message.
+    bounded by the number of copies of one message.  Almost every record is
+    unique, so map-side combining saves nothing: the records are
+    hash-partitioned once on ``(key, value)``, which serves both the distinct
+    ``(partition, offset)`` count and the final grouping (otherwise each would
+    shuffle the payloads).
     """
-    timed = records_with_time.where(F.col("time").isNotNull())
-    groups = timed.groupBy("key", "value").agg(
+    timed = records_with_time.where(F.col("time").isNotNull()).select("key", "value", "partition", "offset")
+    groups = timed.repartition("key", "value").groupBy("key", "value").agg(
         F.count(F.lit(1)).alias("copies"),
         F.count_distinct("partition", "offset").alias("offsets"),
     )
