@@ -15,7 +15,9 @@ import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 
+from meterflow.functions.readings import decode
 from meterflow.operators.json_batches import infer_schema, json_table, with_schema
 
 log = logging.getLogger(__name__)
@@ -32,6 +34,7 @@ def per_batch_sql(
     keep: list[str] | None = None,
     on_error: str = "skip",
     case_sensitive: bool = True,
+    schema: T.StructType | None = None,
 ) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function running ``sql`` over each batch's parsed payloads.
 
@@ -39,7 +42,9 @@ def per_batch_sql(
     it, ...).  Empty batches are skipped without running the SQL.  JSON keys
     are case-sensitive, so by default the SQL resolves columns
     case-sensitively too (``name`` and ``Name`` are different fields); the
-    setting applies to the stream's own session.
+    setting applies to the stream's own session.  With ``schema`` the batch
+    is decoded with that declared schema instead (one row per payload, as
+    ``from_json`` reads it) and no inference runs.
     """
     if on_error not in ON_ERROR:
         raise ValueError(f"on_error must be one of {ON_ERROR}")
@@ -53,8 +58,11 @@ def per_batch_sql(
         # Inference and the query both read the batch; keep it instead of re-reading the source.
         batch = batch.persist()
         try:
-            records = json_table(batch, value, keep)
-            table = with_schema(records, infer_schema(records))
+            if schema is not None:
+                table = decode(batch, value, schema=schema, keep=keep)
+            else:
+                records = json_table(batch, value, keep)
+                table = with_schema(records, infer_schema(records))
             table.createOrReplaceTempView(view)
             result = spark.sql(sql)
             handle(result, batch_id)

@@ -249,3 +249,16 @@ def test_stream_parity_on_captured_topic(spark, tmp_path, data_dir, job):
         streamed = sinks.read_updated(spark, out, ["name", "start"])
     batch = getattr(batch_jobs, job)(spark, folder)
     assert sorted(map(str, streamed.select(*batch.columns).collect())) == sorted(map(str, batch.collect()))
+
+
+def test_per_batch_sql_with_declared_schema(spark, tmp_path):
+    from meterflow.functions.readings import READING_SCHEMA
+
+    src = str(tmp_path / "src")
+    write_batches(src, [['{"name":"a","score":51,"time":1}', '{"name":"a","score":55.5}', "close"]])
+    got = {}
+    handler = per_batch_sql(
+        "select name, score from people", lambda r, b: got.update({b: sorted(map(tuple, r.collect()), key=str)}), schema=READING_SCHEMA
+    )
+    jobs.run_available(stream(spark, src).writeStream.foreachBatch(handler).option("checkpointLocation", str(tmp_path / "c")))
+    assert got == {0: sorted([("a", 51), ("a", None), (None, None)], key=str)}
