@@ -65,6 +65,22 @@ def _parser() -> argparse.ArgumentParser:
     mb.add_argument("--checkpoint-root", required=True)
     mb.add_argument("--client-id", default="meterflow")
 
+    pf = sub.add_parser("points-files", help="append the readings topic's data points to JSON files")
+    pf.add_argument("--servers", required=True)
+    pf.add_argument("--path", required=True)
+    pf.add_argument("--checkpoint-root", required=True)
+
+    ld = sub.add_parser("loader", help="load the readings topic into the readings table and quarantine")
+    ld.add_argument("--servers", required=True)
+    ld.add_argument("--readings-path", required=True)
+    ld.add_argument("--quarantine-path", required=True)
+    ld.add_argument("--checkpoint-root", required=True)
+
+    at = sub.add_parser("alert-table", help="upsert the alert topic into a latest-alert table")
+    at.add_argument("--servers", required=True)
+    at.add_argument("--table-path", required=True)
+    at.add_argument("--checkpoint-root", required=True)
+
     t = sub.add_parser("alert-tail", help="print alert records")
     t.add_argument("--servers", required=True)
 
@@ -99,6 +115,12 @@ def main(argv: list[str] | None = None) -> None:
         apps.socket_bridge_app(spark, args.host, args.port, args.servers, args.checkpoint_root)
     elif args.app == "mqtt-bridge":
         apps.mqtt_bridge_app(spark, args.broker, args.topic, args.servers, args.checkpoint_root, args.client_id)
+    elif args.app == "points-files":
+        apps.points_files_app(spark, args.servers, args.path, args.checkpoint_root)
+    elif args.app == "loader":
+        apps.loader_app(spark, args.servers, args.readings_path, args.quarantine_path, args.checkpoint_root)
+    elif args.app == "alert-table":
+        apps.alert_table_app(spark, args.servers, args.table_path, args.checkpoint_root)
     elif args.app == "alert-tail":
         apps.alert_tail_app(spark, args.servers)
     apps.await_any(spark)

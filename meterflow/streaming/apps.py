@@ -18,6 +18,7 @@ from meterflow.functions.readings import decode_readings
 from meterflow.functions.text import tokenize
 from meterflow.operators import aggregates as agg
 from meterflow.operators import filters
+from meterflow.operators.alerts import kafka_records
 from meterflow.plans.sockets import reading_records
 from meterflow.session import streaming_defaults, use_utc
 from meterflow.sources.kafka import ALERTS_TOPIC, READINGS_TOPIC, alert_texts, kafka_stream, payload_only
@@ -66,7 +67,7 @@ def monitor_app(
         count_writer=lambda df: sinks.to_console(df, "complete"),
         export_writer=lambda df: jobs.points_export_writer(df, rest_url, _ckpt(checkpoint_root, "points-export")),
         alert_writer=lambda df: sinks.to_kafka(
-            df.select("key", "value"), servers, _ckpt(checkpoint_root, "window-alerts"), alert_topic
+            kafka_records(df), servers, _ckpt(checkpoint_root, "window-alerts"), alert_topic
         ),
         alert_form=alert_form,
     )
@@ -87,7 +88,7 @@ def mqtt_alerts_app(
     use_utc(spark)
     streaming_defaults(spark)
     readings = decode_readings(mqtt_stream(spark, broker_url, topic, client_id, client_factory=client_factory))
-    alerts = jobs.window_alerts(readings).select("key", "value")
+    alerts = kafka_records(jobs.window_alerts(readings))
     return sinks.to_kafka(alerts, servers, _ckpt(checkpoint_root, "mqtt-alerts"), alert_topic).start()
 
 

@@ -30,6 +30,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from meterflow.functions.readings import encode_row
+
 # Default packet size limit in bytes (10 MiB).
 DEFAULT_MAX_PACKET = 10 * 1024 * 1024
 # Attempts per request and the wait step: waits of 100, 200, 300 and 400 ms.
@@ -188,7 +190,7 @@ def packets(points: DataFrame, limit: int = DEFAULT_MAX_PACKET) -> DataFrame:
     Packets never span Spark partitions; ``packet_no`` is the partition index
     times 2**32 plus the packet's number within the partition.
     """
-    docs = points.select(F.to_json(F.struct(*points.columns)).alias("doc"))
+    docs = points.select(encode_row(*points.columns).alias("doc"))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         base = _partition_id() << 32
@@ -236,7 +238,7 @@ def post_packets(
     if not url:
         raise ValueError("an endpoint URL is required")
     send = transport or http_transport()
-    docs = points.select(F.to_json(F.struct(*points.columns)).alias("doc"))
+    docs = points.select(encode_row(*points.columns).alias("doc"))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         base = _partition_id() << 32
@@ -313,7 +315,7 @@ def post_rows(
     if not url:
         raise ValueError("an endpoint URL is required")
     send = transport or http_transport()
-    docs = points.select(F.to_json(F.struct(*points.columns)).alias("body"))
+    docs = points.select(encode_row(*points.columns).alias("body"))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         try:
