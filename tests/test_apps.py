@@ -31,3 +31,29 @@ def test_mqtt_apps_run_on_an_injected_client(spark, fake_client, app):
         assert q.lastProgress is not None
     finally:
         q.stop()
+
+
+@pytest.mark.parametrize(
+    "argv",
+    [
+        ["monitor", "--servers", "b:9092", "--rest-url", "http://h/api", "--checkpoint-root", "/c", "--alert-form", "json"],
+        ["mqtt-alerts", "--broker", "tcp://m:1883", "--topic", "t", "--servers", "b:9092", "--checkpoint-root", "/c"],
+        ["mqtt-threshold", "--broker", "tcp://m:1883", "--topic", "t"],
+        ["socket-count", "--host", "h", "--port", "9999"],
+        ["socket-bridge", "--host", "h", "--port", "9999", "--servers", "b:9092", "--checkpoint-root", "/c"],
+        ["loader", "--servers", "b", "--readings-path", "/r", "--quarantine-path", "/q", "--checkpoint-root", "/c"],
+        ["alert-table", "--servers", "b", "--table-path", "/t", "--checkpoint-root", "/c"],
+    ],
+)
+def test_command_line_parses(argv):
+    from meterflow.__main__ import _parser
+
+    args = _parser().parse_args(argv)
+    assert args.app == argv[0]
+
+
+def test_command_line_requires_options():
+    from meterflow.__main__ import _parser
+
+    with pytest.raises(SystemExit):
+        _parser().parse_args(["monitor", "--servers", "b:9092"])
