@@ -57,9 +57,12 @@ def rel(ts):
 def test_scripted_alerts_update_and_append(spark, tmp_path):
     src = str(tmp_path / "src")
     write_batches(src, SCRIPT)
-    update, _ = collect_batches(spark, jobs.window_alerts(jobs.decoded(stream(spark, src))), "update", tmp_path, "upd")
+    update, q = collect_batches(spark, jobs.window_alerts(jobs.decoded(stream(spark, src))), "update", tmp_path, "upd")
     got = {b: sorted((r.key, rel(r.window_start), r.score_avg) for r in rows) for b, rows in update.items() if rows}
     assert got == {0: [("a", 0, 40.0)], 1: [("b", 0, 30.0)], 2: [("a", 10, 90.0)], 3: [("b", 0, 40.0)], 4: [("a", 10, 60.0)]}
+    # (b, 6 s, 99) arrives in batch 4 behind the 11-second watermark: dropped, with no side output
+    dropped = {p["batchId"]: p["stateOperators"][0]["numRowsDroppedByWatermark"] for p in q.recentProgress if p["stateOperators"]}
+    assert dropped[4] == 1 and sum(dropped.values()) == 1
 
     append, _ = collect_batches(spark, jobs.window_alerts(jobs.decoded(stream(spark, src))), "append", tmp_path, "app")
     emitted = sorted((r.key, rel(r.window_start), r.score_avg) for rows in append.values() for r in rows)
