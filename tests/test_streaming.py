@@ -265,3 +265,13 @@ def test_per_batch_sql_with_declared_schema(spark, tmp_path):
     )
     jobs.run_available(stream(spark, src).writeStream.foreachBatch(handler).option("checkpointLocation", str(tmp_path / "c")))
     assert got == {0: sorted([("a", 51), ("a", None), (None, None)], key=str)}
+
+
+def test_scripted_complete_mode_drops_nothing(spark, tmp_path):
+    src = str(tmp_path / "src")
+    write_batches(src, SCRIPT)
+    out = str(tmp_path / "out")
+    means = jobs.window_means(jobs.decoded(stream(spark, src)))
+    jobs.run_available(sinks.to_table(means, out, str(tmp_path / "ckpt"), "complete"))
+    final = {(r.name, rel(r.window_start)): r.score_avg for r in sinks.read_complete(spark, out).collect()}
+    assert final == {("a", 0): 20.0, ("b", 0): 54.75, ("a", 10): 60.0}
