@@ -170,52 +170,21 @@ def _earlier_marks(spark: SparkSession, marks_path: str, batch_id: int):
 def alert_upsert_writer(records: DataFrame, table_path: str, checkpoint: str) -> DataStreamWriter:
     """Merge alert topic records into a table of the latest alert per metric and window.
 
-    Each micro-batch writes a new version of the table -- the previous version
-    merged with the batch by ``merge_latest`` -- into ``version=<batch id>``;
-    a re-run batch rewrites its own version, and replayed records cannot
-    change a winner, so the merge is idempotent.  ``read_upserted`` reads the
-    newest version.
+    Merge on read: each micro-batch writes only its own winners per
+    ``(name, window_start)`` into ``batch=<id>`` (rewritten if the batch is
+    re-run), so a batch costs O(batch), not O(table).  ``read_upserted``
+    merges all batches with the same winner rule -- latest broker time, then
+    higher partition, then higher offset -- an aggregate Spark combines
+    map-side.  The rule does not depend on arrival order, so replays and
+    re-runs leave the table unchanged.
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = parsed_alerts(batch).select(
-            "name", "window_start", "window_end", "score_avg", "partition", "offset", "broker_ts"
-        )
-        current = _latest_version(spark, table_path, below=batch_id)
-        if current is not None:
-            rows = rows.unionByName(current)
-        merge_latest(rows).write.mode("overwrite").parquet(_version_dir(table_path, batch_id))
+        sinks.write_batch(merge_latest(parsed_alerts(batch)), batch_id, table_path)
 
     return records.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
 
 
-def _version_dir(table_path: str, version: int) -> str:
-    return table_path.rstrip("/") + f"/version={version}"
-
-
-def _latest_version(spark: SparkSession, table_path: str, below: int | None = None):
-    """The newest table version (below ``below``): the previous batch's version when it exists."""
-    if below == 0:
-        return None
-    if below is not None:
-        try:
-            return spark.read.parquet(_version_dir(table_path, below - 1))
-        except AnalysisException:  # not written by this checkpoint's run
-            pass
-    try:
-        versions = spark.read.option("basePath", table_path).parquet(table_path.rstrip("/") + "/version=*")
-    except AnalysisException:
-        return None
-    if below is not None:
-        versions = versions.where(F.col("version") < below)
-    latest = versions.select(F.max("version")).scalar()
-    return versions.where(F.col("version") == latest).drop("version")
-
-
 def read_upserted(spark: SparkSession, table_path: str) -> DataFrame:
-    """The newest version of an alert table written by ``alert_upsert_writer``."""
-    out = _latest_version(spark, table_path)
-    if out is None:
-        raise FileNotFoundError(f"no table versions under {table_path}")
-    return out
+    """The latest alert per metric and window of a table written by ``alert_upsert_writer``."""
+    return merge_latest(sinks.read_appended(spark, table_path))
