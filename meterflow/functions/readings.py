@@ -93,9 +93,11 @@ def decode(
         *[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields],
         p[CORRUPT_COLUMN].alias(CORRUPT_COLUMN),
     )
-    out = staged.select(*carried, F.inline(F.array(F.when(whole, p).otherwise(empty))))
+    # Blank text parses to a silent null, yet it is non-empty text that is not an object.
+    flags = [F.coalesce(F.col("_text").rlike(r"^\s+$"), F.lit(False)).alias("_blank")] if corrupt else []
+    out = staged.select(*carried, *flags, F.inline(F.array(F.when(whole, p).otherwise(empty))))
     if corrupt:
-        out = out.withColumn(corrupt, F.col(CORRUPT_COLUMN).isNotNull())
+        out = out.withColumn(corrupt, F.col(CORRUPT_COLUMN).isNotNull() | F.col("_blank")).drop("_blank")
     return out.drop(CORRUPT_COLUMN)
 
 
