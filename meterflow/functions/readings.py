@@ -86,18 +86,20 @@ def decode(
     carried = [F.col(c) for c in (keep or [])]
     staged = df.select(*carried, text.alias("_text")).select(*carried, "_text", parsed.alias("_parsed"))
     p = F.col("_parsed")
-    # Partial results keep fields parsed before a syntax error; a payload that is
-    # not one whole JSON object keeps none.  Only rows flagged corrupt pay for the check.
-    whole = p[CORRUPT_COLUMN].isNull() | F.json_object_keys(F.col("_text")).isNotNull()
+    t = F.col("_text")
+    # Partial results keep fields parsed before a syntax error, and the parser stops after the
+    # first value; a payload that is not one whole JSON object keeps no field.  The full
+    # validity check runs only for rows the parser already flagged.
+    ends_as_object = F.endswith(F.rtrim(t, F.lit(" \t\r\n")), F.lit("}"))
+    whole = F.coalesce(ends_as_object & (p[CORRUPT_COLUMN].isNull() | F.json_object_keys(t).isNotNull()), F.lit(False))
     empty = F.struct(
         *[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields],
         p[CORRUPT_COLUMN].alias(CORRUPT_COLUMN),
     )
-    # Blank text parses to a silent null, yet it is non-empty text that is not an object.
-    flags = [F.coalesce(F.col("_text").rlike(r"^\s+$"), F.lit(False)).alias("_blank")] if corrupt else []
+    flags = [(p[CORRUPT_COLUMN].isNotNull() | ((F.length(t) > 0) & ~whole)).alias("_bad")] if corrupt else []
     out = staged.select(*carried, *flags, F.inline(F.array(F.when(whole, p).otherwise(empty))))
     if corrupt:
-        out = out.withColumn(corrupt, F.col(CORRUPT_COLUMN).isNotNull() | F.col("_blank")).drop("_blank")
+        out = out.withColumn(corrupt, F.coalesce(F.col("_bad"), F.lit(False))).drop("_bad")
     return out.drop(CORRUPT_COLUMN)
 
 

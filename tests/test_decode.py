@@ -18,6 +18,9 @@ CASES = [
     ('{"name":"a","score":55,"time":1000,"tags":{"host":', (None, None, None, None), True),
     ("", (None, None, None, None), False),
     ("  \r", (None, None, None, None), True),
+    ('{"name":"a","score":1} x', (None, None, None, None), True),
+    ('{"name":"a","score":1}\r\n', ("a", 1, None, None), False),
+    ("null", (None, None, None, None), True),
     (None, (None, None, None, None), False),
     ("{}", (None, None, None, None), False),
     ('{"name":"a","score":55.5,"time":1000}', ("a", None, 1000, None), True),
