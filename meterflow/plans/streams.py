@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from meterflow.functions.readings import TAGS_TYPE
 from meterflow.operators import aggregates as agg
 from meterflow.operators import filters
+from meterflow.operators.sql import sql_over
 from meterflow.plans.common import ALERT_RECORDS, KAFKA_READINGS, SOCKET_LINES, kafka_readings
 from meterflow.session import use_utc, work_dir
 from meterflow.sources.tables import replay_table
@@ -144,8 +145,7 @@ def sql_over_stream(
     """
     use_utc(spark)
     readings = jobs.decoded(replay_table(spark, folder, KAFKA_READINGS).select("value"))
-    readings.createOrReplaceTempView(view)
-    result = spark.sql(sql)
+    result = sql_over(readings, view, sql)
     out = work_dir(spark, "sql-over-stream")
     jobs.run_available(sinks.to_table(result, out, work_dir(spark, "sql-over-stream-ckpt"), mode))
     return sinks.read_complete(spark, out) if mode == "complete" else sinks.read_appended(spark, out)

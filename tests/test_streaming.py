@@ -275,3 +275,18 @@ def test_scripted_complete_mode_drops_nothing(spark, tmp_path):
     jobs.run_available(sinks.to_table(means, out, str(tmp_path / "ckpt"), "complete"))
     final = {(r.name, rel(r.window_start)): r.score_avg for r in sinks.read_complete(spark, out).collect()}
     assert final == {("a", 0): 20.0, ("b", 0): 54.75, ("a", 10): 60.0}
+
+
+def test_sql_over_a_streaming_aggregate(spark, tmp_path, data_dir):
+    from meterflow.operators.sql import sql_over
+    from meterflow.plans import readings as batch_jobs
+    from meterflow.sources.tables import replay_table
+
+    folder = os.path.join(data_dir, "sf0.001")
+    means = jobs.window_means(jobs.decoded(replay_table(spark, folder, "kafka_readings").select("value")))
+    alerts = sql_over(means, "thing", "select name as key, window_start, score_avg from thing where score_avg >= 30")
+    out = str(tmp_path / "out")
+    jobs.run_available(sinks.to_table(alerts, out, str(tmp_path / "ckpt"), "update"))
+    streamed = sorted(map(tuple, sinks.read_updated(spark, out, ["key", "window_start"]).collect()), key=str)
+    batch = batch_jobs.kafka_avg_alerts(spark, folder).select("key", "window_start", "score_avg")
+    assert streamed == sorted(map(tuple, batch.collect()), key=str)
