@@ -50,3 +50,20 @@ def test_small_captures_are_spread_over_all_cores(spark, data_dir):
     cores = spark.sparkContext.defaultParallelism
     assert read_table(spark, folder, "kafka_readings").rdd.getNumPartitions() == cores
     assert read_table(spark, folder, "kafka_readings", spread=False).rdd.getNumPartitions() == 1
+
+
+def test_kafka_edges_stop_at_the_missing_connector(spark, tmp_path):
+    """Without the Kafka connector on the classpath the writers build but cannot start."""
+    from pyspark.errors import AnalysisException
+
+    from meterflow.streaming.sinks import publish, to_kafka
+
+    df = spark.createDataFrame([("k", "v")], "key string, value string")
+    with pytest.raises(AnalysisException, match="(?i)kafka"):
+        publish(df, "broker:9092", "iot-warn")
+    stream = spark.readStream.format("rate").load().selectExpr("cast(value as string) as key", "cast(value as string) as value")
+    writer = to_kafka(stream, "broker:9092", str(tmp_path / "ckpt"))
+    with pytest.raises(Exception, match="(?i)kafka"):
+        writer.start().stop()
+    with pytest.raises(ValueError):
+        to_kafka(stream, "", str(tmp_path / "ckpt"))
