@@ -8,7 +8,9 @@ would compute in a single task.  Here it is a parallel prefix scan:
 1. range-partition the narrow ``(broker_ts, partition, offset, time)`` rows
    by the order key and sort within partitions (Spark samples the key, so a
    hot device or a burst is split across partitions like any other range);
-2. checkpoint, which fixes the partition boundaries for the two passes below;
+2. checkpoint, which fixes the partition boundaries for the two passes below (the
+   narrow rows are checkpointed before partitioning too, so the range sampler and the
+   shuffle do not decode the payloads twice);
 3. take each partition's maximum event time -- one row per partition -- and
    turn it into a carry-in, the maximum over all earlier partitions;
 4. scan each partition in order with its carry-in (Arrow batches, pandas
@@ -66,6 +68,9 @@ def late_readings(
         "offset",
         F.unix_micros(F.col("time")).alias("time_us"),
     )
+    # Range partitioning samples its input and then shuffles it; reading a checkpoint of the
+    # narrow rows decodes the payloads once instead of twice.
+    narrow = narrow.checkpoint()
     ranged = narrow.repartitionByRange(n, *ORDER).sortWithinPartitions(*ORDER).checkpoint()
     ranged = ranged.withColumn("_pid", F.spark_partition_id())
 
