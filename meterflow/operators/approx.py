@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from meterflow.session import checkpoint_base
+
 _SUMMARY = T.StructType([T.StructField("word", T.StringType()), T.StructField("c", T.LongType())])
 
 
@@ -23,17 +25,20 @@ def _misra_gries(k: int):
 
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = pd.Series(dtype="int64")
+        seen = 0
         for pdf in batches:
             if pdf.empty:
                 continue
+            seen += int(pdf["word"].notna().sum())
             vc = pdf["word"].value_counts(dropna=True)
             counts = counts.add(vc, fill_value=0).astype("int64")
             if len(counts) > k:
                 cut = counts.nlargest(k + 1).iloc[-1]
                 counts = counts - cut
                 counts = counts[counts > 0]
-        if len(counts):
-            yield pd.DataFrame({"word": counts.index.astype(object), "c": counts.values.astype("int64")})
+        # The partition's token total rides along as the one row with a null word.
+        words = list(counts.index.astype(object)) + [None]
+        yield pd.DataFrame({"word": words, "c": list(counts.values.astype("int64")) + [seen]})
 
     return summarize
 
@@ -51,10 +56,13 @@ def frequent_tokens(tokens: DataFrame, support: float = 0.001, error: float = 0.
     Memory per task is ``O(k)`` whatever the data size.
     """
     k = int(2.0 / error)
+    checkpoint_base(tokens.sparkSession)
     words = tokens.select(F.col("word").cast("string").alias("word"))
-    total = tokens.select(F.count(F.lit(1))).scalar()
-    summaries = words.mapInPandas(_misra_gries(k), _SUMMARY)
-    merged = summaries.groupBy("word").agg(F.sum("c").alias("c"))
+    # One pass over the tokens; the small summaries (k + 1 rows per partition) are kept so the
+    # total and the merge both read them instead of the tokens.
+    summaries = words.mapInPandas(_misra_gries(k), _SUMMARY).checkpoint()
+    total = summaries.where(F.col("word").isNull()).select(F.sum("c")).scalar()
+    merged = summaries.where(F.col("word").isNotNull()).groupBy("word").agg(F.sum("c").alias("c"))
     top = merged.orderBy(F.desc("c")).limit(k + 1)
     cut = top.select(F.when(F.count(F.lit(1)) > F.lit(k), F.min("c")).otherwise(F.lit(0))).scalar()
     est = merged.select("word", (F.col("c") - cut).alias("est_total"))
