@@ -224,40 +224,35 @@ def schema_drift(
     """Per arrival batch: ``batch_start, messages, objects, fields, non_json, decimal_scores``.
 
     ``fields`` is the sorted list of top-level keys over the batch's JSON
-    objects.  It is built from a distinct ``(batch, key)`` aggregation, so its
-    size is bounded by the number of distinct keys, not by the batch size.
+    objects.  One pass and one aggregation: each message contributes its
+    sorted key list, and the batch keeps the set of distinct key lists (as
+    many as there are payload layouts, not messages), merged map-side.
     """
     v = parse_payload(value)
+    objs = object_elements(v)
+    keys = F.array_sort(
+        F.array_distinct(F.flatten(F.transform(objs, lambda o: F.map_keys(F.try_variant_get(o, "$", "map<string,variant>")))))
+    )
+    decimals = F.size(F.filter(objs, lambda o: _is_fraction(F.variant_get(o, "$.score", "variant"))))
     per_msg = messages.select(
         batch_start(arrival, size).alias("batch_start"),
-        object_elements(v).alias("objs"),
+        F.size(objs).alias("n_obj"),
+        decimals.alias("n_dec"),
         (~F.coalesce(is_object(v) | is_array(v), F.lit(False))).alias("non_json"),
-    )
-    per_msg = per_msg.select(
-        "batch_start",
-        "non_json",
-        "objs",
-        F.size("objs").alias("n_obj"),
-        F.size(
-            F.filter("objs", lambda o: _is_fraction(F.variant_get(o, "$.score", "variant")))
-        ).alias("n_dec"),
+        keys.alias("keys"),
     )
     stats = per_msg.groupBy("batch_start").agg(
         F.count(F.lit(1)).alias("messages"),
         F.sum("n_obj").cast("long").alias("objects"),
+        F.collect_set("keys").alias("layouts"),
         F.count(F.when(F.col("non_json"), 1)).alias("non_json"),
         F.sum("n_dec").cast("long").alias("decimal_scores"),
     )
-    keys = per_msg.select(
-        "batch_start",
-        F.explode(F.flatten(F.transform("objs", lambda o: F.map_keys(F.try_variant_get(o, "$", "map<string,variant>"))))).alias("field"),
-    )
-    fields = keys.groupBy("batch_start").agg(F.array_sort(F.collect_set("field")).alias("fields"))
-    return stats.join(fields, "batch_start", "left").select(
+    return stats.select(
         "batch_start",
         "messages",
         "objects",
-        F.coalesce(F.col("fields"), F.array().cast("array<string>")).alias("fields"),
+        F.array_sort(F.array_distinct(F.flatten("layouts"))).alias("fields"),
         "non_json",
         "decimal_scores",
     )
