@@ -195,8 +195,10 @@ def final_alerts_append(spark: SparkSession, folder: str) -> DataFrame:
 def monitor_fanout(spark: SparkSession, folder: str) -> DataFrame:
     """Run the count, export and alert queries together on one decoded readings stream.
 
-    Returns one row per output: ``output, rows`` -- the final running count,
-    the points delivered and the alert rows emitted.
+    The count and the export share one query (one read per batch); the window
+    alerts run as their own stateful query.  Returns one row per output:
+    ``output, rows`` -- the final running count, the points delivered and the
+    alert rows emitted.
     """
     use_utc(spark)
     readings = jobs.decoded(replay_table(spark, folder, KAFKA_READINGS).select("value"))
@@ -205,15 +207,16 @@ def monitor_fanout(spark: SparkSession, folder: str) -> DataFrame:
     url = _dry_run_url(spark, "monitor-endpoint")
     queries = jobs.monitor(
         readings,
-        count_writer=lambda df: sinks.to_table(df, count_out, work_dir(spark, "monitor-count-ckpt"), "complete").trigger(availableNow=True),
-        export_writer=lambda df: jobs.points_export_writer(df, url, work_dir(spark, "monitor-export-ckpt")).trigger(availableNow=True),
+        count_and_export_writer=lambda df: jobs.count_and_export_writer(
+            df, count_out, url, work_dir(spark, "monitor-count-export-ckpt")
+        ).trigger(availableNow=True),
         alert_writer=lambda df: sinks.to_table(df, alert_out, work_dir(spark, "monitor-alerts-ckpt"), "update").trigger(availableNow=True),
     )
     for q in queries:
         q.awaitTermination()
         if q.exception() is not None:
             raise RuntimeError(f"stream {q.id} failed: {q.exception()}")
-    total = sinks.read_complete(spark, count_out).select(F.lit("running_count").alias("output"), F.col("total").alias("rows"))
+    total = jobs.read_running_count(spark, count_out).select(F.lit("running_count").alias("output"), F.col("total").alias("rows"))
     points = read_delivered(spark, url).select(F.lit("points_export").alias("output"), F.lit(1).alias("_one"))
     alerts = sinks.read_appended(spark, alert_out).select(F.lit("window_alerts").alias("output"), F.lit(1).alias("_one"))
     counted = points.unionByName(alerts).groupBy("output").agg(F.count("_one").alias("rows"))

@@ -51,11 +51,11 @@ def monitor_app(
     starting_offsets: str = "latest",
     alert_form: str = "text",
 ) -> list[StreamingQuery]:
-    """Readings topic -> running count (console), data points (HTTP), window alerts (Kafka).
+    """Readings topic -> running count (printed), data points (HTTP), window alerts (Kafka).
 
-    The count keeps no checkpoint and restarts from zero; the export and the
-    alerts resume from their checkpoints.  ``alert_form`` is ``"text"``
-    (``{start, end, name, mean}``) or ``"json"``.
+    The count and the export share one query, so each batch is read once; the
+    alerts are a second, stateful query.  Both resume from their checkpoints.
+    ``alert_form`` is ``"text"`` (``{start, end, name, mean}``) or ``"json"``.
     """
     if not rest_url:
         raise ValueError("restUrl is required")
@@ -64,8 +64,13 @@ def monitor_app(
     readings = decode_readings(payload_only(kafka_stream(spark, servers, READINGS_TOPIC, starting_offsets=starting_offsets)))
     return jobs.monitor(
         readings,
-        count_writer=lambda df: sinks.to_console(df, "complete"),
-        export_writer=lambda df: jobs.points_export_writer(df, rest_url, _ckpt(checkpoint_root, "points-export")),
+        count_and_export_writer=lambda df: jobs.count_and_export_writer(
+            df,
+            _ckpt(checkpoint_root, "running-count"),
+            rest_url,
+            _ckpt(checkpoint_root, "count-export"),
+            show=True,
+        ),
         alert_writer=lambda df: sinks.to_kafka(
             kafka_records(df), servers, _ckpt(checkpoint_root, "window-alerts"), alert_topic
         ),

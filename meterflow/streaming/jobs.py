@@ -76,28 +76,85 @@ def run_available(writer: DataStreamWriter, name: str | None = None) -> Streamin
 def monitor(
     readings: DataFrame,
     *,
-    count_writer,
-    export_writer,
+    count_writer=None,
+    export_writer=None,
     alert_writer,
+    count_and_export_writer=None,
     alert_form: str = "text",
 ) -> list[StreamingQuery]:
     """Start the running count, point export and window alert queries on one decoded stream.
 
-    Each argument is a function ``DataFrame -> DataStreamWriter`` that receives
-    that query's result.  Each query reads its source on its own, with its own
-    output mode and checkpoint.  Use ``spark.streams.awaitAnyTermination()``
+    Each writer argument is a function ``DataFrame -> DataStreamWriter`` that
+    receives its query's input.  Either ``count_writer`` and ``export_writer``
+    (two queries: the count in complete mode, the export in append mode), or
+    ``count_and_export_writer`` (one query doing both from a single read of
+    each batch, see ``count_and_export_writer``).  The alerts are stateful and
+    always run as their own query.  Use ``spark.streams.awaitAnyTermination()``
     to run until one of them stops.
     """
-    count = agg.count_all(readings)
-    points = filters.to_points(readings)
     alerts = window_alerts(readings, form=alert_form)
+    if count_and_export_writer is not None:
+        return [count_and_export_writer(readings).start(), alert_writer(alerts).start()]
+    if count_writer is None or export_writer is None:
+        raise ValueError("give count_writer and export_writer, or count_and_export_writer")
     return [
-        count_writer(count).start(),
-        export_writer(points).start(),
+        count_writer(agg.count_all(readings)).start(),
+        export_writer(filters.to_points(readings)).start(),
         alert_writer(alerts).start(),
     ]
 
 
+def count_and_export_writer(
+    readings: DataFrame,
+    count_path: str,
+    url: str,
+    checkpoint: str,
+    *,
+    show: bool = False,
+    **rest_options,
+) -> DataStreamWriter:
+    """The running count and the point export of the monitor as one query: one read per batch.
+
+    Each micro-batch is persisted once; its row count is added to the previous
+    batch's running total and written to ``count_path`` as ``batch=<id>``
+    (rewritten on a re-run, so the total stays exact), and its data points are
+    posted as the HTTP export does (at least once).  ``read_running_count``
+    reads the latest total; ``show`` prints it after each batch.
+    """
+    post = rest_sink(url, **rest_options)
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch = batch.persist()
+        try:
+            n = batch.count()
+            before = _previous_total(spark, count_path, batch_id)
+            total = spark.createDataFrame([(before + n,)], "total long")
+            sinks.write_batch(total, batch_id, count_path)
+            if show:
+                print(f"-------- batch {batch_id}: total {before + n} --------")
+            post(filters.to_points(batch), batch_id)
+        finally:
+            batch.unpersist()
+
+    return readings.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
+
+
+def _previous_total(spark: SparkSession, count_path: str, batch_id: int) -> int:
+    if batch_id == 0:
+        return 0
+    try:
+        row = spark.read.parquet(sinks.batch_dir(count_path, batch_id - 1)).first()
+    except AnalysisException:  # the previous batch wrote nowhere: no earlier count
+        return 0
+    return int(row["total"]) if row is not None else 0
+
+
+def read_running_count(spark: SparkSession, count_path: str) -> DataFrame:
+    """The latest running total written by ``count_and_export_writer``."""
+    return sinks.read_complete(spark, count_path)
+
+
 def points_export_writer(points: DataFrame, url: str, checkpoint: str, **rest_options) -> DataStreamWriter:
     """Append-mode export of data points to an HTTP endpoint, resumable from ``checkpoint``."""
     return (

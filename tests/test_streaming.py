@@ -290,3 +290,16 @@ def test_sql_over_a_streaming_aggregate(spark, tmp_path, data_dir):
     streamed = sorted(map(tuple, sinks.read_updated(spark, out, ["key", "window_start"]).collect()), key=str)
     batch = batch_jobs.kafka_avg_alerts(spark, folder).select("key", "window_start", "score_avg")
     assert streamed == sorted(map(tuple, batch.collect()), key=str)
+
+
+def test_count_and_export_share_one_read(spark, tmp_path):
+    src = str(tmp_path / "src")
+    write_batches(src, SCRIPT)
+    counts, ckpt = str(tmp_path / "counts"), str(tmp_path / "ckpt")
+    url = "file://" + str(tmp_path / "endpoint")
+    jobs.run_available(jobs.count_and_export_writer(jobs.decoded(stream(spark, src)), counts, url, ckpt))
+    totals = {r.batch: r.total for r in spark.read.option("basePath", counts).parquet(counts + "/batch=*").collect()}
+    assert totals == {0: 2, 1: 4, 2: 5, 3: 6, 4: 8}
+    assert jobs.read_running_count(spark, counts).first().total == 8
+    delivered = spark.read.json(str(tmp_path / "endpoint"))
+    assert sorted(r.value for r in delivered.collect()) == [10, 30, 40, 50, 60, 90, 99]
