@@ -30,6 +30,10 @@ def _parser() -> argparse.ArgumentParser:
     m.add_argument("--starting-offsets", default="latest")
     m.add_argument("--alert-form", choices=("text", "json"), default="text")
 
+    kc = sub.add_parser("kafka-count", help="print the running record count of the readings topic")
+    kc.add_argument("--servers", required=True)
+    kc.add_argument("--starting-offsets", default="latest")
+
     a = sub.add_parser("mqtt-alerts", help="window alerts of MQTT readings to the Kafka alert topic")
     a.add_argument("--broker", required=True)
     a.add_argument("--topic", required=True)
@@ -99,6 +103,8 @@ def main(argv: list[str] | None = None) -> None:
             starting_offsets=args.starting_offsets,
             alert_form=args.alert_form,
         )
+    elif args.app == "kafka-count":
+        apps.kafka_count_app(spark, args.servers, starting_offsets=args.starting_offsets)
     elif args.app == "mqtt-alerts":
         apps.mqtt_alerts_app(spark, args.broker, args.topic, args.servers, args.checkpoint_root, args.client_id)
     elif args.app == "mqtt-threshold":

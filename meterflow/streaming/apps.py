@@ -78,6 +78,16 @@ def monitor_app(
     )
 
 
+def kafka_count_app(spark: SparkSession, servers: str, *, starting_offsets: str = "latest") -> StreamingQuery:
+    """Print the number of records read from the readings topic after each trigger.
+
+    Complete output of the whole count to the console, keeping only the
+    payload; no checkpoint is kept, so a restart counts from zero.
+    """
+    records = payload_only(kafka_stream(spark, servers, READINGS_TOPIC, starting_offsets=starting_offsets))
+    return sinks.to_console(agg.count_all(records), "complete").start()
+
+
 def mqtt_alerts_app(
     spark: SparkSession,
     broker_url: str,
