@@ -49,20 +49,24 @@ def window_avg(
     time: str = "time",
     value: str = "score",
     with_count: str | None = None,
+    with_last: str | None = None,
 ) -> DataFrame:
     """Mean ``value`` per epoch-aligned tumbling window (and per ``by`` keys).
 
     Columns: ``by..., start, end, score_avg`` (plus ``with_count``, the number
-    of readings, when named).  Readings with a null time fall in no window;
-    null scores are ignored and an all-null window has a null mean.
+    of readings, and ``with_last``, the latest event time, when named).
+    Readings with a null time fall in no window; null scores are ignored and
+    an all-null window has a null mean.
     """
     keys = [by] if isinstance(by, str) else list(by or [])
     df, w = _windowed(df, size, None, watermark, time)
     aggs = [F.avg(value).alias("score_avg")]
     if with_count:
         aggs.insert(0, F.count(F.lit(1)).alias(with_count))
+    if with_last:
+        aggs.append(F.max(F.col(time)).alias(with_last))
     out = df.groupBy(w.alias("window"), *keys).agg(*aggs)
-    tail = ([with_count] if with_count else []) + ["score_avg"]
+    tail = ([with_count] if with_count else []) + ["score_avg"] + ([with_last] if with_last else [])
     return out.select(*keys, F.col("window.start").alias("start"), F.col("window.end").alias("end"), *tail)
 
 

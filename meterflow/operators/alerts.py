@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.functions.alerts import alert_json, alert_text
+from meterflow.session import checkpoint_base
 
 
 def alerts(agg: DataFrame, min_avg: float = 30, *, form: str = "text") -> DataFrame:
@@ -38,14 +39,17 @@ def bursts(agg: DataFrame, min_count: int = 2) -> DataFrame:
     return agg.where(F.col("c_count") >= F.lit(min_count))
 
 
-def closed_windows(agg: DataFrame, readings: DataFrame, delay_ms: int = 5000, time: str = "time") -> DataFrame:
+def closed_windows(agg: DataFrame, delay_ms: int = 5000, last: str = "last_time") -> DataFrame:
     """Batch form of append output: keep windows that the final watermark has closed.
 
-    The final watermark is the largest event time in ``readings`` minus
-    ``delay_ms``; a window is closed when its end is at or before it.  The
-    watermark is one global maximum, evaluated as a scalar subquery.
+    ``agg`` carries each window's latest event time in ``last`` (see
+    ``window_avg(with_last=...)``).  The final watermark is the largest of
+    them minus ``delay_ms``; a window is closed when its end is at or before
+    it.  The aggregate -- one row per window, small next to the readings -- is
+    checkpointed so that the watermark and the filter both read it and the
+    readings are decoded once.  ``last`` is dropped from the result.
     """
-    mark = readings.select(
-        F.timestamp_micros(F.max(F.unix_micros(F.col(time))) - F.lit(delay_ms * 1000))
-    ).scalar()
-    return agg.where(F.col("end") <= mark)
+    checkpoint_base(agg.sparkSession)
+    agg = agg.checkpoint()
+    mark = agg.select(F.timestamp_micros(F.max(F.unix_micros(F.col(last))) - F.lit(delay_ms * 1000))).scalar()
+    return agg.where(F.col("end") <= mark).drop(last)

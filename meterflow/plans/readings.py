@@ -84,9 +84,8 @@ def sliding_bursts(spark: SparkSession, folder: str) -> DataFrame:
 
 def final_alerts_append(spark: SparkSession, folder: str) -> DataFrame:
     """Window alerts emitted once the final 5-second watermark has closed the window."""
-    r = kafka_readings(spark, folder)
-    windows = agg.window_avg(r, "10 seconds", by="name")
-    return al.closed_windows(windows.where(F.col("score_avg") >= 30), r, 5000)
+    windows = agg.window_avg(kafka_readings(spark, folder), "10 seconds", by="name", with_last="last_time")
+    return al.closed_windows(windows, 5000).where(F.col("score_avg") >= 30)
 
 
 def kafka_avg_alerts(spark: SparkSession, folder: str) -> DataFrame:

@@ -84,6 +84,6 @@ def test_sliding_counts_and_bursts(spark):
 
 def test_closed_windows(spark):
     r = readings(spark, [("a", 40, 1000, "h", "r"), ("b", 40, 12000, "h", "r"), ("c", 40, 16000, "h", "r")])
-    w = agg.window_avg(r, "10 seconds", by="name")
+    w = agg.window_avg(r, "10 seconds", by="name", with_last="last_time")
     # watermark = 16 s - 5 s = 11 s: only [0, 10) is closed
-    assert [x.name for x in al.closed_windows(w, r, 5000).collect()] == ["a"]
+    assert [x.name for x in al.closed_windows(w, 5000).collect()] == ["a"]
