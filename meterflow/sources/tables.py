@@ -66,7 +66,7 @@ def replay_table(
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if _is_dir(spark, path):
+    if _is_dir(batch, name):
         stream = reader.parquet(path)
     else:
         parent = path.rsplit("/", 1)[0]
@@ -74,10 +74,7 @@ def replay_table(
     return _spread(spark, stream, batch)
 
 
-def _is_dir(spark: SparkSession, path: str) -> bool:
-    if "://" not in path:
-        return os.path.isdir(path)
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.getFileStatus(p).isDirectory()
+def _is_dir(batch: DataFrame, name: str) -> bool:
+    """Whether the data set is a directory of part files rather than one ``<name>.parquet`` file."""
+    single = f"/{name}.parquet"
+    return not all(f.rstrip("/").endswith(single) for f in batch.inputFiles())

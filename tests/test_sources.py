@@ -67,3 +67,16 @@ def test_kafka_edges_stop_at_the_missing_connector(spark, tmp_path):
         writer.start().stop()
     with pytest.raises(ValueError):
         to_kafka(stream, "", str(tmp_path / "ckpt"))
+
+
+def test_replay_of_a_directory_data_set(spark, data_dir, tmp_path):
+    from meterflow.streaming import jobs, sinks
+
+    folder = str(tmp_path / "capture")
+    src = read_table(spark, os.path.join(data_dir, "odd"), "kafka_readings", spread=False)
+    src.repartition(3).write.parquet(os.path.join(folder, "kafka_readings.parquet"))
+    stream = replay_table(spark, folder, "kafka_readings", max_files_per_trigger=1)
+    out = str(tmp_path / "out")
+    q = jobs.run_available(sinks.to_table(stream.select("partition", "offset"), out, str(tmp_path / "ckpt")))
+    assert sinks.read_appended(spark, out).count() == src.count()
+    assert len([p for p in q.recentProgress if p["numInputRows"] > 0]) == 3
