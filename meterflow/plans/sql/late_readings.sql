@@ -4,7 +4,7 @@ r AS (
 -- include: decoded_readings
 ),
 seen AS (
-  SELECT partition, "offset", time, timestamp AS broker_ts,
+  SELECT partition, "offset", time, timezone('UTC', timestamp) AS broker_ts,
          max(epoch_us(time)) OVER (ORDER BY timestamp, partition, "offset"
                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen_us
   FROM r WHERE time IS NOT NULL

@@ -1,2 +1,2 @@
 -- MQTT messages as received.
-SELECT value, timestamp FROM mqtt_readings
+SELECT value, timezone('UTC', timestamp) AS timestamp FROM mqtt_readings

@@ -7,7 +7,7 @@ r AS (
 -- include: decoded_readings
 ),
 c AS (
-  SELECT partition, "offset", timestamp AS broker_ts, txt AS value,
+  SELECT partition, "offset", timezone('UTC', timestamp) AS broker_ts, txt AS value,
     CASE WHEN txt IS NULL OR txt = '' OR NOT is_object THEN 'not_object'
          WHEN bad_type THEN 'bad_type'
          WHEN name IS NULL OR score IS NULL OR time IS NULL THEN 'missing_field' END AS reason

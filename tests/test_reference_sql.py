@@ -48,7 +48,8 @@ def folder(request, data_dir):
 @pytest.fixture(scope="module")
 def duck(folder):
     con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
+    # A zone other than UTC, so the SQL must not depend on the session time zone.
+    con.execute("SET TimeZone='America/New_York'")
     for t in TOPICS:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return con
