@@ -37,11 +37,14 @@ def checkpoint_base(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session, set up when it is unset.
 
     Uses ``spark.checkpoint.dir`` (a folder every executor can reach on a
-    cluster).  Only when it is unset -- a local session, as in tests -- a new
-    folder under the system temp directory becomes the checkpoint dir.
+    cluster).  Only a local session (``local[...]`` master, as in tests) falls
+    back to a new folder under the system temp directory; on a cluster a
+    machine-local folder would lose data, so an unset setting is an error.
     """
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by all executors")
         import tempfile
 
         base = tempfile.mkdtemp(prefix="meterflow-ckpt-")
