@@ -48,9 +48,10 @@ def checkpoint_base(spark: SparkSession) -> str:
         import tempfile
 
         base = tempfile.mkdtemp(prefix="meterflow-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", base)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(base)
+    if base.startswith("file:") and not base.startswith("file://"):
+        base = base[len("file:") :]  # Hadoop's form of a local path
     return base
 
 
