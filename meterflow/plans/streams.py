@@ -20,7 +20,7 @@ from meterflow.functions.readings import TAGS_TYPE
 from meterflow.operators import aggregates as agg
 from meterflow.operators import filters
 from meterflow.operators.sql import sql_over
-from meterflow.plans.common import ALERT_RECORDS, KAFKA_READINGS, SOCKET_LINES, kafka_readings
+from meterflow.plans.common import ALERT_RECORDS, KAFKA_READINGS, MQTT_READINGS, SOCKET_LINES, kafka_readings
 from meterflow.session import use_utc, work_dir
 from meterflow.sources.tables import replay_table
 from meterflow.streaming import jobs, sinks
@@ -221,3 +221,55 @@ def monitor_fanout(spark: SparkSession, folder: str) -> DataFrame:
     alerts = sinks.read_appended(spark, alert_out).select(F.lit("window_alerts").alias("output"), F.lit(1).alias("_one"))
     counted = points.unionByName(alerts).groupBy("output").agg(F.count("_one").alias("rows"))
     return total.unionByName(counted)
+
+
+def _run_update(spark: SparkSession, result: DataFrame, keys: list[str], name: str) -> DataFrame:
+    """Run an update-mode stream to the end of the replay; return the latest row per key."""
+    out = work_dir(spark, name)
+    jobs.run_available(sinks.to_table(result, out, work_dir(spark, f"{name}-ckpt"), "update"))
+    return sinks.read_updated(spark, out, keys)
+
+
+def _replayed_readings(spark: SparkSession, folder: str, name: str = KAFKA_READINGS) -> DataFrame:
+    use_utc(spark)
+    return jobs.decoded(replay_table(spark, folder, name).select("value"))
+
+
+def kafka_avg_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Window alerts of the readings topic as a stream: 5-second watermark, update output.
+
+    Returns the alert records as the alert topic would hold them last: one per
+    (key, window), with the latest mean published.
+    """
+    alerts = jobs.window_alerts(_replayed_readings(spark, folder))
+    return _run_update(spark, alerts, ["key", "window_start"], "kafka-alerts")
+
+
+def avg_alerts_json(spark: SparkSession, folder: str) -> DataFrame:
+    """The same alert stream with the alert text as a JSON object."""
+    alerts = jobs.window_alerts(_replayed_readings(spark, folder), form="json")
+    return _run_update(spark, alerts, ["key", "window_start"], "kafka-alerts-json")
+
+
+def mqtt_window_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Window alerts of the MQTT topic as a stream: 5-second watermark, update output."""
+    alerts = jobs.window_alerts(_replayed_readings(spark, folder, MQTT_READINGS))
+    return _run_update(spark, alerts, ["key", "window_start"], "mqtt-alerts")
+
+
+def tumbling_avg_by_name(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean score per metric and 10-second window as a stream with a 5-second watermark."""
+    means = agg.window_avg(_replayed_readings(spark, folder), "10 seconds", by="name", watermark="5 seconds")
+    return _run_update(spark, means, ["name", "start"], "window-means")
+
+
+def sliding_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings per metric in sliding windows as a stream: 20-second watermark, update output."""
+    counts = jobs.sliding_name_counts(_replayed_readings(spark, folder))
+    return _run_update(spark, counts, ["name", "start"], "sliding-counts")
+
+
+def sliding_bursts(spark: SparkSession, folder: str) -> DataFrame:
+    """Sliding windows with at least two readings of a metric, as a stream in update mode."""
+    bursts = jobs.name_bursts(_replayed_readings(spark, folder))
+    return _run_update(spark, bursts, ["name", "start"], "sliding-bursts")

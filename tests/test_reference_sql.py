@@ -14,11 +14,14 @@ TOPICS = ["kafka_readings", "mqtt_readings", "socket_lines", "token_messages", "
 MODULES = [streams, readings, mqtt, sockets, tokens, alert_topic]
 
 
-def job(name):
-    for m in MODULES:
-        if hasattr(m, name):
-            return getattr(m, name)
-    raise KeyError(name)
+def implementations():
+    """(name, function) for every module's job with reference SQL: batch and stream forms alike."""
+    found = []
+    for name in jobs_with_reference():
+        fns = [(f"{m.__name__.rsplit('.', 1)[1]}.{name}", getattr(m, name)) for m in MODULES if hasattr(m, name)]
+        assert fns, name
+        found += [(name, label, fn) for label, fn in fns]
+    return found
 
 
 def norm(v):
@@ -55,9 +58,9 @@ def duck(folder):
     return con
 
 
-@pytest.mark.parametrize("name", jobs_with_reference())
-def test_job_matches_reference(spark, folder, duck, name):
-    got = rows(job(name)(spark, folder).collect())
+@pytest.mark.parametrize("name,label,fn", implementations(), ids=[label for _, label, _ in implementations()])
+def test_job_matches_reference(spark, folder, duck, name, label, fn):
+    got = rows(fn(spark, folder).collect())
     want = rows(duck.sql(reference_sql(name)).fetchall())
     assert len(got) == len(want)
     assert got == want
