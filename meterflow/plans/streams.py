@@ -16,11 +16,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from meterflow.functions.readings import TAGS_TYPE
+from meterflow.functions.readings import TAGS_TYPE, decode_readings
+from meterflow.functions.text import tokenize as split_rows
 from meterflow.operators import aggregates as agg
 from meterflow.operators import filters
 from meterflow.operators.sql import sql_over
-from meterflow.plans.common import ALERT_RECORDS, KAFKA_READINGS, MQTT_READINGS, SOCKET_LINES, kafka_readings
+from meterflow.plans.common import (
+    ALERT_RECORDS,
+    KAFKA_READINGS,
+    MQTT_READINGS,
+    SOCKET_LINES,
+    TOKEN_MESSAGES,
+    kafka_readings,
+)
 from meterflow.session import use_utc, work_dir
 from meterflow.sources.tables import replay_table
 from meterflow.streaming import jobs, sinks
@@ -273,3 +281,39 @@ def sliding_bursts(spark: SparkSession, folder: str) -> DataFrame:
     """Sliding windows with at least two readings of a metric, as a stream in update mode."""
     bursts = jobs.name_bursts(_replayed_readings(spark, folder))
     return _run_update(spark, bursts, ["name", "start"], "sliding-bursts")
+
+
+def _run_complete(spark: SparkSession, result: DataFrame, name: str) -> DataFrame:
+    """Run a complete-mode stream to the end of the replay; return the last complete result."""
+    out = work_dir(spark, name)
+    jobs.run_available(sinks.to_table(result, out, work_dir(spark, f"{name}-ckpt"), "complete"))
+    return sinks.read_complete(spark, out)
+
+
+def kafka_running_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Records read from the readings topic as a stream, keeping only the payload; complete output."""
+    use_utc(spark)
+    records = replay_table(spark, folder, KAFKA_READINGS).select("value")
+    return _run_complete(spark, agg.count_all(records), "kafka-count")
+
+
+def mqtt_running_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages of the MQTT topic as a stream, decoded with the sample schema; update output."""
+    counts = agg.count_all(_replayed_readings(spark, folder, MQTT_READINGS))
+    return _run_update(spark, counts, [], "mqtt-count")
+
+
+def mqtt_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Running count per token of the comma-separated messages as a stream; complete output."""
+    use_utc(spark)
+    messages = replay_table(spark, folder, TOKEN_MESSAGES).select("value")
+    words = split_rows(messages, "value", keep=[]).select("word")
+    return _run_complete(spark, agg.count_by(words, "word"), "token-counts")
+
+
+def socket_running_name_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Running count of socket lines per decoded metric name as a stream; complete output."""
+    use_utc(spark)
+    lines = replay_table(spark, folder, SOCKET_LINES).select("value")
+    readings = decode_readings(lines, "value", trim=True)
+    return _run_complete(spark, agg.count_by(readings, "name"), "socket-name-counts")
