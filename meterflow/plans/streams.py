@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from meterflow.functions.readings import TAGS_TYPE, decode_readings
+from meterflow.functions import readings as reading_fns
+from meterflow.functions.readings import TAGS_TYPE
 from meterflow.functions.text import tokenize as split_rows
 from meterflow.operators import aggregates as agg
 from meterflow.operators import filters
@@ -315,5 +316,5 @@ def socket_running_name_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Running count of socket lines per decoded metric name as a stream; complete output."""
     use_utc(spark)
     lines = replay_table(spark, folder, SOCKET_LINES).select("value")
-    readings = decode_readings(lines, "value", trim=True)
+    readings = reading_fns.decode_readings(lines, "value", trim=True)
     return _run_complete(spark, agg.count_by(readings, "name"), "socket-name-counts")

@@ -18,7 +18,11 @@ def implementations():
     """(name, function) for every module's job with reference SQL: batch and stream forms alike."""
     found = []
     for name in jobs_with_reference():
-        fns = [(f"{m.__name__.rsplit('.', 1)[1]}.{name}", getattr(m, name)) for m in MODULES if hasattr(m, name)]
+        fns = [
+            (f"{m.__name__.rsplit('.', 1)[1]}.{name}", getattr(m, name))
+            for m in MODULES
+            if getattr(getattr(m, name, None), "__module__", None) == m.__name__
+        ]
         assert fns, name
         found += [(name, label, fn) for label, fn in fns]
     return found
