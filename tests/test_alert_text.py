@@ -57,3 +57,18 @@ def test_json_alert_round_trip(spark):
     df = _row(spark, "m", 33.25)
     back = df.select(parse_alert(alert_json("s", "e", "n", "a")).alias("p"), "s", "e", "n", "a").collect()[0]
     assert (back.p.window_start, back.p.window_end, back.p.name, back.p.score_avg) == (back.s, back.e, back.n, back.a)
+
+
+def test_parse_edge_cases(spark):
+    values = [
+        "{2026-03-02 08:00:00, 2026-03-02 08:00:10, a, b, 31.5}",  # a name holding a comma
+        '{"start":"2026-03-02T08:00:00.000Z","end":"2026-03-02T08:00:10.000Z","score_avg":44,"extra":1}',
+        '{"start":"2026-03-02T08:00:00.000Z","end":"2026-03-02T08:00:10.000Z","name":"x"}',
+        "{2026-03-02 08:00:00, 2026-03-02 08:00:10, x, abc}",
+        "{2026-13-02 08:00:00, 2026-03-02 08:00:10, x, 31.5}",
+    ]
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    out = df.select(parse_alert("v").alias("p")).select("p.*").collect()
+    assert (out[0].name, out[0].score_avg, out[0].parsed) == ("a, b", 31.5, True)
+    assert (out[1].name, out[1].score_avg, out[1].parsed) == (None, 44.0, True)
+    assert [r.parsed for r in out[2:]] == [False, False, False]

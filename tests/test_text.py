@@ -13,6 +13,10 @@ TOKENS = [
     (",,,", []),
     ("a,b,,\n", ["a", "b", "", "\n"]),
     ("Lo, lo ,LO", ["Lo", " lo ", "LO"]),
+    ("é,ß,,", ["é", "ß"]),
+    ("a\r\n,b", ["a\r\n", "b"]),
+    (",", []),
+    (" ", [" "]),
 ]
 
 
