@@ -155,6 +155,59 @@ def read_running_count(spark: SparkSession, count_path: str) -> DataFrame:
     return sinks.read_complete(spark, count_path)
 
 
+def late_rows_writer(
+    readings: DataFrame,
+    out_path: str,
+    checkpoint: str,
+    *,
+    size: str = "10 seconds",
+    delay_ms: int = 5000,
+    time: str = "time",
+) -> DataStreamWriter:
+    """Side output of a window query's watermark: the rows it refuses, per micro-batch.
+
+    A watermarked window aggregate drops late rows without a trace.  Spark
+    judges lateness per window and one batch behind: in batch N a row is
+    refused when its ``size`` window ends at or before the largest event time
+    seen up to batch N-2, minus ``delay_ms``.  This query applies that rule to
+    the same stream and writes the refused rows, with ``batch_id``, to
+    ``out_path/batch=<id>``; it matches a window query that sees the same
+    micro-batches.  The running maximum is one small row per batch, kept
+    beside ``out_path``.
+    """
+    marks_path = out_path.rstrip("/") + "_max_event_time"
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch = batch.persist()
+        try:
+            earlier = _max_event_time(spark, marks_path, batch_id - 2)
+            if earlier is not None:
+                mark = F.timestamp_micros(F.lit(earlier - delay_ms * 1000))
+                late = batch.where(F.col(time).isNotNull() & (F.window(F.col(time), size).end <= mark))
+                sinks.write_batch(late.withColumn("batch_id", F.lit(batch_id)), batch_id, out_path)
+            previous = _max_event_time(spark, marks_path, batch_id - 1)
+            seen = batch.agg(F.max(F.unix_micros(F.col(time))).alias("m")).first()["m"]
+            values = [v for v in (previous, seen) if v is not None]
+            top = max(values) if values else None
+            sinks.write_batch(spark.createDataFrame([(top,)], "max_us long"), batch_id, marks_path)
+        finally:
+            batch.unpersist()
+
+    return readings.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
+
+
+def _max_event_time(spark: SparkSession, marks_path: str, batch_id: int) -> int | None:
+    """Largest event time (micros) seen up to ``batch_id``; None before the first batch."""
+    if batch_id < 0:
+        return None
+    try:
+        row = spark.read.parquet(sinks.batch_dir(marks_path, batch_id)).first()
+    except AnalysisException:  # that batch ran before this query's first batch
+        return None
+    return None if row is None else row["max_us"]
+
+
 def points_export_writer(points: DataFrame, url: str, checkpoint: str, **rest_options) -> DataStreamWriter:
     """Append-mode export of data points to an HTTP endpoint, resumable from ``checkpoint``."""
     return (

@@ -303,3 +303,43 @@ def test_count_and_export_share_one_read(spark, tmp_path):
     assert jobs.read_running_count(spark, counts).first().total == 8
     delivered = spark.read.json(str(tmp_path / "endpoint"))
     assert sorted(r.value for r in delivered.collect()) == [10, 30, 40, 50, 60, 90, 99]
+
+
+def test_late_rows_side_output_matches_the_window_query(spark, tmp_path):
+    src = str(tmp_path / "src")
+    write_batches(src, SCRIPT)
+    late = str(tmp_path / "late")
+    jobs.run_available(jobs.late_rows_writer(jobs.decoded(stream(spark, src)), late, str(tmp_path / "ckpt")))
+    refused = sorted((r.batch_id, r.name, rel(r.time), r.score) for r in sinks.read_appended(spark, late).collect())
+    assert refused == [(4, "b", 6, 99)]
+    # the window query over the same micro-batches drops exactly these rows
+    _, q = collect_batches(spark, jobs.window_alerts(jobs.decoded(stream(spark, src))), "update", tmp_path, "win")
+    dropped = sum(p["stateOperators"][0]["numRowsDroppedByWatermark"] for p in q.recentProgress if p["stateOperators"])
+    assert dropped == len(refused)
+
+
+@pytest.mark.parametrize("seed", [11, 5, 23])
+def test_late_rows_side_output_on_random_batches(spark, tmp_path, seed):
+    import random
+
+    rng = random.Random(seed)
+    batches, clock = [], 0
+    for _ in range(8):
+        clock += rng.randint(3, 12)
+        rows = []
+        for _ in range(rng.randint(1, 6)):
+            lag = rng.choice([0, 0, 1, 2, 8, 15, 30])  # some rows arrive well behind the clock
+            rows.append(reading(rng.choice("ab"), max(clock - lag, 0), rng.randint(0, 99)))
+        batches.append(rows)
+    src = str(tmp_path / "src")
+    write_batches(src, batches)
+    late = str(tmp_path / "late")
+    jobs.run_available(jobs.late_rows_writer(jobs.decoded(stream(spark, src)), late, str(tmp_path / "ckpt")))
+    try:
+        refused = sinks.read_appended(spark, late).count()
+    except Exception:  # no batch had an earlier watermark to judge by
+        refused = 0
+    _, q = collect_batches(spark, jobs.window_alerts(jobs.decoded(stream(spark, src)), min_avg=-1), "update", tmp_path, "win")
+    dropped = sum(p["stateOperators"][0]["numRowsDroppedByWatermark"] for p in q.recentProgress if p["stateOperators"])
+    assert refused == dropped
+    assert dropped > 0
