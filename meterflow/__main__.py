@@ -29,6 +29,7 @@ def _parser() -> argparse.ArgumentParser:
     m.add_argument("--checkpoint-root", required=True)
     m.add_argument("--starting-offsets", default="latest")
     m.add_argument("--alert-form", choices=("text", "json"), default="text")
+    m.add_argument("--late-rows-path", default=None, help="also write the rows the alert watermark refuses")
 
     kc = sub.add_parser("kafka-count", help="print the running record count of the readings topic")
     kc.add_argument("--servers", required=True)
@@ -102,6 +103,7 @@ def main(argv: list[str] | None = None) -> None:
             args.checkpoint_root,
             starting_offsets=args.starting_offsets,
             alert_form=args.alert_form,
+            late_rows_path=args.late_rows_path,
         )
     elif args.app == "kafka-count":
         apps.kafka_count_app(spark, args.servers, starting_offsets=args.starting_offsets)

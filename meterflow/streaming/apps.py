@@ -50,19 +50,22 @@ def monitor_app(
     alert_topic: str = ALERTS_TOPIC,
     starting_offsets: str = "latest",
     alert_form: str = "text",
+    late_rows_path: str | None = None,
 ) -> list[StreamingQuery]:
     """Readings topic -> running count (printed), data points (HTTP), window alerts (Kafka).
 
     The count and the export share one query, so each batch is read once; the
     alerts are a second, stateful query.  Both resume from their checkpoints.
     ``alert_form`` is ``"text"`` (``{start, end, name, mean}``) or ``"json"``.
+    With ``late_rows_path`` a third query writes the rows the alerts' watermark
+    refuses there (``late_rows_writer``).
     """
     if not rest_url:
         raise ValueError("restUrl is required")
     use_utc(spark)
     streaming_defaults(spark)
     readings = decode_readings(payload_only(kafka_stream(spark, servers, READINGS_TOPIC, starting_offsets=starting_offsets)))
-    return jobs.monitor(
+    queries = jobs.monitor(
         readings,
         count_and_export_writer=lambda df: jobs.count_and_export_writer(
             df,
@@ -76,6 +79,9 @@ def monitor_app(
         ),
         alert_form=alert_form,
     )
+    if late_rows_path:
+        queries.append(jobs.late_rows_writer(readings, late_rows_path, _ckpt(checkpoint_root, "late-rows")).start())
+    return queries
 
 
 def kafka_count_app(spark: SparkSession, servers: str, *, starting_offsets: str = "latest") -> StreamingQuery:
