@@ -87,3 +87,18 @@ def test_closed_windows(spark):
     w = agg.window_avg(r, "10 seconds", by="name", with_last="last_time")
     # watermark = 16 s - 5 s = 11 s: only [0, 10) is closed
     assert [x.name for x in al.closed_windows(w, 5000).collect()] == ["a"]
+
+
+def test_argument_errors(spark, tmp_path):
+    import pytest
+
+    from meterflow.streaming.sinks import to_json_files
+
+    r = readings(spark, [("a", 40, 1000, "h", "r")])
+    with pytest.raises(ValueError):
+        al.alerts(agg.window_avg(r, "10 seconds", by="name"), 30, form="xml")
+    with pytest.raises(ValueError):
+        filters.since(r, dt.datetime(2026, 3, 2))  # a naive datetime has no instant
+    stream = spark.readStream.format("rate").load()
+    with pytest.raises(ValueError):
+        to_json_files(stream, "", str(tmp_path / "ckpt"))
