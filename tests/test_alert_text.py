@@ -35,6 +35,7 @@ def test_text_is_utc_whatever_the_session_zone(spark):
 
 
 def test_parse_both_forms_and_junk(spark):
+    # made-up alert records in both forms, plus junk
     values = [
         "{2026-03-02 08:00:00, 2026-03-02 08:00:10, cpu_idle, 40.5}",
         "  {2026-03-02 08:00:00,2026-03-02 08:00:10,  null , 31}  ",

@@ -11,6 +11,7 @@ from meterflow.functions.readings import (
     schema_from_sample,
 )
 
+# Made-up payloads for the test, covering the kinds of dirt the decoder must handle.
 CASES = [
     # payload, (name, score, time_ms, tags), corrupt
     ("close", (None, None, None, None), True),

@@ -10,7 +10,7 @@ T0 = 1772438400000  # 2026-03-02 08:00:00 UTC
 
 
 def lines(spark, rows):
-    """rows: (arrival offset ms, text)."""
+    """rows: (arrival offset ms, text); the payloads in these tests are made up."""
     df = spark.createDataFrame([(T0 + ms, v) for ms, v in rows], "ms long, value string")
     return df.select(F.timestamp_millis("ms").alias("timestamp"), "value")
 

@@ -58,6 +58,7 @@ def test_packing_limits():
 
 
 def _points(spark, n):
+    # made-up readings turned into points
     vals = [(f'{{"name":"m{i}","score":{10 + i},"time":{1000 * i},"tags":{{"host":"h","rack":"r"}}}}',) for i in range(n)]
     return to_points(decode_readings(spark.createDataFrame(vals, "value string")))
 

@@ -27,6 +27,7 @@ def write_batches(folder, batches):
         os.utime(path, (now + i * 10, now + i * 10))
 
 
+# A made-up stream of readings: (name, seconds after T0, score) per micro-batch.
 SCRIPT = [
     [reading("a", 1, 40), reading("b", 2, 10)],
     [reading("a", 3, 0), reading("b", 4, 50)],
