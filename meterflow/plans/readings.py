@@ -10,7 +10,7 @@ from meterflow.functions.text import lowercase
 from meterflow.operators import aggregates as agg
 from meterflow.operators import alerts as al
 from meterflow.operators import approx, filters, lateness, loading, traffic
-from meterflow.plans.common import KAFKA_READINGS, kafka_readings, topic
+from meterflow.plans.common import KAFKA_READINGS, capture_partitions, kafka_readings, topic
 from meterflow.sources.kafka import record_payloads
 
 
@@ -39,7 +39,7 @@ def lowercase_name_counts(spark: SparkSession, folder: str) -> DataFrame:
 def late_readings(spark: SparkSession, folder: str, delay_ms: int = 5000) -> DataFrame:
     """Readings more than ``delay_ms`` behind the latest event time seen before them."""
     r = kafka_readings(spark, folder, keep=["timestamp", "partition", "offset"])
-    return lateness.late_readings(r, delay_ms)
+    return lateness.late_readings(r, delay_ms, partitions=capture_partitions(spark, folder, KAFKA_READINGS))
 
 
 def threshold_flat_tags(spark: SparkSession, folder: str) -> DataFrame:

@@ -28,9 +28,10 @@ from meterflow.plans.common import (
     MQTT_READINGS,
     SOCKET_LINES,
     TOKEN_MESSAGES,
+    capture_partitions,
     kafka_readings,
 )
-from meterflow.session import use_utc, work_dir
+from meterflow.session import shuffle_partitions, use_utc, work_dir
 from meterflow.sources.tables import replay_table
 from meterflow.streaming import jobs, sinks
 from meterflow.streaming.per_batch import per_batch_sql as per_batch_runner
@@ -156,7 +157,8 @@ def sql_over_stream(
     readings = jobs.decoded(replay_table(spark, folder, KAFKA_READINGS).select("value"))
     result = sql_over(readings, view, sql)
     out = work_dir(spark, "sql-over-stream")
-    jobs.run_available(sinks.to_table(result, out, work_dir(spark, "sql-over-stream-ckpt"), mode))
+    with shuffle_partitions(spark, capture_partitions(spark, folder, KAFKA_READINGS)):
+        jobs.run_available(sinks.to_table(result, out, work_dir(spark, "sql-over-stream-ckpt"), mode))
     return sinks.read_complete(spark, out) if mode == "complete" else sinks.read_appended(spark, out)
 
 
@@ -197,7 +199,8 @@ def final_alerts_append(spark: SparkSession, folder: str) -> DataFrame:
     windows = agg.window_avg(readings, "10 seconds", by="name", watermark="5 seconds")
     alerts = windows.where(F.col("score_avg") >= 30)
     out = work_dir(spark, "final-alerts")
-    jobs.run_available(sinks.to_table(alerts, out, work_dir(spark, "final-alerts-ckpt"), "append"))
+    with shuffle_partitions(spark, capture_partitions(spark, folder, KAFKA_READINGS)):
+        jobs.run_available(sinks.to_table(alerts, out, work_dir(spark, "final-alerts-ckpt"), "append"))
     return sinks.read_appended(spark, out)
 
 
@@ -214,17 +217,18 @@ def monitor_fanout(spark: SparkSession, folder: str) -> DataFrame:
     count_out = work_dir(spark, "monitor-count")
     alert_out = work_dir(spark, "monitor-alerts")
     url = _dry_run_url(spark, "monitor-endpoint")
-    queries = jobs.monitor(
-        readings,
-        count_and_export_writer=lambda df: jobs.count_and_export_writer(
-            df, count_out, url, work_dir(spark, "monitor-count-export-ckpt")
-        ).trigger(availableNow=True),
-        alert_writer=lambda df: sinks.to_table(df, alert_out, work_dir(spark, "monitor-alerts-ckpt"), "update").trigger(availableNow=True),
-    )
-    for q in queries:
-        q.awaitTermination()
-        if q.exception() is not None:
-            raise RuntimeError(f"stream {q.id} failed: {q.exception()}")
+    with shuffle_partitions(spark, capture_partitions(spark, folder, KAFKA_READINGS)):
+        queries = jobs.monitor(
+            readings,
+            count_and_export_writer=lambda df: jobs.count_and_export_writer(
+                df, count_out, url, work_dir(spark, "monitor-count-export-ckpt")
+            ).trigger(availableNow=True),
+            alert_writer=lambda df: sinks.to_table(df, alert_out, work_dir(spark, "monitor-alerts-ckpt"), "update").trigger(availableNow=True),
+        )
+        for q in queries:
+            q.awaitTermination()
+            if q.exception() is not None:
+                raise RuntimeError(f"stream {q.id} failed: {q.exception()}")
     total = jobs.read_running_count(spark, count_out).select(F.lit("running_count").alias("output"), F.col("total").alias("rows"))
     points = read_delivered(spark, url).select(F.lit("points_export").alias("output"), F.lit(1).alias("_one"))
     alerts = sinks.read_appended(spark, alert_out).select(F.lit("window_alerts").alias("output"), F.lit(1).alias("_one"))
@@ -232,10 +236,13 @@ def monitor_fanout(spark: SparkSession, folder: str) -> DataFrame:
     return total.unionByName(counted)
 
 
-def _run_update(spark: SparkSession, result: DataFrame, keys: list[str], name: str) -> DataFrame:
+def _run_update(
+    spark: SparkSession, result: DataFrame, keys: list[str], name: str, folder: str, capture: str = KAFKA_READINGS
+) -> DataFrame:
     """Run an update-mode stream to the end of the replay; return the latest row per key."""
     out = work_dir(spark, name)
-    jobs.run_available(sinks.to_table(result, out, work_dir(spark, f"{name}-ckpt"), "update"))
+    with shuffle_partitions(spark, capture_partitions(spark, folder, capture)):
+        jobs.run_available(sinks.to_table(result, out, work_dir(spark, f"{name}-ckpt"), "update"))
     return sinks.read_updated(spark, out, keys)
 
 
@@ -251,43 +258,44 @@ def kafka_avg_alerts(spark: SparkSession, folder: str) -> DataFrame:
     (key, window), with the latest mean published.
     """
     alerts = jobs.window_alerts(_replayed_readings(spark, folder))
-    return _run_update(spark, alerts, ["key", "window_start"], "kafka-alerts")
+    return _run_update(spark, alerts, ["key", "window_start"], "kafka-alerts", folder)
 
 
 def avg_alerts_json(spark: SparkSession, folder: str) -> DataFrame:
     """The same alert stream with the alert text as a JSON object."""
     alerts = jobs.window_alerts(_replayed_readings(spark, folder), form="json")
-    return _run_update(spark, alerts, ["key", "window_start"], "kafka-alerts-json")
+    return _run_update(spark, alerts, ["key", "window_start"], "kafka-alerts-json", folder)
 
 
 def mqtt_window_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Window alerts of the MQTT topic as a stream: 5-second watermark, update output."""
     alerts = jobs.window_alerts(_replayed_readings(spark, folder, MQTT_READINGS))
-    return _run_update(spark, alerts, ["key", "window_start"], "mqtt-alerts")
+    return _run_update(spark, alerts, ["key", "window_start"], "mqtt-alerts", folder, MQTT_READINGS)
 
 
 def tumbling_avg_by_name(spark: SparkSession, folder: str) -> DataFrame:
     """Mean score per metric and 10-second window as a stream with a 5-second watermark."""
     means = agg.window_avg(_replayed_readings(spark, folder), "10 seconds", by="name", watermark="5 seconds")
-    return _run_update(spark, means, ["name", "start"], "window-means")
+    return _run_update(spark, means, ["name", "start"], "window-means", folder)
 
 
 def sliding_count(spark: SparkSession, folder: str) -> DataFrame:
     """Readings per metric in sliding windows as a stream: 20-second watermark, update output."""
     counts = jobs.sliding_name_counts(_replayed_readings(spark, folder))
-    return _run_update(spark, counts, ["name", "start"], "sliding-counts")
+    return _run_update(spark, counts, ["name", "start"], "sliding-counts", folder)
 
 
 def sliding_bursts(spark: SparkSession, folder: str) -> DataFrame:
     """Sliding windows with at least two readings of a metric, as a stream in update mode."""
     bursts = jobs.name_bursts(_replayed_readings(spark, folder))
-    return _run_update(spark, bursts, ["name", "start"], "sliding-bursts")
+    return _run_update(spark, bursts, ["name", "start"], "sliding-bursts", folder)
 
 
-def _run_complete(spark: SparkSession, result: DataFrame, name: str) -> DataFrame:
+def _run_complete(spark: SparkSession, result: DataFrame, name: str, folder: str, capture: str) -> DataFrame:
     """Run a complete-mode stream to the end of the replay; return the last complete result."""
     out = work_dir(spark, name)
-    jobs.run_available(sinks.to_table(result, out, work_dir(spark, f"{name}-ckpt"), "complete"))
+    with shuffle_partitions(spark, capture_partitions(spark, folder, capture)):
+        jobs.run_available(sinks.to_table(result, out, work_dir(spark, f"{name}-ckpt"), "complete"))
     return sinks.read_complete(spark, out)
 
 
@@ -295,13 +303,13 @@ def kafka_running_count(spark: SparkSession, folder: str) -> DataFrame:
     """Records read from the readings topic as a stream, keeping only the payload; complete output."""
     use_utc(spark)
     records = replay_table(spark, folder, KAFKA_READINGS).select("value")
-    return _run_complete(spark, agg.count_all(records), "kafka-count")
+    return _run_complete(spark, agg.count_all(records), "kafka-count", folder, KAFKA_READINGS)
 
 
 def mqtt_running_count(spark: SparkSession, folder: str) -> DataFrame:
     """Messages of the MQTT topic as a stream, decoded with the sample schema; update output."""
     counts = agg.count_all(_replayed_readings(spark, folder, MQTT_READINGS))
-    return _run_update(spark, counts, [], "mqtt-count")
+    return _run_update(spark, counts, [], "mqtt-count", folder, MQTT_READINGS)
 
 
 def mqtt_token_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -309,7 +317,7 @@ def mqtt_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
     messages = replay_table(spark, folder, TOKEN_MESSAGES).select("value")
     words = split_rows(messages, "value", keep=[]).select("word")
-    return _run_complete(spark, agg.count_by(words, "word"), "token-counts")
+    return _run_complete(spark, agg.count_by(words, "word"), "token-counts", folder, TOKEN_MESSAGES)
 
 
 def socket_running_name_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -317,4 +325,4 @@ def socket_running_name_counts(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
     lines = replay_table(spark, folder, SOCKET_LINES).select("value")
     readings = reading_fns.decode_readings(lines, "value", trim=True)
-    return _run_complete(spark, agg.count_by(readings, "name"), "socket-name-counts")
+    return _run_complete(spark, agg.count_by(readings, "name"), "socket-name-counts", folder, SOCKET_LINES)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import contextlib
 import os
 import uuid
 
@@ -84,3 +85,20 @@ def streaming_defaults(spark: SparkSession, *, state_partitions: int | None = No
     current = spark.conf.get(key, None)
     if rocksdb and (not current or current.endswith("HDFSBackedStateStoreProvider")):
         spark.conf.set(key, ROCKSDB_STATE_STORE)
+
+
+@contextlib.contextmanager
+def shuffle_partitions(spark: SparkSession, n: int):
+    """Use ``n`` shuffle partitions inside the block (for a stateful query's first start).
+
+    A stateful query fixes its state partition count at its first start, so
+    this only needs to hold while the query starts and runs; the session's
+    setting is restored afterwards.
+    """
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
