@@ -7,7 +7,7 @@ window, which its copies select as well.  Anchors that occur once are done.
 Where the whole surroundings of an anchor equal earlier ones, they go whole.
 The remaining surroundings are short fragments, merged like the
 Burrows-Wheeler transforms of a string collection: the interleave of all their
-suffixes is refined by one preceding character per round.  After round h,
+suffixes is refined by two preceding characters per round.  After h of them,
 suffixes that agree on h bytes form an interval; suffixes alone in theirs are
 dropped, so only repeats are carried on, and no suffix is sorted by itself.
 """
@@ -115,24 +115,22 @@ def repeated_intervals(fragments: list[bytes]) -> np.ndarray:
     """
     data = np.frombuffer(b"".join(fragments), np.uint8)
     sizes = np.fromiter(map(len, fragments), np.int64, len(fragments))
-    room = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(data))
-    offset = np.repeat(sizes, sizes) - room
-    # Round 0: the empty prefixes that end inside a fragment, all in one interval.
-    order = np.arange(1, len(data) + 1, dtype=np.int32)
+    # Round 0: where strings of full length end, all in one interval.
+    room = np.maximum(sizes - LENGTH + 1, 0)
+    first_end = np.cumsum(sizes) - sizes + LENGTH
+    order = (np.arange(room.sum()) + np.repeat(first_end - (np.cumsum(room) - room), room)).astype(np.int32)
     interval = np.zeros(len(order), np.int32)
-    for done in range(1, LENGTH + 1):
-        # Put the preceding character in front; suffixes keep their order within each character.
-        before = data[order - 1]
-        by_character = np.argsort(before, kind="stable")
-        order, interval, before = order[by_character] - 1, interval[by_character], before[by_character]
-        fresh = np.concatenate([[True], (before[1:] != before[:-1]) | (interval[1:] != interval[:-1])])
-        alone = fresh & np.append(fresh[1:], True)
+    pairs = data[:-1].astype(np.uint16) << 8 | data[1:]
+    for _ in range(0, LENGTH, 2):
+        # Put the two preceding characters in front; suffixes keep their order within each pair.
+        order = order - 2
+        before = pairs[order]
+        by_pair = np.argsort(before, kind="stable")
+        order, interval, before = order[by_pair], interval[by_pair], before[by_pair]
+        fresh = np.concatenate([[True], (before[1:] != before[:-1]) | (interval[1:] != interval[:-1])])[: len(order)]
+        together = ~(fresh & np.append(fresh[1:], True)[: len(order)])
         interval = np.cumsum(fresh, dtype=np.int32)
-        # The next round needs a character before, and enough of them to reach the full length.
-        useful = ~alone if done == LENGTH else ~alone & (offset[order] > 0) & (room[order] >= done)
-        order, interval = order[useful], interval[useful]
-        if not len(order):
-            break
+        order, interval = order[together], interval[together]
     classes = np.full(len(data), -1, np.int64)
     classes[order] = interval
     return classes
@@ -149,8 +147,11 @@ def _later_copies(rows: pd.DataFrame) -> pd.DataFrame:
     strings = pd.DataFrame(
         {"class": classes[found], "doc_id": rows["doc_id"].to_numpy()[row], "start": rows["start"].to_numpy()[row] + found - begins[row]}
     ).sort_values(["class", "doc_id", "start"])
-    first = strings.groupby("class")[["doc_id", "start"]].transform("first")
-    later = strings[(strings["doc_id"] != first["doc_id"]) | (strings["start"] != first["start"])]
+    # Neighbouring fragments hold the same place twice: only what differs from the earliest place is a copy.
+    opens = np.flatnonzero(np.diff(strings["class"], prepend=-1))
+    first = np.repeat(opens, np.diff(np.append(opens, len(strings))))
+    doc_ids, starts = strings["doc_id"].to_numpy(), strings["start"].to_numpy()
+    later = strings[(doc_ids != doc_ids[first]) | (starts != starts[first])]
     later = later[["doc_id", "start"]].drop_duplicates().sort_values(["doc_id", "start"])
     joined = (later["doc_id"].diff() == 0) & (later["start"].diff() <= LENGTH)
     runs = later.groupby((~joined).cumsum()).agg(doc_id=("doc_id", "first"), start=("start", "first"), end=("start", "last"))
