@@ -166,17 +166,16 @@ def severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
     )
 
 
-def fit_from_folder(spark: SparkSession, folder: str) -> SeverityModel:
-    """Model from the ``labels`` of a corpus folder and the texts of ``documents`` they name."""
-    labels = (
-        read_table(spark, folder, "labels").where("toxic is not null").select("doc_id", F.col("toxic")).dropDuplicates(["doc_id"])
-        .orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_ROWS)
+def labelled_texts(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> DataFrame:
+    """``doc_id, text, toxic`` of the first ``rows`` labels by id hash that ``docs`` has a text for."""
+    chosen = (
+        labels.where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+        .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
     )
-    texts = read_table(spark, folder, "documents").select("doc_id", "text")
-    return fit(texts.join(F.broadcast(saved(labels)), "doc_id"))
+    return docs.select("doc_id", "text").join(F.broadcast(saved(chosen)), "doc_id")
 
 
 def toxic_severity(spark: SparkSession, folder: str) -> DataFrame:
-    """Severity of every row of ``documents``: ``doc_id, severity, grade, toxic``."""
+    """Severity of every row of ``documents``, learned from ``labels``: ``doc_id, severity, grade, toxic``."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    return severity(docs, fit_from_folder(spark, folder)).drop("text")
+    return severity(docs, fit(labelled_texts(docs, read_table(spark, folder, "labels")))).drop("text")
