@@ -30,6 +30,12 @@ SHINGLE_WORDS = 5
 #: Percent of the union that two similar sets share.
 SIMILARITY = 80
 
+#: One in so many shingles is looked at beyond those that must hold a shared one.
+SPARE = 10
+
+#: Times that sets with too few shared shingles are dropped before clusters are formed.
+PRUNINGS = 1
+
 #: Shingles that one task searches at a time; larger clusters are searched block pair by block pair.
 BLOCK_SHINGLES = 4_000_000
 
@@ -81,7 +87,7 @@ def least_overlap(size: int) -> int:
 
 def spare(size: int) -> int:
     """First shingles a set adds to the ``size - least_overlap(size) + 1`` that hold one shared shingle."""
-    return size // 10
+    return size // SPARE
 
 
 def _outlines(docs: DataFrame) -> DataFrame:
@@ -125,19 +131,32 @@ def _candidate_links(outlines: DataFrame) -> DataFrame:
             columns = [np.repeat(batch.column(c).to_numpy(), counts) for c in ("set_id", "n_shingles")]
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in (np.concatenate([np.zeros(0, np.int64), *first]), *columns)], ["shingle", "set_id", "size"])
 
-    same = Window.partitionBy("shingle")
-    shared = (
-        outlines.select("set_id", "n_shingles", "first").mapInArrow(run, "shingle long, set_id long, size long")
-        .withColumn("sharers", F.count("*").over(same)).where("sharers > 1").drop("sharers")
+    rows = outlines.select("set_id", "n_shingles", "first").mapInArrow(run, "shingle long, set_id long, size long")
+    tied = saved(_tied(rows))
+    smallest = F.floor((F.col("size") * SIMILARITY + 99) / 100)
+    for _ in range(PRUNINGS):
+        # Sets that go leave others with fewer shared shingles, so a second look drops more.
+        able = tied.groupBy("set_id", "size").agg(F.count("*").alias("n")).where(F.col("n") > F.floor(smallest / SPARE))
+        tied = saved(_tied(join_small(tied.drop("before"), saved(able.select("set_id")), "set_id", "left_semi")))
+    # Of the shared shingles two similar sets have so many in common that one is among the rarest of each.
+    own = Window.partitionBy("set_id")
+    rarest = (
+        tied.drop("before").withColumn("sharers", F.count("*").over(Window.partitionBy("shingle")))
+        .withColumn("rank", F.row_number().over(own.orderBy("sharers", "shingle"))).withColumn("n", F.count("*").over(own))
+        .where(F.col("rank") <= F.col("n") - F.floor(smallest / SPARE)).select("shingle", "set_id", "size")
     )
-    shared = saved(shared)
-    smaller = F.floor((F.col("size") * SIMILARITY + 99) / 100)
-    able = shared.groupBy("set_id", "size").agg(F.count("*").alias("n")).where(F.col("n") > F.floor(smaller / 10)).select("set_id")
+    return _tied(rarest).where("before is not null").select(F.col("before").alias("a"), F.col("set_id").alias("b")).distinct()
+
+
+def _tied(rows: DataFrame) -> DataFrame:
+    """Rows ``shingle, set_id, size`` that have a set of similar size beside them, with the next smaller one as ``before``."""
+    by_size = Window.partitionBy("shingle").orderBy("size", "set_id")
+    before, after = F.lag(F.struct("set_id", "size")).over(by_size), F.lead("size").over(by_size)
     return (
-        join_small(shared, saved(able), "set_id", "left_semi")
-        .withColumn("before", F.lag(F.struct("set_id", "size")).over(same.orderBy("size", "set_id")))
-        .where(100 * F.col("before.size") >= SIMILARITY * F.col("size"))
-        .select(F.col("before.set_id").alias("a"), F.col("set_id").alias("b")).distinct()
+        rows.withColumn("before", before).withColumn("after", after)
+        .withColumn("before", F.when(100 * F.col("before.size") >= SIMILARITY * F.col("size"), F.col("before.set_id")))
+        .where(F.col("before").isNotNull() | (100 * F.col("size") >= SIMILARITY * F.col("after")))
+        .drop("after")
     )
 
 
