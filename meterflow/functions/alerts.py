@@ -63,6 +63,10 @@ def alert_json(start: Column | str, end: Column | str, name: Column | str, score
     )
 
 
+_DECIMAL = r"^-?\d+(\.\d+)?([eE][-+]?\d+)?$"
+_ISO_TIME = r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d"
+
+
 def parse_alert(value: Column | str) -> Column:
     """Parse alert text in either form into a struct.
 
@@ -76,12 +80,16 @@ def parse_alert(value: Column | str) -> Column:
     t_end = utc_from_text(F.regexp_extract(v, _TEXT_FORM, 2), ALERT_TIME_FORMAT)
     t_name_raw = F.regexp_extract(v, _TEXT_FORM, 3)
     t_name = F.when(t_name_raw != F.lit("null"), t_name_raw)
-    t_mean = F.regexp_extract(v, _TEXT_FORM, 4).try_cast("double")
+    t_mean_raw = F.regexp_extract(v, _TEXT_FORM, 4)
+    t_mean = F.when(t_mean_raw.rlike(_DECIMAL), t_mean_raw.try_cast("double"))
     text_ok = v.rlike(_TEXT_FORM) & t_start.isNotNull() & t_end.isNotNull() & t_mean.isNotNull()
 
-    j = F.from_json(v, ALERT_JSON_SCHEMA)
-    j_start = F.try_to_timestamp(j["start"])
-    j_end = F.try_to_timestamp(j["end"])
+    # Text after the object would go unnoticed; the second field is only reached without any.
+    wrapped_schema = T.StructType([T.StructField("alert", ALERT_JSON_SCHEMA), T.StructField("end", T.IntegerType())])
+    wrapped = F.from_json(F.concat(F.lit('{"alert":'), v, F.lit(',"end":1}')), wrapped_schema, {"allowSingleQuotes": "false"})
+    j = F.when(wrapped["end"] == 1, wrapped["alert"])
+    j_start = F.when(j["start"].rlike(_ISO_TIME), F.try_to_timestamp(j["start"]))
+    j_end = F.when(j["end"].rlike(_ISO_TIME), F.try_to_timestamp(j["end"]))
     json_ok = (
         F.coalesce(~text_ok, F.lit(True))
         & j_start.isNotNull()

@@ -12,15 +12,14 @@ is null while the other fields stay.  Field names match case-sensitively.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # The sample reading the stream jobs derive their schema from.
-READING_SAMPLE = (
-    '{"time": 1465376157007,"name": "cpu_idle","score": 55,'
-    '"tags":{"host": "server1","rack": "rack1","other": "something"}}'
-)
+READING_SAMPLE = '{"name": "fan_rpm", "score": 7, "time": 1772438400000, "tags": {"host": "h-01", "other": "-", "rack": "r-a"}}'
 
 TAGS_TYPE = T.StructType(
     [
@@ -81,31 +80,65 @@ def decode(
     text = payload(value)
     if trim:
         text = F.regexp_replace(text, r"^\s+|\s+$", "")
-    parse_schema = T.StructType(schema.fields + [T.StructField(CORRUPT_COLUMN, T.StringType())])
-    parsed = F.from_json(F.col("_text"), parse_schema, {"columnNameOfCorruptRecord": CORRUPT_COLUMN})
+    # The payload is parsed as the first field of an object; the second one is only found when
+    # the payload is exactly one JSON value.  Text fields are read as VARIANT, which keeps the
+    # JSON type a plain string column would lose.
+    parse_schema = T.StructType(
+        [
+            T.StructField("reading", _as_sent(schema)),
+            T.StructField("end", T.IntegerType()),
+            T.StructField(CORRUPT_COLUMN, T.StringType()),
+        ]
+    )
+    options = {"columnNameOfCorruptRecord": CORRUPT_COLUMN, "allowSingleQuotes": "false"}
+    wrapped = F.concat(F.lit('{"reading":'), F.col("_text"), F.lit(',"end":1}'))
     carried = [F.col(c) for c in (keep or [])]
-    staged = df.select(*carried, text.alias("_text")).select(*carried, "_text", parsed.alias("_parsed"))
-    p = F.col("_parsed")
-    t = F.col("_text")
-    # Partial results keep fields parsed before a syntax error, and the parser stops after the
-    # first value; a payload that is not one whole JSON object keeps no field.  The full
-    # validity check runs only for rows the parser already flagged.
-    ends_as_object = F.endswith(F.rtrim(t, F.lit(" \t\r\n")), F.lit("}"))
-    whole = F.coalesce(ends_as_object & (p[CORRUPT_COLUMN].isNull() | F.json_object_keys(t).isNotNull()), F.lit(False))
-    empty = F.struct(
-        *[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields],
-        p[CORRUPT_COLUMN].alias(CORRUPT_COLUMN),
+    staged = df.select(*carried, text.alias("_text")).select(
+        *carried, "_text", F.from_json(wrapped, parse_schema, options).alias("_parsed")
     )
-    flags = [(p[CORRUPT_COLUMN].isNotNull() | ((F.length(t) > 0) & ~whole)).alias("_bad")] if corrupt else []
-    out = staged.select(*carried, *flags, F.inline(F.array(F.when(whole, p).otherwise(empty))))
-    if corrupt:
-        out = out.withColumn(corrupt, F.coalesce(F.col("_bad"), F.lit(False))).drop("_bad")
-    return out.drop(CORRUPT_COLUMN)
+    p = F.col("_parsed")
+    whole = p["end"].isNotNull() & p["reading"].isNotNull()
+    fields = [_typed(p["reading"][f.name], f.dataType).alias(f.name) for f in schema.fields]
+    wrong = [_mistyped(p["reading"][f.name], f.dataType) for f in schema.fields]
+    bad = (F.length("_text") > 0) & (~whole | p[CORRUPT_COLUMN].isNotNull() | functools.reduce(Column.__or__, wrong, F.lit(False)))
+    flag = [F.coalesce(bad, F.lit(False)).alias(corrupt)] if corrupt else []
+    # The generator keeps the optimizer from copying the parse into every later predicate.
+    return staged.select(*carried, F.inline(F.array(F.struct(*[F.when(whole, f).alias(s.name) for f, s in zip(fields, schema.fields, strict=True)], *flag))))
+
+
+def _as_sent(type_: T.DataType) -> T.DataType:
+    """The type with text fields as VARIANT."""
+    if isinstance(type_, T.StructType):
+        return T.StructType([T.StructField(f.name, _as_sent(f.dataType)) for f in type_.fields])
+    return T.VariantType() if isinstance(type_, T.StringType) else type_
+
+
+def _is_text(value: Column) -> Column:
+    return F.schema_of_variant(value) == "STRING"
+
+
+def _typed(value: Column, type_: T.DataType) -> Column:
+    """A value parsed as ``_as_sent`` says, in its own type; text fields that hold no text are null."""
+    if isinstance(type_, T.StructType):
+        inner = F.struct(*[_typed(value[f.name], f.dataType).alias(f.name) for f in type_.fields])
+        return F.when(value.isNotNull(), inner)
+    if isinstance(type_, T.StringType):
+        return F.when(_is_text(value), F.try_variant_get(value, "$", "string"))
+    return value
+
+
+def _mistyped(value: Column, type_: T.DataType) -> Column:
+    """Whether a text field at or below ``value`` holds something else than text or null."""
+    if isinstance(type_, T.StructType):
+        return functools.reduce(Column.__or__, [_mistyped(value[f.name], f.dataType) for f in type_.fields], F.lit(False))
+    if isinstance(type_, T.StringType):
+        return F.coalesce(~_is_text(value) & ~F.is_variant_null(value), F.lit(False))
+    return F.lit(False)
 
 
-# Epoch milliseconds of 0001-01-01 and of the last millisecond of 9999-12-31, the TIMESTAMP range.
-MIN_EVENT_MS = -62135596800000
-MAX_EVENT_MS = 253402300799999
+# Epoch milliseconds that a TIMESTAMP, a 64-bit count of microseconds, can hold.
+MAX_EVENT_MS = (2**63 - 1) // 1000
+MIN_EVENT_MS = -MAX_EVENT_MS
 
 
 def with_event_time(df: DataFrame, millis: str = "time") -> DataFrame:

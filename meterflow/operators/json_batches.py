@@ -13,11 +13,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from meterflow.session import setting
+
 
 def parse_payload(value: Column | str) -> Column:
-    """The text as a VARIANT; null when it is not valid JSON."""
+    """The text as a VARIANT; null when it is not exactly one JSON value."""
     v = F.col(value) if isinstance(value, str) else value
-    return F.try_parse_json(v.cast("string"))
+    # The parser stops after the first value; a second field is only reached past a whole one.
+    wrapped = F.try_parse_json(F.concat(F.lit('{"value":'), v.cast("string"), F.lit(',"end":1}')))
+    return F.when(F.try_variant_get(wrapped, "$.end", "int") == 1, F.try_variant_get(wrapped, "$.value", "variant"))
 
 
 def is_object(v: Column) -> Column:
@@ -90,7 +94,8 @@ def infer_schema(records: DataFrame, column: str = "record") -> T.StructType:
     driver.  Numbers with a fraction become DOUBLE and fields whose types
     disagree become STRING, as with ``read.json``.
     """
-    text = records.agg(F.schema_of_variant_agg(F.col(column))).first()[0]
+    with setting(records.sparkSession, "spark.sql.caseSensitive", "true"):  # else ``Name`` can vanish in ``name``
+        text = records.agg(F.schema_of_variant_agg(F.col(column))).first()[0]
     if not text or not text.startswith("OBJECT"):
         return T.StructType([])
     ddl = "STRUCT" + text[len("OBJECT") :]
@@ -126,7 +131,40 @@ def infer_and_parse(df: DataFrame, value: str = "value", keep: list[str] | None
     text in ``_corrupt_record``, as ``read.json`` does.
     """
     records = json_table(df, value, keep)
-    return with_schema(records, infer_schema(records))
+    schema = infer_schema(records)
+    kept = [c for c in records.columns if c != "record"]
+    parsed = with_schema(records, schema)
+    names = distinct_names([f.name for f in schema.fields], kept)
+    renamed = [F.col(f"`_{i}`").cast(distinct_fields(f.dataType)).alias(n) for i, (f, n) in enumerate(zip(schema.fields, names, strict=True))]
+    return parsed.toDF(*kept, *[f"_{i}" for i in range(len(schema.fields))]).select(*[f"`{c}`" for c in kept], *renamed)
+
+
+def distinct_names(names: list[str], taken: list[str] = ()) -> list[str]:
+    """``names`` made unique regardless of case, which tables need.
+
+    A name all in lower case stays; others that differ from a used one only in
+    case get ``_2``, ``_3`` and so on.
+    """
+    used = {n.lower() for n in taken}
+    out: dict[str, str] = {}
+    for name in sorted(names, key=lambda n: (n != n.lower(), n)):
+        new, count = name, 1
+        while new.lower() in used:
+            count += 1
+            new = f"{name}_{count}"
+        used.add(new.lower())
+        out[name] = new
+    return [out[n] for n in names]
+
+
+def distinct_fields(type_: T.DataType) -> T.DataType:
+    """A type whose nested field names are unique regardless of case."""
+    if isinstance(type_, T.StructType):
+        names = distinct_names([f.name for f in type_.fields])
+        return T.StructType([T.StructField(n, distinct_fields(f.dataType)) for n, f in zip(names, type_.fields, strict=True)])
+    if isinstance(type_, T.ArrayType):
+        return T.ArrayType(distinct_fields(type_.elementType))
+    return type_
 
 
 def _field(record: Column, path: str, type_: str) -> Column:

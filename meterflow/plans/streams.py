@@ -9,6 +9,7 @@ with a processing-time trigger instead.
 
 from __future__ import annotations
 
+import functools
 import os
 
 from pyspark.errors import AnalysisException
@@ -34,6 +35,7 @@ from meterflow.plans.common import (
 from meterflow.session import shuffle_partitions, use_utc, work_dir
 from meterflow.sources.tables import replay_table
 from meterflow.streaming import jobs, sinks
+from meterflow.streaming.apps import SOCKET_COUNT_SQL
 from meterflow.streaming.per_batch import per_batch_sql as per_batch_runner
 from meterflow.streaming.rest import DEFAULT_MAX_PACKET, packets, post_rows, rest_sink
 
@@ -63,7 +65,12 @@ def read_delivered(spark: SparkSession, url: str) -> DataFrame:
     """Rows delivered to a dry-run endpoint (each line one request body, a JSON array)."""
     if url.startswith(("http://", "https://")):
         raise ValueError("only dry-run endpoints can be read back")
-    return spark.read.schema(POINTS_SCHEMA).json(url)
+    try:
+        return spark.read.schema(POINTS_SCHEMA).json(url)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], POINTS_SCHEMA)  # Without points nothing is sent.
 
 
 def kafka_points_export(spark: SparkSession, folder: str, url: str | None = None) -> DataFrame:
@@ -109,35 +116,31 @@ def rest_post_rows(spark: SparkSession, folder: str, url: str | None = None) ->
     return post_rows(filters.to_points(kafka_readings(spark, folder)), target)
 
 
-# Per-batch SQL of the socket job: counts per metric name within one batch.
-BATCH_NAME_COUNT_SQL = "select name, count(*) as total from people group by name"
-
-
-def per_batch_sql(spark: SparkSession, folder: str, sql: str = BATCH_NAME_COUNT_SQL) -> DataFrame:
+def per_batch_sql(spark: SparkSession, folder: str, sql: str = SOCKET_COUNT_SQL) -> DataFrame:
     """Run ``sql`` on each micro-batch of socket lines with a schema inferred per batch.
 
-    Each batch's result is kept with its ``batch_id``.
+    Returns ``batch_id, row``, each result row as JSON text: inferred types and
+    fields may differ from batch to batch.
     """
     use_utc(spark)
     out = work_dir(spark, "per-batch-out")
     ckpt = work_dir(spark, "per-batch-ckpt")
 
     def keep(result: DataFrame, batch_id: int) -> None:
-        sinks.write_batch(result.withColumn("batch_id", F.lit(batch_id)), batch_id, out)
+        sinks.write_batch(result.select(F.lit(batch_id).alias("batch_id"), F.to_json(F.struct("*")).alias("row")), batch_id, out)
 
     lines = replay_table(spark, folder, SOCKET_LINES).select(
         F.regexp_replace("value", r"^\s+|\s+$", "").alias("value")
     )
     writer = lines.writeStream.foreachBatch(per_batch_runner(sql, keep)).option("checkpointLocation", ckpt)
     jobs.run_available(writer)
-    try:
-        return sinks.read_appended(spark, out)
-    except AnalysisException:  # every batch was skipped
-        return spark.createDataFrame([], "batch_id int")
+    # Skipped batches write nothing; an empty result of its own keeps the table readable.
+    sinks.write_batch(spark.createDataFrame([], "batch_id int, row string"), -1, out)
+    return sinks.read_appended(spark, out, "batch_id int, row string, batch int")
 
 
 # Query over the decoded readings stream registered as a view.
-STREAM_NAME_COUNT_SQL = "SELECT name, count(*) AS total FROM people GROUP BY name"
+STREAM_NAME_COUNT_SQL = SOCKET_COUNT_SQL
 
 
 def sql_over_stream(
@@ -183,13 +186,13 @@ def _load(spark: SparkSession, folder: str) -> tuple[str, str]:
 def load_readings_table(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the readings topic into the typed readings table; returns the table."""
     readings, _ = _load(spark, folder)
-    return sinks.read_appended(spark, readings)
+    return jobs.read_loaded(spark, readings)
 
 
 def quarantine_bad_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the readings topic through the loader; returns the quarantine table."""
     _, quarantine = _load(spark, folder)
-    return sinks.read_appended(spark, quarantine)
+    return jobs.read_loaded(spark, quarantine)
 
 
 def final_alerts_append(spark: SparkSession, folder: str) -> DataFrame:
@@ -229,11 +232,13 @@ def monitor_fanout(spark: SparkSession, folder: str) -> DataFrame:
             q.awaitTermination()
             if q.exception() is not None:
                 raise RuntimeError(f"stream {q.id} failed: {q.exception()}")
-    total = jobs.read_running_count(spark, count_out).select(F.lit("running_count").alias("output"), F.col("total").alias("rows"))
-    points = read_delivered(spark, url).select(F.lit("points_export").alias("output"), F.lit(1).alias("_one"))
-    alerts = sinks.read_appended(spark, alert_out).select(F.lit("window_alerts").alias("output"), F.lit(1).alias("_one"))
-    counted = points.unionByName(alerts).groupBy("output").agg(F.count("_one").alias("rows"))
-    return total.unionByName(counted)
+    outputs = {
+        "running_count": jobs.read_running_count(spark, count_out).agg(F.max("total").alias("rows")),
+        "points_export": read_delivered(spark, url).agg(F.count("*").alias("rows")),
+        "window_alerts": sinks.read_appended(spark, alert_out).agg(F.count("*").alias("rows")),
+    }
+    counts = [rows.select(F.lit(output).alias("output"), "rows") for output, rows in outputs.items()]
+    return functools.reduce(DataFrame.unionByName, counts)
 
 
 def _run_update(

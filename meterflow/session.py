@@ -88,17 +88,20 @@ def streaming_defaults(spark: SparkSession, *, state_partitions: int | None = No
 
 
 @contextlib.contextmanager
-def shuffle_partitions(spark: SparkSession, n: int):
-    """Use ``n`` shuffle partitions inside the block (for a stateful query's first start).
-
-    A stateful query fixes its state partition count at its first start, so
-    this only needs to hold while the query starts and runs; the session's
-    setting is restored afterwards.
-    """
-    key = "spark.sql.shuffle.partitions"
+def setting(spark: SparkSession, key: str, value: str):
+    """Use another value of a session setting inside the block."""
     before = spark.conf.get(key)
-    spark.conf.set(key, str(n))
+    spark.conf.set(key, value)
     try:
         yield
     finally:
         spark.conf.set(key, before)
+
+
+def shuffle_partitions(spark: SparkSession, n: int):
+    """Use ``n`` shuffle partitions inside the block (for a stateful query's first start).
+
+    A stateful query fixes its state partition count at its first start, so
+    this only needs to hold while the query starts and runs.
+    """
+    return setting(spark, "spark.sql.shuffle.partitions", str(n))

@@ -38,25 +38,21 @@ def _spread(spark: SparkSession, df: DataFrame, batch: DataFrame) -> DataFrame:
     return df.repartition(cores) if splits < cores else df
 
 
-# Files per micro-batch when a directory data set is replayed: bounds each batch's size, so
-# per-batch work (the loader persists its batch) does not grow with the whole capture.
-REPLAY_FILES_PER_TRIGGER = 1024
-
-
 def replay_table(
     spark: SparkSession,
     folder: str,
     name: str,
     *,
-    max_files_per_trigger: int | None = REPLAY_FILES_PER_TRIGGER,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Replay a captured topic as a stream (a file source over its Parquet files).
 
     The schema is taken from the data set's footer, since a streaming file
     source needs it up front.  A data set stored as a single file is picked out
-    of its folder with ``pathGlobFilter``; a directory data set is replayed
-    ``max_files_per_trigger`` files per micro-batch, so event-time state and
-    watermarks advance batch by batch as they would on the live topic.
+    of its folder with ``pathGlobFilter``.  The whole capture is one
+    micro-batch, so results do not depend on how it is cut into files; with
+    ``max_files_per_trigger`` event-time state and watermarks advance batch by
+    batch as they would on the live topic.
     Micro-batches of a capture with fewer splits than cores are spread as in
     ``read_table``.
     """

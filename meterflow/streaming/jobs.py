@@ -143,11 +143,8 @@ def count_and_export_writer(
 def _previous_total(spark: SparkSession, count_path: str, batch_id: int) -> int:
     if batch_id == 0:
         return 0
-    try:
-        row = spark.read.parquet(sinks.batch_dir(count_path, batch_id - 1)).first()
-    except AnalysisException:  # the previous batch wrote nowhere: no earlier count
-        return 0
-    return int(row["total"]) if row is not None else 0
+    # A missing folder fails the batch: starting again at 0 would publish a wrong total.
+    return int(spark.read.parquet(sinks.batch_dir(count_path, batch_id - 1)).first()["total"])
 
 
 def read_running_count(spark: SparkSession, count_path: str) -> DataFrame:
@@ -225,56 +222,23 @@ def loader_writer(
 ) -> DataStreamWriter:
     """Load topic records into the readings table and the quarantine, idempotently.
 
-    Per micro-batch: copies of a record are collapsed, records at or below the
-    per-partition offset high-water mark of earlier batches are skipped (they
-    were loaded already), and each table gets the batch's rows in a folder of
-    its own, rewritten if the batch is re-run.  The marks are cumulative --
-    one small row per topic partition, written per batch beside the readings
-    table -- so a batch reads only the newest earlier marks.
+    Each micro-batch writes its valid readings and its refused records to a
+    folder of its own in either table, rewritten if the batch is re-run.
+    Records may arrive in any offset order and again in later batches; all
+    copies of a record are equal, so ``read_loaded`` keeps one of each.
     """
-    marks_path = readings_path.rstrip("/") + "_marks"
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        fresh = loading.distinct_records(batch)
-        marks = _earlier_marks(spark, marks_path, batch_id)
-        if marks is not None:
-            fresh = fresh.join(F.broadcast(marks), "partition", "left").where(
-                F.col("_mark").isNull() | (F.col("offset") > F.col("_mark"))
-            ).drop("_mark")
-        classified = loading.classify(fresh).persist()
-        try:
-            sinks.write_batch(loading.valid_readings(classified), batch_id, readings_path)
-            sinks.write_batch(loading.quarantined(classified), batch_id, quarantine_path)
-            new_marks = classified.groupBy("partition").agg(F.max("offset").alias("_mark"))
-            if marks is not None:
-                new_marks = new_marks.unionByName(marks).groupBy("partition").agg(F.max("_mark").alias("_mark"))
-            sinks.write_batch(new_marks, batch_id, marks_path)
-        finally:
-            classified.unpersist()
+        classified = loading.classify(loading.distinct_records(batch))
+        sinks.write_batch(loading.valid_readings(classified), batch_id, readings_path)
+        sinks.write_batch(loading.quarantined(classified), batch_id, quarantine_path)
 
     return records.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint)
 
 
-def _earlier_marks(spark: SparkSession, marks_path: str, batch_id: int):
-    """Cumulative max loaded offset per topic partition as of the batch before ``batch_id``.
-
-    Micro-batch ids are consecutive and every batch writes its marks, so the
-    previous batch's folder is read directly; a listing is the fallback.
-    """
-    if batch_id == 0:
-        return None
-    try:
-        return spark.read.parquet(sinks.batch_dir(marks_path, batch_id - 1)).select("partition", "_mark")
-    except AnalysisException:  # not written by this checkpoint's run
-        pass
-    try:
-        marks = spark.read.option("basePath", marks_path).parquet(marks_path.rstrip("/") + "/batch=*")
-    except AnalysisException:  # no batch written yet
-        return None
-    earlier = marks.where(F.col("batch") < batch_id)
-    newest = earlier.select(F.max("batch")).scalar()
-    return earlier.where(F.col("batch") == newest).select("partition", "_mark")
+def read_loaded(spark: SparkSession, path: str) -> DataFrame:
+    """The readings table or the quarantine, each record once."""
+    return loading.distinct_records(sinks.read_appended(spark, path))
 
 
 def alert_upsert_writer(records: DataFrame, table_path: str, checkpoint: str) -> DataStreamWriter:

@@ -97,3 +97,35 @@ def test_int_key_round_trip(spark):
     df = spark.range(1).select(F.lit(2**31 - 1).alias("k"))
     out = df.select(int_key("k").alias("b")).select(F.col("b"), device_id("b").alias("d")).first()
     assert bytes(out.b) == b"\x7f\xff\xff\xff" and out.d == 2**31 - 1
+
+
+# Made-up payloads: none of them is exactly one JSON object.
+NOT_ONE_OBJECT = ['{"name":"a"} {"name":"b"}', '{"name":"a"}}', '{"name":"a"} x}', "{'name':'a'}", '[{"name":"a"}]', "close"]
+
+
+def test_only_one_whole_object_is_decoded(spark):
+    from meterflow.functions.readings import decode_readings
+
+    rows = decode_readings(spark.createDataFrame([(v,) for v in NOT_ONE_OBJECT], "value string"), corrupt="corrupt").collect()
+    assert all(tuple(r) == (None, None, None, None, True) for r in rows)
+
+
+def test_text_fields_hold_text_only(spark):
+    from meterflow.functions.readings import decode_readings
+
+    values = ['{"name":5,"score":1}', '{"name":{"x":1},"score":1}', '{"score":1,"tags":{"host":7,"rack":"r"}}']
+    rows = decode_readings(spark.createDataFrame([(v,) for v in values], "value string"), corrupt="corrupt").collect()
+    assert [r["name"] for r in rows] == [None] * 3 and all(r["corrupt"] and r["score"] == 1 for r in rows)
+    assert rows[2]["tags"]["host"] is None and rows[2]["tags"]["rack"] == "r"
+
+
+def test_far_event_times_stay_whole(spark):
+    from pyspark.sql import functions as F
+
+    from meterflow.functions.readings import decode_readings
+    from meterflow.operators.filters import above, since
+
+    far = 999_999_999_999_999
+    readings = decode_readings(spark.createDataFrame([(f'{{"name":"a","score":60,"time":{far}}}',)], "value string"))
+    assert above(readings).first()["_timestamp"] == far
+    assert since(readings, 0).agg(F.count("*")).first()[0] == 1

@@ -75,3 +75,12 @@ def test_inference_with_unusual_field_names(spark):
     out = infer_and_parse(df).drop("_corrupt_record")
     assert dict(out.dtypes) == {"a.b": "bigint", "a:b": "string", "my field": "bigint", "n": "struct<x y:array<struct<z:bigint>>>"}
     assert sorted(str(r["my field"]) for r in out.collect()) == ["1", "None"]
+
+
+def test_inferred_names_that_differ_in_case_can_be_written(spark, tmp_path):
+    from meterflow.operators.json_batches import infer_and_parse
+
+    values = ['{"name":"a","tags":{"Host":1}}', '{"Name":"b","tags":{"host":2}}', "close"]
+    infer_and_parse(spark.createDataFrame([(v,) for v in values], "value string")).write.parquet(str(tmp_path / "out"))
+    rows = spark.read.parquet(str(tmp_path / "out"))
+    assert {"name", "Name_2"} <= set(rows.columns) and rows.count() == 3

@@ -178,8 +178,8 @@ def test_loader_is_idempotent(spark, tmp_path):
     # the same records replayed in a later file load nothing new
     df.write.parquet(src + "/part2")
     run()
-    r = sinks.read_appended(spark, readings).collect()
-    q = sorted((x.partition, x.offset, x.reason) for x in sinks.read_appended(spark, quarantine).collect())
+    r = jobs.read_loaded(spark, readings).collect()
+    q = sorted((x.partition, x.offset, x.reason) for x in jobs.read_loaded(spark, quarantine).collect())
     assert [(x.partition, x.offset, x.device_id, x.host) for x in r] == [(0, 0, 7, "h")]
     assert q == [(0, 1, "not_object"), (0, 2, "bad_type"), (1, 0, "missing_field"), (1, 1, "not_object")]
 
@@ -344,3 +344,18 @@ def test_late_rows_side_output_on_random_batches(spark, tmp_path, seed):
     dropped = sum(p["stateOperators"][0]["numRowsDroppedByWatermark"] for p in q.recentProgress if p["stateOperators"])
     assert refused == dropped
     assert dropped > 0
+
+
+def test_loader_keeps_every_record_of_a_shuffled_capture(spark, data_dir, tmp_path):
+    from pyspark.sql import functions as F
+
+    from meterflow.sources.tables import replay_table
+
+    records = spark.read.parquet(f"{data_dir}/sf0.001/kafka_readings.parquet")
+    records.orderBy(F.xxhash64("offset", "partition")).repartition(5).write.parquet(str(tmp_path / "in/kafka_readings.parquet"))
+    stream = replay_table(spark, str(tmp_path / "in"), "kafka_readings", max_files_per_trigger=2)
+    readings, refused = str(tmp_path / "readings"), str(tmp_path / "refused")
+    jobs.run_available(jobs.loader_writer(stream, readings, refused, str(tmp_path / "ckpt")))
+    keys = [jobs.read_loaded(spark, p).select("partition", "offset") for p in (readings, refused)]
+    assert keys[0].intersect(keys[1]).count() == 0
+    assert keys[0].count() + keys[1].count() == records.select("partition", "offset").distinct().count()
