@@ -62,9 +62,8 @@ def _feature_counts(sample: DataFrame) -> DataFrame:
                 every.update(found)
                 if is_toxic:
                     toxic.update(found)
-        yield pd.DataFrame({"feature": list(every), "n": list(every.values())}).assign(
-            n_toxic=lambda d: [toxic[f] for f in d["feature"]]
-        )
+        names = pd.Series(list(every), dtype=object)
+        yield pd.DataFrame({"feature": names, "n": list(every.values()), "n_toxic": [toxic[f] for f in every]})
 
     return (
         sample.mapInPandas(count, "feature string, n long, n_toxic long")
