@@ -29,14 +29,22 @@ SMOOTHING = 10_000
 MIN_SCORE = -0.1
 
 
-def _buckets(tokens: Column) -> Column:
-    """Hash buckets of all words and word pairs of an array column."""
-    single = F.transform(tokens, lambda w: F.pmod(F.xxhash64(w), F.lit(BUCKETS)).cast("int"))
-    pairs = F.transform(
-        F.arrays_zip(tokens.alias("a"), F.slice(tokens, 2, F.greatest(F.size(tokens) - 1, F.lit(0))).alias("b")),
-        lambda p: F.when(p["b"].isNotNull(), F.pmod(F.xxhash64(p["a"], p["b"]), F.lit(BUCKETS)).cast("int")),
-    )
-    return F.concat(single, F.filter(pairs, lambda b: b.isNotNull()))
+def _hashes(tokens: Column) -> Column:
+    return F.transform(tokens, lambda w: F.xxhash64(w))
+
+
+def _buckets(hashes: str) -> Column:
+    """Buckets of all words and word pairs, from a column of word hashes; the last word pairs with the end."""
+    return F.transform(F.concat(F.col(hashes), _pairs(hashes)), lambda h: _bucket(h))
+
+
+def _bucket(h: Column) -> Column:
+    return F.pmod(h, F.lit(BUCKETS)).cast("int")
+
+
+def _pairs(hashes: str) -> Column:
+    """Hashes of each word with the next one."""
+    return F.transform(hashes, lambda h, i: F.xxhash64(h, F.get(hashes, i + 1), F.lit(2)))
 
 
 def likelihood_ratios(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -47,10 +55,10 @@ def likelihood_ratios(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "do
     trusted texts never use counts against a document only if the corpus uses it.
     """
     trusted = trusted_ids.select(F.col(id_col).alias("id"), F.lit(1).alias("trusted")).distinct()
-    counts = (
-        docs.select(F.col(id_col).alias("id"), words(F.col(text_col)).alias("w"))
+    counts = saved(
+        docs.select(F.col(id_col).alias("id"), _hashes(words(F.col(text_col))).alias("h"))
         .join(F.broadcast(trusted), "id", "left")
-        .select("trusted", F.explode(_buckets(F.col("w"))).alias("bucket"))
+        .select("trusted", F.explode(_buckets("h")).alias("bucket"))
         .groupBy("bucket")
         .agg(F.count("*").alias("n"), F.count("trusted").alias("t"))
     )
@@ -69,7 +77,7 @@ def likelihood_ratios(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "do
 
 
 def text_statistics(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Word statistics per document: ``doc_id, w`` (its words) and five counts.
+    """Word statistics per document: ``doc_id, h`` (hashes of its words) and five counts.
 
     ``n_words``, ``word_chars`` (characters in words), ``n_symbols`` (of
     ``#*$%&|<>``), ``n_dup_lines`` (lines with a word, equal to an earlier
@@ -79,8 +87,8 @@ def text_statistics(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     text = F.coalesce(F.col(text_col), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     triples = F.transform(
-        F.when(F.size("w") >= 3, F.sequence(F.lit(0), F.size("w") - 3)).otherwise(F.array().cast("array<int>")),
-        lambda i: F.xxhash64(F.get("w", i), F.get("w", i + 1), F.get("w", i + 2)),
+        F.when(F.size("h") >= 3, F.sequence(F.lit(0), F.size("h") - 3)).otherwise(F.array().cast("array<int>")),
+        lambda i: F.xxhash64(F.get("h", i), F.get("h", i + 1), F.get("h", i + 2)),
     )
     found = F.sort_array(F.transform("triples", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
     repeated = F.filter(
@@ -96,15 +104,15 @@ def text_statistics(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     return (
         docs.select(
             F.col(id_col).alias("doc_id"),
-            words(text).alias("w"),
+            _hashes(words(text)).alias("h"),
             F.length(F.translate(text, " \t\n\x0b\x0c\r", "")).cast("long").alias("word_chars"),
-            (F.length(text) - F.length(F.translate(text, "#*$%&|<>", ""))).cast("long").alias("n_symbols"),
+            F.regexp_count(text, F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"),
             lines.alias("lines"),
         )
         .select(
             "doc_id",
-            "w",
-            F.size("w").cast("long").alias("n_words"),
+            "h",
+            F.size("h").cast("long").alias("n_words"),
             "word_chars",
             "n_symbols",
             (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
@@ -123,11 +131,12 @@ def judge(docs: DataFrame, ratios: DataFrame, min_score: float = MIN_SCORE, id_c
     repeated windows.  ``score`` is the mean log-likelihood ratio of the
     document's n-grams (null without words); documents below ``min_score`` go.
     """
-    summed = F.aggregate("b", F.lit(0.0), lambda acc, b: acc + F.get("ratios", b))
+    summed = F.aggregate("h", F.lit(0.0), lambda acc, h: acc + F.get("ratios", _bucket(h))) + F.aggregate(
+        _pairs("h"), F.lit(0.0), lambda acc, h: acc + F.get("ratios", _bucket(h))
+    )
     base_failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return (
         text_statistics(docs, id_col, text_col)
-        .withColumn("b", _buckets(F.col("w")))
         .withColumn("ratios", ratios.scalar())
         .select(
             "doc_id",
@@ -137,7 +146,7 @@ def judge(docs: DataFrame, ratios: DataFrame, min_score: float = MIN_SCORE, id_c
             "n_dup_lines",
             "n_repeat_words",
             base_failed.alias("base_failed"),
-            F.when(F.size("b") > 0, summed / F.size("b")).alias("score"),
+            F.when(F.col("n_words") > 0, summed / (2 * F.col("n_words"))).alias("score"),
         )
         .withColumn("kept", ~F.col("base_failed") & F.coalesce(F.col("score") >= min_score, F.lit(False)))
     )

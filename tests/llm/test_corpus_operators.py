@@ -48,7 +48,7 @@ def by_id(df, key="doc_id"):
 
 
 def test_text_statistics(docs):
-    got = by_id(quality.text_statistics(docs).drop("w"))
+    got = by_id(quality.text_statistics(docs).drop("h"))
     for i, text in enumerate(made_up_texts()):
         found = re.findall(r"[^\x20\x09-\x0D]+", text or "")
         triples = [tuple(found[k : k + 3]) for k in range(len(found) - 2)]
