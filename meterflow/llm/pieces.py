@@ -37,7 +37,7 @@ LITERAL = "\U000f0000"
 PARTS = re.compile(rf"{SPACE}?[^{SPACE}\n]{{1,31}}|[{SPACE}\n]")
 
 #: Characters cut at a time; bounds a task's memory.
-CHUNK = 1 << 21
+CHUNK = 3 << 19
 
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -123,15 +123,17 @@ class Lattice:
         offset = offsets[start].astype(np.uint8)
         for group in np.split(np.argsort(offset, kind="stable"), np.cumsum(np.bincount(offset))[:-1]):
             reach[target[group]] += reach[source[group]] * weight[group]
+        del offset, offsets, room, span, part
         order = np.argsort(target, kind="stable")
         target, self.source = target[order], source[order]
         chance = reach[self.source] * weight[order] / reach[target]
+        del weight, reach
         total = np.cumsum(chance)
         begins = np.concatenate([[True], target[1:] != target[:-1]])
         before = np.repeat((total - chance)[begins], np.diff(np.append(np.flatnonzero(begins), len(target))))
         closes = np.append(begins[1:], True)
         self.bounds = np.where(closes, 1.0, total - before)
-        self.first_edge = np.zeros(len(reach), np.int32)
+        self.first_edge = np.zeros(len(chars) + len(parts), np.int32)
         self.first_edge[target[begins]] = np.flatnonzero(begins)
         self.ids, self.chars = ids[order], chars[start[order]]
         self.begin, self.end = first + numbers, first + lengths + numbers
