@@ -35,7 +35,7 @@ CLASSES = (
     "àâéèêëîïôûùäöüáíóúãõ", "çñß", "ÀÂÉÈÊËÎÏÔÛÙÄÖÜÁÍÓÚÃÕ", "ÇÑ",
     "αεηιουω", "βγδζθκλμνξπρστφχψ", "ΑΕΗΙΟΥΩ", "ΒΓΔΖΘΚΛΜΝΞΠΡΣΤΦΧΨ",
     "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ", "АЕИОУЫЭЮЯ", "БВГДЖЗКЛМНПРСТФХЦЧШЩ",
-)
+)
 CLASS_OF = {c: members for members in CLASSES for c in members}
 HEX = "0123456789abcdef"
 

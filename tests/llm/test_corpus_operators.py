@@ -29,7 +29,7 @@ def made_up_texts():
         None, "", " \n\t", "one two", "ONE two", "two one", " ".join(base), " ".join(base), " ".join(near),
         passage + " " + " ".join(words(200, 3)), " ".join(words(200, 4)) + " " + passage, "same same same same " * 80,
         "é" * 150 + "x", "é" * 150 + "y", "nul \0 sign ▁ and \U0001f600\n\n", " ".join(words(5000, 5)),
-    ]
+    ]
 
 
 @pytest.fixture(scope="module")
@@ -147,7 +147,7 @@ def test_reparameterised_questions_are_found(spark, docs):
         "Well. Tom has 3 apples and 4.5 kg of string, how many apples does Tom eat each day? Yes",
         "Well. Tom has 3 apples and 4.5 kg of string, how many apples does Bob eat each day? Yes",
         item, None, "",
-    ]
+    ]
     benchmark = spark.createDataFrame([(1, item), (1, item), (2, None), (3, "")], "item_id long, text string")
     asked = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = by_id(decontamination.contamination(asked, benchmark))
