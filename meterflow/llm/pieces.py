@@ -23,6 +23,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,7 +38,7 @@ LITERAL = "\U000f0000"
 PARTS = re.compile(rf"{SPACE}?[^{SPACE}\n]{{1,31}}|[{SPACE}\n]")
 
 #: Characters cut at a time; bounds a task's memory.
-CHUNK = 3 << 19
+CHUNK = 3 << 17
 
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -213,11 +214,12 @@ def encode(docs: DataFrame, key: Column, model_file: str, seed: int = 0, sharpne
         vocabulary = _vocabulary(model.value, sharpness)
         for texts, seeds in batches:
             seeds = seeds.to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
-            sizes = texts.fill_null("").to_numpy(zero_copy_only=False)
-            chunk = np.cumsum([len(t) for t in sizes]) // CHUNK
+            filled = texts.fill_null("")
+            chunk = np.cumsum(pc.utf8_length(filled).to_numpy(), dtype=np.int64) // CHUNK
+            borders = [0, *(np.flatnonzero(np.diff(chunk)) + 1), len(texts)]
             ids, counts = [], []
-            for rows in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(chunk)) + 1):
-                found = segment([sizes[i] for i in rows], seeds[rows], vocabulary)
+            for start, end in itertools.pairwise(borders):
+                found = segment(filled[start:end].to_pylist(), seeds[start:end], vocabulary)
                 ids.append(found[0]), counts.append(found[1])
             ends = np.concatenate([[0], np.cumsum(np.concatenate(counts))]).astype(np.int32)
             yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids), pa.int32()), mask=texts.is_null())
