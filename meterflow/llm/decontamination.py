@@ -2,7 +2,8 @@
 
 Texts are brought to a template: numbers, units after numbers and names become
 typed placeholders, the rest lower-case words.  Windows of template words are
-hash-joined with those of the benchmark.  Along each alignment of a document
+hash-joined with those of the benchmark, once with names as placeholders and once
+with names as words, which finds copies in any letter case.  Along each alignment of a document
 with an item the values behind the placeholders must then agree: one value of
 the item stands for one value of the document throughout.  A document is
 contaminated when consistent alignments cover enough of an item.
@@ -44,37 +45,52 @@ def marked_words(text: Column) -> Column:
     out = F.regexp_replace(out, r"(?<![\p{L}\p{N}])\p{Lu}[\p{Ll}\p{M}]+(?![\p{L}\p{N}])", f"{NAME}$0")
     out = F.regexp_replace(out, r"(\p{N})[.,](?=\p{N})", "$1_")
     out = F.regexp_replace(out, r"\p{N}[\p{N}_]*", f" {NUMBER}$0 ")
-    out = F.regexp_replace(out, rf"({NUMBER}[\p{{N}}_]+\s+)({UNITS})(?![\p{{L}}\p{{N}}])", f"$1{UNIT}$2")
+    out = F.regexp_replace(out, rf"({NUMBER}[\p{{N}}_]+\s+){NAME}?((?i:{UNITS}))(?![\p{{L}}\p{{N}}])", f"$1{UNIT}$2")
     return F.filter(F.split(F.lower(out), rf"[^\p{{L}}\p{{M}}\p{{N}}_{NUMBER}{UNIT}{NAME}]+"), lambda w: w != "")
 
 
-def _template(marked: Column) -> Column:
-    """Marked words without their values."""
+def _hash_arrays(df: DataFrame, *keep: str) -> DataFrame:
+    """``keep``, ``n`` words, and hashes of 1, 2 and 4 words from each word on.
+
+    Numbers and units count as placeholders everywhere.  Names are placeholders
+    in ``typed_*`` and lower-case words in ``spoken_*``, so that a copy in
+    another letter case has windows in common with its source.
+    """
     first = lambda w: w.substr(1, 1)
-    return F.transform(marked, lambda w: F.when(first(w).isin(NUMBER, UNIT, NAME), first(w)).otherwise(w))
+    spoken = lambda w: F.when(first(w).isin(NUMBER, UNIT), first(w)).otherwise(F.ltrim(w, F.lit(NAME)))
+    typed = lambda w: F.when(first(w).isin(NUMBER, UNIT, NAME), first(w)).otherwise(w)
+    out = df.select(
+        *keep,
+        F.size("marked").alias("n"),
+        F.transform("marked", lambda w: F.xxhash64(typed(w))).alias("typed_1"),
+        F.transform("marked", lambda w: F.xxhash64(spoken(w))).alias("spoken_1"),
+    )
+    for half in (1, 2):
+        out = out.select("*", *[_joined(f"{form}_{half}", half).alias(f"{form}_{2 * half}") for form in ("typed", "spoken")])
+    return out
+
+
+def _joined(hashes: str, step: int, *more: Column) -> Column:
+    """Every hash combined with the one ``step`` places on; past the end the result equals no full window's."""
+    return F.transform(hashes, lambda h, i: F.xxhash64(h, F.get(hashes, i + step), *more))
 
 
 def _windows(df: DataFrame, key: str, at: str) -> DataFrame:
-    """``key, at, h``: position and hash of every template window of ``df``'s ``marked`` words."""
-    size = F.size("template")
-    starts = F.when(size > 0, F.sequence(F.lit(0), F.greatest(size - WINDOW, F.lit(0)))).otherwise(F.array().cast("array<int>"))
-    return df.select(key, _template(F.col("marked")).alias("template")).select(
-        key,
-        F.posexplode(
-            F.transform(starts, lambda i: F.xxhash64(*[F.get("template", i + k) for k in range(WINDOW)]))
-        ).alias(at, "h"),
+    """``key, at, spoken, h``: position and hashes of the template windows of ``df``'s ``marked`` words."""
+    both = F.concat(*[_joined(f"{form}_4", WINDOW - 4) for form in ("typed", "spoken")])
+    return _hash_arrays(df, key).select(key, "n", F.posexplode(both).alias("place", "h")).select(
+        key, (F.col("place") % F.col("n")).alias(at), (F.col("place") >= F.col("n")).alias("spoken"), "h"
     )
 
 
 def benchmark_windows(items: DataFrame) -> DataFrame:
     """``item_id, item_at, h, n_windows`` of the benchmark; windows of mostly placeholders are left out."""
+    full = F.col("item_at") <= F.greatest(F.size("marked") - WINDOW, F.lit(0))
     plain = F.filter(F.slice("marked", F.col("item_at") + 1, WINDOW), lambda w: ~w.rlike(f"^{MARKS}"))
     needed = F.least(F.lit(PLAIN_WORDS), F.greatest(F.size("marked") - 1, F.lit(1)))
-    found = (
-        _windows(items, "item_id", "item_at").join(items, "item_id").where(F.size(plain) >= needed)
-    )
-    sizes = found.groupBy("item_id").agg(F.count("*").alias("n_windows"))
-    return found.select("item_id", "item_at", "h").join(sizes, "item_id")
+    found = _windows(items, "item_id", "item_at").join(items, "item_id").where(full & (F.size(plain) >= needed))
+    sizes = found.groupBy("item_id").agg(F.count_distinct("item_at").alias("n_windows"))
+    return found.select("item_id", "item_at", "h").distinct().join(sizes, "item_id")
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, min_coverage: float = MIN_COVERAGE) -> DataFrame:
@@ -113,8 +129,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_coverage: float = MIN_
 def _slots() -> Column:
     """The distinct pairs of item value and document value behind the placeholders of matching windows."""
     places = F.array_distinct(F.flatten(F.transform("starts", lambda s: F.sequence(s, s + (WINDOW - 1)))))
+    value = lambda w: F.ltrim(w, F.lit(NUMBER + UNIT + NAME))
     pairs = F.transform(
-        places, lambda p: F.struct(F.get("marked", p).alias("item"), F.get("doc_words", p + F.col("shift")).alias("doc"))
+        places, lambda p: F.struct(F.get("marked", p).alias("item"), value(F.get("doc_words", p + F.col("shift"))).alias("doc"))
     )
     return F.array_distinct(F.filter(pairs, lambda s: s["item"].rlike(f"^{MARKS}")))
 

@@ -155,6 +155,18 @@ def test_reparameterised_questions_are_found(spark, docs):
     assert decontamination.contamination(docs, benchmark.limit(0)).where("contaminated").count() == 0
 
 
+def verdicts(spark, items, texts):
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = by_id(decontamination.contamination(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), benchmark))
+    return [found[i]["item_id"] for i in range(len(texts))]
+
+
+def test_benchmark_copies_in_any_letter_case_are_found(spark):
+    # Made-up question.
+    item = "Last May Ann Abel of Bern sold 7 cm of ribbon to Tom, who gave Ann 3 coins. What did Tom pay?"
+    assert verdicts(spark, [item], [item.upper(), item.lower(), item.title(), item.upper()[:30]]) == [0, 0, 0, None]
+
+
 def test_chat_windows_read_back(spark):
     # Made-up turns, some full of control strings.
     rows = [(1, 0, "system", "Be <s>brief</s>."), (1, 1, "user", None), (2, 0, None, "a"), (2, 0, None, "a"), (3, None, "assistant", "")]
