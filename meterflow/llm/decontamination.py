@@ -13,12 +13,14 @@ Everything runs as built-in Spark expressions.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterflow.llm.common import join_small, read_table, saved
 
-#: Template words in a window; shorter items are one window.
+#: Template words in a window; shorter items are one window of their own length.
 WINDOW = 8
 
 #: Windows need at least this many plain words, so that placeholders alone never match.
@@ -39,6 +41,10 @@ UNITS = (
 )
 
 
+#: Words that open a question.  In an item of one short window they never stand for a name.
+QUESTION_WORDS = ("what", "who", "whom", "whose", "which", "when", "where", "why", "how")
+
+
 def marked_words(text: Column) -> Column:
     """The words of a text in order; numbers, units and names carry their type's mark before the value."""
     out = F.regexp_replace(F.coalesce(text, F.lit("")), MARKS, " ")
@@ -49,6 +55,11 @@ def marked_words(text: Column) -> Column:
     return F.filter(F.split(F.lower(out), rf"[^\p{{L}}\p{{M}}\p{{N}}_{NUMBER}{UNIT}{NAME}]+"), lambda w: w != "")
 
 
+def _value(marked_word: Column) -> Column:
+    """A marked word without its mark."""
+    return F.ltrim(marked_word, F.lit(NUMBER + UNIT + NAME))
+
+
 def _hash_arrays(df: DataFrame, *keep: str) -> DataFrame:
     """``keep``, ``n`` words, and hashes of 1, 2 and 4 words from each word on.
 
@@ -75,20 +86,43 @@ def _joined(hashes: str, step: int, *more: Column) -> Column:
     return F.transform(hashes, lambda h, i: F.xxhash64(h, F.get(hashes, i + step), *more))
 
 
-def _windows(df: DataFrame, key: str, at: str) -> DataFrame:
-    """``key, at, spoken, h``: position and hashes of the template windows of ``df``'s ``marked`` words."""
-    both = F.concat(*[_joined(f"{form}_4", WINDOW - 4) for form in ("typed", "spoken")])
-    return _hash_arrays(df, key).select(key, "n", F.posexplode(both).alias("place", "h")).select(
-        key, (F.col("place") % F.col("n")).alias(at), (F.col("place") >= F.col("n")).alias("spoken"), "h"
+def _windows(df: DataFrame, key: str, at: str, lengths: Iterable[int]) -> DataFrame:
+    """``key, at, length, spoken, h``: position and hashes of ``df``'s ``marked`` words in template windows of all ``lengths``."""
+    shapes = [(length, form) for length in lengths for form in ("typed", "spoken")]
+    arrays = []
+    for length, form in shapes:
+        half = 1 if length <= 2 else 2 if length <= 4 else 4
+        arrays.append(_joined(f"{form}_{half}", length - half, F.lit(length)))
+    shape = F.floor(F.col("place") / F.col("n")).cast("int")
+    return _hash_arrays(df, key).select(key, "n", F.posexplode(F.concat(*arrays)).alias("place", "h")).select(
+        key,
+        (F.col("place") % F.col("n")).alias(at),
+        F.get(F.array(*[F.lit(length) for length, _ in shapes]), shape).alias("length"),
+        (shape % 2 == 1).alias("spoken"),
+        "h",
     )
 
 
 def benchmark_windows(items: DataFrame) -> DataFrame:
-    """``item_id, item_at, h, n_windows`` of the benchmark; windows of mostly placeholders are left out."""
-    full = F.col("item_at") <= F.greatest(F.size("marked") - WINDOW, F.lit(0))
-    plain = F.filter(F.slice("marked", F.col("item_at") + 1, WINDOW), lambda w: ~w.rlike(f"^{MARKS}"))
-    needed = F.least(F.lit(PLAIN_WORDS), F.greatest(F.size("marked") - 1, F.lit(1)))
-    found = _windows(items, "item_id", "item_at").join(items, "item_id").where(full & (F.size(plain) >= needed))
+    """``item_id, item_at, h, n_windows`` of the benchmark; windows of mostly placeholders are left out.
+
+    Windows that are mostly names count, as words, for items that have no others.
+    """
+    size, length = F.size("marked"), F.least(F.size("marked"), F.lit(WINDOW))
+    window = F.slice("marked", F.col("item_at") + 1, length)
+    plain = lambda marks: F.size(F.filter(window, lambda w: ~w.rlike(f"^[{marks}]")))
+    typed_enough = plain(NUMBER + UNIT + NAME) >= F.least(F.lit(PLAIN_WORDS), F.greatest(size - 1, F.lit(1)))
+    spoken_enough = plain(NUMBER + UNIT) >= F.ceil(length * PLAIN_WORDS / WINDOW)
+    here, anywhere = Window.partitionBy("item_id", "item_at"), Window.partitionBy("item_id")
+    found = (
+        _windows(items, "item_id", "item_at", range(1, WINDOW + 1))
+        .join(items, "item_id")
+        .where((F.col("length") == length) & (F.col("item_at") <= size - length))
+        .where(F.when(F.col("spoken"), spoken_enough).otherwise(typed_enough))
+        .withColumn("here", F.max(~F.col("spoken")).over(here))
+        .withColumn("anywhere", F.max(~F.col("spoken")).over(anywhere))
+        .where("here = anywhere")
+    )
     sizes = found.groupBy("item_id").agg(F.count_distinct("item_at").alias("n_windows"))
     return found.select("item_id", "item_at", "h").distinct().join(sizes, "item_id")
 
@@ -104,7 +138,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_coverage: float = MIN_
         .select("item_id", marked_words(F.col("text")).alias("marked"))
     )
     marked = docs.select("doc_id", marked_words(F.col("text")).alias("marked"))
-    hits = join_small(_windows(marked, "doc_id", "doc_at"), saved(benchmark_windows(items)), "h", "inner")
+    size = F.size("marked")
+    short = [r["n"] for r in items.where((size > 0) & (size < WINDOW)).select(size.alias("n")).distinct().collect()]
+    hits = join_small(_windows(marked, "doc_id", "doc_at", [*sorted(short), WINDOW]), saved(benchmark_windows(items)), "h", "inner")
     # An edit shifts the rest of a passage, so a document can align with an item at several shifts.
     aligned = hits.groupBy("doc_id", "item_id", (F.col("doc_at") - F.col("item_at")).alias("shift")).agg(
         F.sort_array(F.collect_set("item_at")).alias("starts"), F.max("n_windows").alias("n_windows")
@@ -117,7 +153,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_coverage: float = MIN_
         .join(items, "item_id")
         .withColumn("slots", _slots())
     )
-    consistent = F.size(F.array_distinct("slots.item")) == F.size("slots")
+    asked_otherwise = F.exists("slots", lambda s: _value(s["item"]).isin(*QUESTION_WORDS) & (s["doc"] != _value(s["item"])))
+    consistent = (F.size(F.array_distinct("slots.item")) == F.size("slots")) & ~((F.size("marked") < WINDOW) & asked_otherwise)
     return (
         pairs.where(consistent)
         .groupBy("doc_id", "item_id")
@@ -128,10 +165,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_coverage: float = MIN_
 
 def _slots() -> Column:
     """The distinct pairs of item value and document value behind the placeholders of matching windows."""
-    places = F.array_distinct(F.flatten(F.transform("starts", lambda s: F.sequence(s, s + (WINDOW - 1)))))
-    value = lambda w: F.ltrim(w, F.lit(NUMBER + UNIT + NAME))
+    last = F.least(F.size("marked"), F.lit(WINDOW)) - 1
+    places = F.array_distinct(F.flatten(F.transform("starts", lambda s: F.sequence(s, s + last))))
     pairs = F.transform(
-        places, lambda p: F.struct(F.get("marked", p).alias("item"), value(F.get("doc_words", p + F.col("shift"))).alias("doc"))
+        places, lambda p: F.struct(F.get("marked", p).alias("item"), _value(F.get("doc_words", p + F.col("shift"))).alias("doc"))
     )
     return F.array_distinct(F.filter(pairs, lambda s: s["item"].rlike(f"^{MARKS}")))
 

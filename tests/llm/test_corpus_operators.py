@@ -167,6 +167,15 @@ def test_benchmark_copies_in_any_letter_case_are_found(spark):
     assert verdicts(spark, [item], [item.upper(), item.lower(), item.title(), item.upper()[:30]]) == [0, 0, 0, None]
 
 
+def test_short_questions_are_found_in_long_texts(spark):
+    # Made-up texts around short questions.
+    before, after = " ".join(words(30, 14)), " ".join(words(30, 15))
+    items = ["Which river crosses Bern?", "Name the longest river here", "What is the capital of France?", "Who wrote Faust?", "What is 5 plus 7?"]
+    inside = [*items, items[2].upper(), "What is the capital of Spain?", "Paris is the capital of France.", "the longest river", ""]
+    assert verdicts(spark, items, [f"{before}. {q} {after}" for q in inside]) == [0, 1, 2, 3, 4, 2, 2, None, None, None]
+    assert verdicts(spark, items, inside[:5]) == [0, 1, 2, 3, 4]
+
+
 def test_chat_windows_read_back(spark):
     # Made-up turns, some full of control strings.
     rows = [(1, 0, "system", "Be <s>brief</s>."), (1, 1, "user", None), (2, 0, None, "a"), (2, 0, None, "a"), (3, None, "assistant", "")]
