@@ -3,10 +3,11 @@
 Texts are brought to a template: numbers, units after numbers and names become
 typed placeholders, the rest lower-case words.  Windows of template words are
 hash-joined with those of the benchmark, once with names as placeholders and once
-with names as words, which finds copies in any letter case.  Along each alignment of a document
-with an item the values behind the placeholders must then agree: one value of
-the item stands for one value of the document throughout.  A document is
-contaminated when consistent alignments cover enough of an item.
+with names as words, which finds copies in any letter case.  Windows with the
+item's own values always count.  Those with changed values count when they agree
+along the alignment of a document with an item: one value of the item stands for
+one value of the document throughout.  A document is contaminated when the
+windows that count cover enough of an item.
 
 Everything runs as built-in Spark expressions.
 """
@@ -151,25 +152,37 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_coverage: float = MIN_
     pairs = (
         likely.join(texts.select("doc_id", marked_words(F.col("text")).alias("doc_words")), "doc_id")
         .join(items, "item_id")
-        .withColumn("slots", _slots())
+        .withColumn("changed", _changed())
+        .withColumn("slots", _slots("changed"))
     )
     asked_otherwise = F.exists("slots", lambda s: _value(s["item"]).isin(*QUESTION_WORDS) & (s["doc"] != _value(s["item"])))
     consistent = (F.size(F.array_distinct("slots.item")) == F.size("slots")) & ~((F.size("marked") < WINDOW) & asked_otherwise)
     return (
-        pairs.where(consistent)
+        pairs.withColumn("starts", F.when(consistent, F.col("starts")).otherwise(F.array_except("starts", "changed")))
         .groupBy("doc_id", "item_id")
         .agg((F.size(F.array_distinct(F.flatten(F.collect_list("starts")))) / F.max("n_windows")).alias("coverage"))
         .where(F.col("coverage") >= min_coverage)
     )
 
 
-def _slots() -> Column:
-    """The distinct pairs of item value and document value behind the placeholders of matching windows."""
-    last = F.least(F.size("marked"), F.lit(WINDOW)) - 1
-    places = F.array_distinct(F.flatten(F.transform("starts", lambda s: F.sequence(s, s + last))))
-    pairs = F.transform(
-        places, lambda p: F.struct(F.get("marked", p).alias("item"), _value(F.get("doc_words", p + F.col("shift"))).alias("doc"))
-    )
+def _places(start: Column) -> Column:
+    """Positions in the item of the window that begins at ``start``."""
+    return F.sequence(start, start + F.least(F.size("marked"), F.lit(WINDOW)) - 1)
+
+
+def _doc_value(place: Column) -> Column:
+    return _value(F.get("doc_words", place + F.col("shift")))
+
+
+def _changed() -> Column:
+    """The matching windows in which some value differs from the item's own."""
+    return F.filter("starts", lambda s: F.exists(_places(s), lambda p: _value(F.get("marked", p)) != _doc_value(p)))
+
+
+def _slots(starts: str) -> Column:
+    """The distinct pairs of item value and document value behind the placeholders of the windows at ``starts``."""
+    places = F.array_distinct(F.flatten(F.transform(starts, _places)))
+    pairs = F.transform(places, lambda p: F.struct(F.get("marked", p).alias("item"), _doc_value(p).alias("doc")))
     return F.array_distinct(F.filter(pairs, lambda s: s["item"].rlike(f"^{MARKS}")))
 
 

@@ -176,6 +176,13 @@ def test_short_questions_are_found_in_long_texts(spark):
     assert verdicts(spark, items, inside[:5]) == [0, 1, 2, 3, 4]
 
 
+def test_one_changed_opener_does_not_hide_a_copy(spark):
+    # Made-up question; the copies change the word that opens one sentence.
+    item = "The red barn holds nine cows. The old farmer sells two of them at the market and buys a horse. How many cows are left in the barn?"
+    copies = [item.replace("The old", "That old"), item.replace("The red", "A red"), item.replace("The red barn holds nine cows. The", "The cows. That")]
+    assert verdicts(spark, [item], copies) == [0, 0, 0]
+
+
 def test_chat_windows_read_back(spark):
     # Made-up turns, some full of control strings.
     rows = [(1, 0, "system", "Be <s>brief</s>."), (1, 1, "user", None), (2, 0, None, "a"), (2, 0, None, "a"), (3, None, "assistant", "")]
