@@ -35,9 +35,12 @@ CHOICES = LENGTH - ANCHOR + 1
 #: Bytes hashed at a time; bounds a task's memory.
 CHUNK = 1 << 21
 
-#: Fragments merged in one group.
+#: Fragments merged in one group.  Strings around anchors with more are compared by hash, spread over all tasks.
 GROUP = 20_000
 
+#: Fragments whose places may be broadcast.
+MOST_PLACES = 1_000_000
+
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 2**64))
 _BYTES = np.random.default_rng(1).integers(0, 2**64, 256, dtype=np.uint64)
@@ -158,6 +161,35 @@ def _later_copies(rows: pd.DataFrame) -> pd.DataFrame:
     return runs.assign(end=runs["end"] + LENGTH)
 
 
+def _fragments(docs: DataFrame, places: DataFrame) -> DataFrame:
+    """``doc_id, anchor, start, fragment``: the bytes at ``places`` (``doc_id, anchor, start, end``)."""
+    wanted = saved(places.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "end")).alias("wanted")))
+    few = places.count() <= MOST_PLACES
+    return (
+        join_small(docs.select("doc_id", F.col("text").cast("binary").alias("data")), wanted, "doc_id", "inner", 300_000 if few else 0)
+        .select("doc_id", F.explode(F.transform("wanted", lambda w: F.struct(
+            w["anchor"].alias("anchor"), w["start"].alias("start"),
+            F.substring(F.col("data"), w["start"].cast("int") + 1, (w["end"] - w["start"]).cast("int")).alias("fragment"),
+        ))).alias("f"))
+        .select("doc_id", "f.*")
+    )
+
+
+def _later_copies_by_hash(fragments: DataFrame) -> DataFrame:
+    """The same as ``_later_copies`` for anchors too frequent for one task: equal strings meet by anchor and hash."""
+    string = F.substring(F.col("fragment"), F.col("skip") + 1, F.lit(LENGTH))
+    strings = (
+        saved(fragments.where(F.length("fragment") >= LENGTH))
+        .withColumn("skip", F.explode(F.sequence(F.lit(0), F.length("fragment") - LENGTH)))
+        .select("anchor", F.xxhash64(string).alias("h"), "doc_id", F.col("start").alias("fragment_start"), (F.col("start") + F.col("skip")).alias("start"))
+    )
+    place = F.struct("doc_id", "start")
+    first = strings.groupBy("anchor", "h").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last")
+    later = join_small(strings, saved(first.drop("last")), ["anchor", "h"], "inner").where(place != F.col("first"))
+    # All strings of a fragment hold its anchor, so they overlap and make one span.
+    return later.groupBy("doc_id", "anchor", "fragment_start").agg(F.min("start").alias("start"), (F.max("start") + LENGTH).alias("end")).select("doc_id", "start", "end")
+
+
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """``doc_id, start, end``: byte ranges (possibly overlapping) that also start earlier in the corpus."""
     same = Window.partitionBy("anchor")
@@ -172,18 +204,14 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         .select("doc_id", left.alias("start"), right.alias("end"), "copy", "anchor")
     )
     open_ends = found.where("not copy")
+    frequent = saved(open_ends.groupBy("anchor").count().where(F.col("count") > GROUP).select("anchor"))
+    spans = found.where("copy").select("doc_id", "start", "end").where(F.col("end") - F.col("start") >= LENGTH)
+    if not frequent.isEmpty():
+        spans = spans.union(_later_copies_by_hash(_fragments(docs, join_small(open_ends, frequent, "anchor", "left_semi"))))
+        open_ends = join_small(open_ends, frequent, "anchor", "left_anti")
     groups = max(1, open_ends.count() // GROUP)
-    wanted = saved(open_ends.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "end")).alias("wanted")))
-    fragments = (
-        join_small(docs.select("doc_id", F.col("text").cast("binary").alias("data")), wanted, "doc_id", "inner", 300_000)
-        .select("doc_id", F.explode(F.transform("wanted", lambda w: F.struct(
-            w["anchor"].alias("anchor"), w["start"].alias("start"),
-            F.substring(F.col("data"), w["start"].cast("int") + 1, (w["end"] - w["start"]).cast("int")).alias("fragment"),
-        ))).alias("f"))
-        .select("doc_id", "f.start", "f.fragment", F.pmod("f.anchor", F.lit(groups)).alias("group"))
-    )
-    late = fragments.groupBy("group").applyInPandas(_later_copies, "doc_id long, start long, end long")
-    return found.where("copy").select("doc_id", "start", "end").where(F.col("end") - F.col("start") >= LENGTH).union(late)
+    fragments = _fragments(docs, open_ends).withColumn("group", F.pmod("anchor", F.lit(groups))).drop("anchor")
+    return spans.union(fragments.groupBy("group").applyInPandas(_later_copies, "doc_id long, start long, end long"))
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:

@@ -86,8 +86,27 @@ def test_token_lengths_of_odd_texts(docs, no_docs):
 
 
 def test_removed_repeats_match_brute_force(docs, no_docs):
-    seen, got = set(), by_id(repeats.without_repeats(docs))
-    for i, text in enumerate(made_up_texts()):
+    assert_repeats_removed(made_up_texts(), by_id(repeats.without_repeats(docs)))
+    assert repeats.without_repeats(no_docs).count() == 0
+
+
+def test_a_passage_of_many_documents_is_not_merged_in_one_task(spark, monkeypatch):
+    passage, merged = " ".join(words(19, 16)), repeats._later_copies
+    texts = [" ".join([*words(20, 100 + i), passage, *words(20, 200 + i % 50)]) for i in range(80)]
+
+    def merged_few(rows):
+        assert len(rows) < 80
+        return merged(rows)
+
+    monkeypatch.setattr(repeats, "GROUP", 10)
+    monkeypatch.setattr(repeats, "_later_copies", merged_few)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert_repeats_removed(texts, by_id(repeats.without_repeats(docs)))
+
+
+def assert_repeats_removed(texts, got):
+    seen = set()
+    for i, text in enumerate(texts):
         data = (text or "").encode()
         removed = np.zeros(len(data), bool)
         for at in range(len(data) - 99):
@@ -97,7 +116,6 @@ def test_removed_repeats_match_brute_force(docs, no_docs):
         kept = bytes(b for b, gone in zip(data, removed, strict=True) if not gone)
         assert (got[i]["n_bytes"], bytes(got[i]["kept"])) == (len(data), kept)
         assert got[i]["n_spans"] == np.count_nonzero(np.diff(removed.astype(int), prepend=0) == 1)
-    assert repeats.without_repeats(no_docs).count() == 0
 
 
 def brute_force_groups(texts):
