@@ -42,18 +42,29 @@ HEX = "0123456789abcdef"
 _TITLES = "|".join(FEMALE_TITLES + MALE_TITLES)
 _NAME = r"[^\W\d_a-zß-ÿ][^\W\d_]+"
 
+#: A password, or a value with a digit given to a key, token or secret; the label stays.
+ASSIGNED = (
+    r"(?<![^\W_])(?i:(?:password|passwd|pwd)[\"']?\s?[:=]\s?[\"']?(?=[^\s\"'<>,;()\[\]{}]{4})"
+    r"|(?:key|token|secret)[\"']?\s?[:=]\s?[\"']?(?=[^\s\"'<>,;()\[\]{}\d]*\d)(?=[^\s\"'<>,;()\[\]{}]{8}))"
+    r"[^\s\"'<>,;()\[\]{}]+(?![(\[])"
+)
+LABEL = re.compile(r"\w+[\"']?\s?[:=]\s?[\"']?")
+
 #: The entities, by type.  Order matters where two could start at the same place.
 ENTITIES = re.compile(
-    r"(?P<email>(?<![\w.+-])[\w+-][\w.+-]*@[\w-]+(?:\.[\w-]+)+)"
+    rf"(?P<assigned>{ASSIGNED})"
+    r"|(?P<email>(?<![\w.+-])[\w+-][\w.+-]*@[\w-]+(?:\.[\w-]+)+)"
     r"|(?P<ip>(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\w))"
     r"|(?P<secret>(?<![0-9A-Za-z])(?:[0-9a-f]{32,64}|[0-9A-F]{32,64})(?![0-9A-Za-z]))"
     r"|(?P<card>(?<![\w.])\d(?:[ -]?\d){12,18}(?![\w]))"
     r"|(?P<phone>(?<!\w)\+\d{1,3}[ -]?(?:\(\d{1,4}\)[ -]?)?\d{2,4}(?:[ -]?\d{2,4}){1,3}(?!\w))"
+    r"|(?P<national>(?<![\w.+-])(?:\(\d{2,5}\)[ -]?\d{2,4}(?:[ -]?\d{2,4}){1,3}|\d{3}(?:-\d{3}-|\.\d{3}\.| \d{3} )\d{4}"
+    r"|0\d(?:[ .]\d\d){4}|0\d{1,4}[ /-]\d{3,4}(?:[ -]?\d{2,4}){1,2})(?![\w-]))"
     rf"|(?P<name>(?<=\b)(?:{_TITLES})\.? {_NAME}(?: {_NAME})?)",
 )
 
 #: What every entity contains, to pass over texts and lines without any.
-LIKELY = re.compile(rf"@|\d\D?\d|[0-9A-Fa-f]{{32}}|\b(?:{_TITLES})\b")
+LIKELY = re.compile(rf"@|\d\D?\d|[0-9A-Fa-f]{{32}}|\b(?:{_TITLES})\b|(?i:key|token|secret|password|passwd|pwd)[\"']?\s?[:=]")
 
 
 def permuted(digits: list[int], sizes: list[int], key: bytes, tweak: str) -> list[int]:
@@ -133,6 +144,14 @@ def surrogate(kind: str, value: str, key: bytes) -> str:
     if kind == "ip":
         parts = [int(p) for p in value.split(".")]
         return ".".join(map(str, permuted(parts, [256] * 4, key, kind)))
+    if kind == "assigned":
+        label = LABEL.match(value).group()
+        value = value.removeprefix(label)
+        known = ENTITIES.fullmatch(value)
+        return label + (surrogate(known.lastgroup, value, key) if known else disguised(value, key, kind))
+    if kind == "national":
+        trunk = re.match(r"\(?0?", value).group()
+        return trunk + disguised(value.removeprefix(trunk), key, kind)
     if kind == "phone":
         country, rest = re.match(r"(\+\d{1,3}(?=[ (-])|\+)(.*)", value, re.S).groups()
         return country + disguised(rest, key, kind)
@@ -148,6 +167,31 @@ def surrogate(kind: str, value: str, key: bytes) -> str:
     return " ".join([title, *names])
 
 
+def replaced(text: str, known: dict[tuple[str, str], str]) -> tuple[str, int]:
+    """``text`` with surrogates for its entities, and their number.
+
+    Names found with a title are also replaced where they stand without one.
+    """
+    found = list(ENTITIES.finditer(text))
+    names = {}
+    for m in found:
+        if m.lastgroup == "name":
+            for old, new in zip(m.group().split(" ")[1:], known["name", m.group()].split(" ")[1:], strict=True):
+                names.setdefault(old, new)
+                names.setdefault(old.upper(), new.upper())
+    one = "|".join(sorted(map(re.escape, names), key=len, reverse=True))
+    mentions = re.compile(rf"\b(?:{one})(?: (?:{one}))?\b") if names else None
+    out, n, at = [], len(found), 0
+    for start, end, new in [*((m.start(), m.end(), known[m.lastgroup, m.group()]) for m in found), (len(text), len(text), "")]:
+        between = text[at:start]
+        if mentions:
+            between, more = mentions.subn(lambda m: " ".join(names[w] for w in m.group().split(" ")), between)
+            n += more
+        out += [between, new]
+        at = end
+    return "".join(out), n
+
+
 def replace_entities(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
     """``docs`` with the entities in ``text_col`` replaced, plus ``n_entities``.
 
@@ -160,13 +204,7 @@ def replace_entities(docs: DataFrame, key: str, text_col: str = "text") -> DataF
     def replace(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         known = PerWord(lambda entity: surrogate(*entity, secret), most=100_000)
         for texts in batches:
-            yield pd.DataFrame(
-                [
-                    ENTITIES.subn(lambda m: known[m.lastgroup, m.group()], t) if t and LIKELY.search(t) else (t, 0)
-                    for t in texts
-                ],
-                columns=["text", "n"],
-            )
+            yield pd.DataFrame([replaced(t, known) if t and LIKELY.search(t) else (t, 0) for t in texts], columns=["text", "n"])
 
     return (
         docs.withColumn("n_entities", replace(F.col(text_col)))

@@ -235,6 +235,19 @@ def test_surrogates_keep_type_and_distinctness(spark, docs, no_docs):
     assert surrogates.replace_entities(no_docs, "key").count() == 0
 
 
+def test_later_mentions_national_numbers_and_assigned_secrets_are_replaced(spark):
+    # Made-up personal data and credentials.
+    text = "Mrs Anna Abel came. Abel said: call (555) 010-1234, 555-010-9876 or 0171 234 5678. ANNA ABEL left. api_key=Zx81-Qwerty_77 password: hunterly"
+    row = surrogates.replace_entities(spark.createDataFrame([(text,)], "text string"), "key").first()
+    given, surname = re.match(r"Mrs (\w+) (\w+) came", row["text"]).groups()
+    assert f"{surname} said" in row["text"] and f"{given} {surname} left".upper() in row["text"].upper()
+    assert re.search(r"call \(\d{3}\) \d{3}-\d{4}, \d{3}-\d{3}-\d{4} or 0\d{3} \d{3} \d{4}\.", row["text"])
+    assert not re.search("abel|anna|010-1234|010-9876|234 5678|Zx81|hunterly", row["text"], re.I)
+    assert row["n_entities"] == 8 and "api_key=" in row["text"] and "password: " in row["text"]
+    plain = "The key: patience. sorted(x, key=len) has token = tokens[0] on 2020-01-02, 1 000 000 times"
+    assert surrogates.replaced(plain, {}) == (plain, 0)
+
+
 def test_languages_are_told_apart(spark, docs, no_docs):
     rng = np.random.default_rng(11)
     texts = {lang: [" ".join("".join(rng.choice(syllables, 3)) for _ in range(50)) for _ in range(12)] for lang, syllables in (("aa", ["ka", "lo", "mi"]), ("bb", ["sch", "ung", "er"]))}
