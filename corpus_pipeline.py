@@ -27,7 +27,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near-duplicates: the one with the smallest id."""
     copies = near_duplicates.similar_groups(docs).where("doc_id != component_id").select("doc_id")
-    return join_small(docs, saved(copies), "doc_id", "left_anti").select(docs.columns)
+    kept = join_small(docs, saved(copies), "doc_id", "left_anti").select(docs.columns)
+    repeated = saved(docs.groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    if repeated.isEmpty():
+        return kept
+    # Of rows with the same id the first in column order stays.
+    once = join_small(kept, repeated, "doc_id", "left_semi").groupBy("doc_id").agg(F.min(F.struct(*docs.columns)).alias("row"))
+    return join_small(kept, repeated, "doc_id", "left_anti").select(docs.columns).union(once.select("row.*"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from meterflow.llm import chat, decontamination, language, near_duplicates, pieces, quality, repeats, surrogates, token_lengths, toxicity
 
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
@@ -145,6 +146,12 @@ def test_near_duplicate_groups_match_brute_force(spark, docs, no_docs, monkeypat
     assert near_duplicates.similar_groups(no_docs).count() == 0
 
 
+def test_one_row_of_a_repeated_document_stays(spark):
+    text = " ".join(words(30, 17))
+    docs = spark.createDataFrame([(1, text), (1, text), (2, text), (3, "other words")], "doc_id long, text string")
+    assert sorted(r["doc_id"] for r in corpus_pipeline.keep_one_per_group(spark, docs, "").collect()) == [1, 3]
+
+
 def test_pieces_are_lossless_and_reproducible(docs, no_docs):
     model = os.path.join(TOKENIZERS, "piece_bpe_32k.model")
     coded = pieces.encode(docs, F.col("doc_id"), model)
