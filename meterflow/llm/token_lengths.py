@@ -8,8 +8,6 @@ quantile a length stands for, without touching the texts again.
 
 from __future__ import annotations
 
-import base64
-import functools
 import os
 from collections.abc import Iterator
 from pathlib import Path
@@ -18,23 +16,13 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from meterflow.llm.byte_pieces import encoding, token_ids
 from meterflow.llm.common import read_table, saved
 
-#: Split pattern that belongs to the byte-level rank files.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 #: Lengths per block of the two-level suffix sums.
 BLOCK = 1024
 
 
-@functools.lru_cache(maxsize=2)
-def _encoding(rank_text: bytes):
-    import tiktoken
-
-    ranks = {base64.b64decode(a): int(b) for a, b in (line.split() for line in rank_text.splitlines() if line)}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-
-
 def token_lengths(docs: DataFrame, rank_file: str, text_col: str = "text") -> DataFrame:
     """One row ``n_tokens`` per document; null and empty texts have length 0.
 
@@ -45,9 +33,9 @@ def token_lengths(docs: DataFrame, rank_file: str, text_col: str = "text") -> Da
 
     @F.pandas_udf("long")
     def length(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encode = _encoding(ranks.value).encode_ordinary
+        encoder = encoding(ranks.value)
         for texts in batches:
-            yield pd.Series([len(encode(t)) if t else 0 for t in texts], dtype="int64")
+            yield pd.Series([len(token_ids(encoder, t)) if t else 0 for t in texts], dtype="int64")
 
     return docs.select(length(F.col(text_col)).alias("n_tokens"))
 
