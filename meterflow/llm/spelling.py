@@ -37,7 +37,7 @@ GROUP_OF = {c: i for i, letters in enumerate(GROUPS) for c in letters}
 MOST_WORDS = 20_000
 
 #: Characters of a text searched at a time, and distinct words counted before they are handed on.
-SLICE, MOST_COUNTS = 1 << 20, 300_000
+SLICE, MOST_COUNTS = 1 << 20, 150_000
 
 
 def lowered(word: str) -> str:
