@@ -13,6 +13,7 @@ is null while the other fields stay.  Field names match case-sensitively.
 from __future__ import annotations
 
 import functools
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,6 +42,9 @@ READING_SCHEMA = T.StructType(
 
 CORRUPT_COLUMN = "_corrupt_record"
 
+# Marks the end of a payload while it is parsed.
+END_FIELD = "_end"
+
 READING_FIELDS = ["time", "name", "score", "tags"]
 
 
@@ -80,30 +84,31 @@ def decode(
     text = payload(value)
     if trim:
         text = F.regexp_replace(text, r"^\s+|\s+$", "")
-    # The payload is parsed as the first field of an object; the second one is only found when
-    # the payload is exactly one JSON value.  Text fields are read as VARIANT, which keeps the
-    # JSON type a plain string column would lose.
-    parse_schema = T.StructType(
-        [
-            T.StructField("reading", _as_sent(schema)),
-            T.StructField("end", T.IntegerType()),
-            T.StructField(CORRUPT_COLUMN, T.StringType()),
-        ]
-    )
+    # The payload is parsed as the first of two array elements.  The second one holds the payload's
+    # own hash, so it is only found there when the payload is exactly one JSON value.
+    element = T.StructType([*_as_sent(schema).fields, T.StructField(END_FIELD, T.LongType())])
+    parse_schema = T.StructType([T.StructField("reading", T.ArrayType(element)), T.StructField(CORRUPT_COLUMN, T.StringType())])
     options = {"columnNameOfCorruptRecord": CORRUPT_COLUMN, "allowSingleQuotes": "false"}
-    wrapped = F.concat(F.lit('{"reading":'), F.col("_text"), F.lit(',"end":1}'))
+    wrapped = F.concat(F.lit('{"reading":['), F.col("_text"), F.lit(f',{{"{END_FIELD}":'), F.xxhash64("_text").cast("string"), F.lit("}]}"))
     carried = [F.col(c) for c in (keep or [])]
     staged = df.select(*carried, text.alias("_text")).select(
         *carried, "_text", F.from_json(wrapped, parse_schema, options).alias("_parsed")
     )
-    p = F.col("_parsed")
-    whole = p["end"].isNotNull() & p["reading"].isNotNull()
-    fields = [_typed(p["reading"][f.name], f.dataType).alias(f.name) for f in schema.fields]
-    wrong = [_mistyped(p["reading"][f.name], f.dataType) for f in schema.fields]
-    bad = (F.length("_text") > 0) & (~whole | p[CORRUPT_COLUMN].isNotNull() | functools.reduce(Column.__or__, wrong, F.lit(False)))
-    flag = [F.coalesce(bad, F.lit(False)).alias(corrupt)] if corrupt else []
-    # The generator keeps the optimizer from copying the parse into every later predicate.
-    return staged.select(*carried, F.inline(F.array(F.struct(*[F.when(whole, f).alias(s.name) for f, s in zip(fields, schema.fields, strict=True)], *flag))))
+    p, reading = F.col("_parsed"), F.get(F.col("_parsed.reading"), F.lit(0))
+    ends = F.get(p["reading"], F.lit(1))[END_FIELD].eqNullSafe(F.xxhash64("_text"))
+    whole = ends & reading.isNotNull()
+    fields = [F.when(whole, _typed(reading[f.name], f.dataType)).alias(f.name) for f in schema.fields]
+    if not corrupt:
+        # The generator keeps the optimizer from copying the parse into every later predicate.
+        return staged.select(*carried, F.inline(F.array(F.struct(*fields))))
+    # A text field sent as something else than text or null shows as a text that went missing.
+    sent = [_count(reading[f.name], f.dataType, lambda v: v.isNotNull() & ~F.is_variant_null(v)) for f in schema.fields]
+    broken = (F.length("_text") > 0) & (~whole | p[CORRUPT_COLUMN].isNotNull())
+    checks = [F.coalesce(broken, F.lit(False)).alias("_broken"), F.when(whole, _total(sent)).alias("_sent")]
+    parsed = staged.select(*carried, F.inline(F.array(F.struct(*fields, *checks))))
+    kept = _total([_count(F.col(f.name), f.dataType, Column.isNotNull) for f in schema.fields])
+    flag = F.col("_broken") | F.coalesce(F.col("_sent") > kept, F.lit(False))
+    return parsed.select(*carried, *[f.name for f in schema.fields], flag.alias(corrupt))
 
 
 def _as_sent(type_: T.DataType) -> T.DataType:
@@ -113,27 +118,25 @@ def _as_sent(type_: T.DataType) -> T.DataType:
     return T.VariantType() if isinstance(type_, T.StringType) else type_
 
 
-def _is_text(value: Column) -> Column:
-    return F.schema_of_variant(value) == "STRING"
-
-
 def _typed(value: Column, type_: T.DataType) -> Column:
     """A value parsed as ``_as_sent`` says, in its own type; text fields that hold no text are null."""
     if isinstance(type_, T.StructType):
         inner = F.struct(*[_typed(value[f.name], f.dataType).alias(f.name) for f in type_.fields])
         return F.when(value.isNotNull(), inner)
     if isinstance(type_, T.StringType):
-        return F.when(_is_text(value), F.try_variant_get(value, "$", "string"))
+        return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
     return value
 
 
-def _mistyped(value: Column, type_: T.DataType) -> Column:
-    """Whether a text field at or below ``value`` holds something else than text or null."""
+def _count(value: Column, type_: T.DataType, test: Callable[[Column], Column]) -> Column:
+    """How many text fields at or below ``value`` pass ``test``."""
     if isinstance(type_, T.StructType):
-        return functools.reduce(Column.__or__, [_mistyped(value[f.name], f.dataType) for f in type_.fields], F.lit(False))
-    if isinstance(type_, T.StringType):
-        return F.coalesce(~_is_text(value) & ~F.is_variant_null(value), F.lit(False))
-    return F.lit(False)
+        return _total([_count(value[f.name], f.dataType, test) for f in type_.fields])
+    return F.coalesce(test(value), F.lit(False)).cast("int") if isinstance(type_, T.StringType) else F.lit(0)
+
+
+def _total(counts: list[Column]) -> Column:
+    return functools.reduce(Column.__add__, counts, F.lit(0))
 
 
 # Epoch milliseconds that a TIMESTAMP, a 64-bit count of microseconds, can hold.

@@ -19,9 +19,10 @@ from meterflow.session import setting
 def parse_payload(value: Column | str) -> Column:
     """The text as a VARIANT; null when it is not exactly one JSON value."""
     v = F.col(value) if isinstance(value, str) else value
-    # The parser stops after the first value; a second field is only reached past a whole one.
-    wrapped = F.try_parse_json(F.concat(F.lit('{"value":'), v.cast("string"), F.lit(',"end":1}')))
-    return F.when(F.try_variant_get(wrapped, "$.end", "int") == 1, F.try_variant_get(wrapped, "$.value", "variant"))
+    text = v.cast("string")
+    # The text's own hash comes second only if the text is one whole value.
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
+    return F.when(F.try_variant_get(wrapped, "$[1]", "bigint") == F.xxhash64(text), F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
 def is_object(v: Column) -> Column:

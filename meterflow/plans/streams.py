@@ -35,7 +35,6 @@ from meterflow.plans.common import (
 from meterflow.session import shuffle_partitions, use_utc, work_dir
 from meterflow.sources.tables import replay_table
 from meterflow.streaming import jobs, sinks
-from meterflow.streaming.apps import SOCKET_COUNT_SQL
 from meterflow.streaming.per_batch import per_batch_sql as per_batch_runner
 from meterflow.streaming.rest import DEFAULT_MAX_PACKET, packets, post_rows, rest_sink
 
@@ -116,7 +115,11 @@ def rest_post_rows(spark: SparkSession, folder: str, url: str | None = None) ->
     return post_rows(filters.to_points(kafka_readings(spark, folder)), target)
 
 
-def per_batch_sql(spark: SparkSession, folder: str, sql: str = SOCKET_COUNT_SQL) -> DataFrame:
+# Range of each metric's scores within a batch.
+SCORE_RANGE_SQL = "SELECT name, min(score) AS lowest, max(score) AS highest FROM readings GROUP BY name"
+
+
+def per_batch_sql(spark: SparkSession, folder: str, sql: str = SCORE_RANGE_SQL) -> DataFrame:
     """Run ``sql`` on each micro-batch of socket lines with a schema inferred per batch.
 
     Returns ``batch_id, row``, each result row as JSON text: inferred types and
@@ -139,16 +142,16 @@ def per_batch_sql(spark: SparkSession, folder: str, sql: str = SOCKET_COUNT_SQL)
     return sinks.read_appended(spark, out, "batch_id int, row string, batch int")
 
 
-# Query over the decoded readings stream registered as a view.
-STREAM_NAME_COUNT_SQL = SOCKET_COUNT_SQL
+# When each host was last heard, and how often.
+HOSTS_SEEN_SQL = "SELECT tags.host AS host, max(time) AS last_time, count(*) AS readings FROM readings GROUP BY tags.host"
 
 
 def sql_over_stream(
     spark: SparkSession,
     folder: str,
-    sql: str = STREAM_NAME_COUNT_SQL,
+    sql: str = HOSTS_SEEN_SQL,
     *,
-    view: str = "people",
+    view: str = "readings",
     mode: str = "complete",
 ) -> DataFrame:
     """Register the decoded readings stream as ``view`` and run ``sql`` on it as an unbounded table.

@@ -25,16 +25,7 @@ from meterflow.sources.kafka import ALERTS_TOPIC, READINGS_TOPIC, alert_texts, k
 from meterflow.sources.mqtt import MQTT_BATCH_INTERVAL, mqtt_stream
 from meterflow.sources.socket import SOCKET_BATCH_INTERVAL, socket_stream
 from meterflow.streaming import jobs, sinks
-from meterflow.streaming.per_batch import per_batch_sql, show
-
-# Per-batch SQL of the MQTT threshold job.
-MQTT_THRESHOLD_SQL = """
-WITH high AS (FROM people |> WHERE score > 50)
-SELECT high.name AS metric, high.score AS _value, high.time AS _timestamp, high.tags.host AS host, high.tags.rack AS rack
-FROM high
-"""
-# Per-batch SQL of the socket name-count job.
-SOCKET_COUNT_SQL = "FROM people |> AGGREGATE count(1) AS total GROUP BY name"
+from meterflow.streaming.per_batch import as_readings, per_batch, show
 
 
 def _ckpt(root: str, name: str) -> str:
@@ -121,7 +112,7 @@ def mqtt_threshold_app(
     """Every 10 s of MQTT arrivals: infer the batch schema, show readings above 50; errors are logged."""
     lines = mqtt_stream(spark, broker_url, topic, client_id, client_factory=client_factory).select("value")
     return (
-        lines.writeStream.foreachBatch(per_batch_sql(MQTT_THRESHOLD_SQL, show(), on_error="skip"))
+        lines.writeStream.foreachBatch(per_batch(lambda table: filters.above(as_readings(table)), show()))
         .trigger(processingTime=MQTT_BATCH_INTERVAL)
         .start()
     )
@@ -135,7 +126,7 @@ def socket_count_app(spark: SparkSession, host: str, port: int) -> StreamingQuer
     """
     lines = socket_stream(spark, host, port).select(F.regexp_replace("value", r"^\s+|\s+$", "").alias("value"))
     return (
-        lines.writeStream.foreachBatch(per_batch_sql(SOCKET_COUNT_SQL, show(), on_error="skip"))
+        lines.writeStream.foreachBatch(per_batch(lambda table: agg.count_by(table, "name"), show()))
         .trigger(processingTime=SOCKET_BATCH_INTERVAL)
         .start()
     )

@@ -21,6 +21,10 @@ CASES = [
     ("  \r", (None, None, None, None), True),
     ('{"name":"a","score":1} x', (None, None, None, None), True),
     ('{"name":"a","score":1}\r\n', ("a", 1, None, None), False),
+    ('{"name":"a","score":1,"time":1},"x":2', (None, None, None, None), True),
+    ('{"name":"a","score":1,"time":1},{"_end":2}', (None, None, None, None), True),
+    ('{"name":"a","score":1,"time":1}],"y":[1', (None, None, None, None), True),
+    ('{"name":5,"score":1,"tags":{"host":["h"],"rack":null}}', (None, 1, None, (None, None, None)), True),
     ("null", (None, None, None, None), True),
     (None, (None, None, None, None), False),
     ("{}", (None, None, None, None), False),

@@ -6,8 +6,9 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from meterflow.operators import aggregates as agg
+from meterflow.operators import filters
 from meterflow.streaming import jobs, sinks
-from meterflow.streaming.per_batch import per_batch_sql
+from meterflow.streaming.per_batch import as_readings, per_batch, per_batch_sql
 
 T0_MS = 1_700_000_000_000  # a 10-second-aligned epoch millisecond
 
@@ -121,8 +122,8 @@ def test_per_batch_sql_skips_or_fails(spark, tmp_path):
         ['{"name":"b","score":99.5}'],
     ])
     out = str(tmp_path / "out")
-    sql = "select name, score from people where score > 50"
-    counts = "select name, count(*) as total from people group by name"
+    sql = "select name, score from readings where score > 50"
+    counts = "select name, count(*) as total from readings group by name"
 
     def keep(result, batch_id):
         sinks.write_batch(result.withColumn("batch_id", F.lit(batch_id)), batch_id, out)
@@ -262,7 +263,7 @@ def test_per_batch_sql_with_declared_schema(spark, tmp_path):
     write_batches(src, [['{"name":"a","score":51,"time":1}', '{"name":"a","score":55.5}', "close"]])
     got = {}
     handler = per_batch_sql(
-        "select name, score from people", lambda r, b: got.update({b: sorted(map(tuple, r.collect()), key=str)}), schema=READING_SCHEMA
+        "select name, score from readings", lambda r, b: got.update({b: sorted(map(tuple, r.collect()), key=str)}), schema=READING_SCHEMA
     )
     jobs.run_available(stream(spark, src).writeStream.foreachBatch(handler).option("checkpointLocation", str(tmp_path / "c")))
     assert got == {0: sorted([("a", 51), ("a", None), (None, None)], key=str)}
@@ -359,3 +360,17 @@ def test_loader_keeps_every_record_of_a_shuffled_capture(spark, data_dir, tmp_pa
     keys = [jobs.read_loaded(spark, p).select("partition", "offset") for p in (readings, refused)]
     assert keys[0].intersect(keys[1]).count() == 0
     assert keys[0].count() + keys[1].count() == records.select("partition", "offset").distinct().count()
+
+
+def test_thresholds_per_batch_with_mixed_scores(spark, tmp_path):
+    """A made-up stream whose batches send scores as numbers, as text or not at all."""
+    src, got = str(tmp_path / "src"), {}
+    batches = [
+        ['{"name":"a","score":51,"time":1000,"tags":{"host":"h"}}', '{"name":"b","score":50,"time":2}', "close"],
+        ['{"name":"a","score":"77","time":1000}', '{"name":"b","score":60.5,"time":2}', '{"name":"c","score":"x"}'],
+        ['{"name":"a"}'],
+    ]
+    write_batches(src, batches)
+    handler = per_batch(lambda table: filters.above(as_readings(table)), lambda r, b: got.update({b: sorted(map(tuple, r.collect()))}), on_error="fail")
+    jobs.run_available(stream(spark, src).writeStream.foreachBatch(handler).option("checkpointLocation", str(tmp_path / "c")))
+    assert got == {0: [("a", 51.0, 1000, "h", None)], 1: [("a", 77.0, 1000, None, None), ("b", 60.5, 2, None, None)], 2: []}
