@@ -29,7 +29,7 @@ def reference_sql(job: str) -> str:
     return text
 
 
-FRAGMENTS = {"decoded_readings", "parsed_alerts"}
+FRAGMENTS = {"decoded_readings", "parsed_alerts", "refused_readings", "window_incidents"}
 
 
 def jobs_with_reference() -> list[str]:
