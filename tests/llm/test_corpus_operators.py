@@ -165,6 +165,53 @@ def test_pieces_are_lossless_and_reproducible(docs, no_docs):
     assert pieces.encode(no_docs, F.col("doc_id"), model).count() == 0
 
 
+@pytest.fixture(scope="module")
+def vocabulary():
+    with open(os.path.join(TOKENIZERS, "piece_bpe_32k.model"), "rb") as f:
+        return pieces.Vocabulary(f.read(), 1.0)
+
+
+def segmentations(part, vocabulary):
+    """Every way to cut ``part`` into pieces, as ids, with its weight."""
+    if not part:
+        return {(): 1.0}
+    found = Counter()
+    for n in range(1, len(part) + 1):
+        piece = vocabulary.ids.get(part[:n])
+        if piece is not None:
+            for rest, weight in segmentations(part[n:], vocabulary).items():
+                found[(piece, *rest)] += float(np.exp(vocabulary.weights[piece])) * weight
+    return found
+
+
+@pytest.mark.parametrize("text", ["   the", " cats", "sampled"])
+def test_segmentations_are_drawn_by_their_weight(vocabulary, text):
+    ways, n = segmentations(text.replace(" ", pieces.SPACE), vocabulary), 30_000
+    seeds = np.arange(n, dtype=np.uint64) * np.uint64(977)
+    ids, counts = pieces.segment([text] * n, seeds, vocabulary)
+    together = Counter(tuple(map(int, found)) for found in np.split(ids, np.cumsum(counts)[:-1]))
+    alone = Counter(tuple(pieces.sample_long(text.replace(" ", pieces.SPACE), seed, vocabulary)) for seed in seeds[:5000])
+    assert set(together) <= set(ways)
+    for way, weight in ways.items():
+        share = weight / sum(ways.values())
+        assert abs(together[way] / n - share) < 0.015 and abs(alone[way] / 5000 - share) < 0.03
+
+
+def test_long_runs_keep_all_their_pieces(spark, vocabulary, monkeypatch):
+    monkeypatch.setattr(pieces, "CHUNK", 1000)
+    model = os.path.join(TOKENIZERS, "piece_bpe_32k.model")
+    texts = ["x" + " " * 16 + "y", "the" * 2000 + "▁é\n" + "the" * 100 + " end", " ".join(words(900, 9)), None, "\n" * 3000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    coded = pieces.encode(docs, F.col("doc_id"), model)
+    rows = by_id(coded.withColumn("back", pieces.decode(F.col("pieces"), model, spark)))
+    assert [rows[i]["back"] for i in range(5)] == texts
+    spaces = pieces.segment([texts[0]] * 500, np.arange(500, dtype=np.uint64), vocabulary)[1]
+    assert spaces.min() == 3
+    # Pieces also lie across the 31st and the 255th character of a word.
+    ends = np.cumsum([len(vocabulary.decoded[i]) for i in rows[1]["pieces"]])
+    assert not {31, 255, 1000} <= set(ends.tolist())
+
+
 def test_reparameterised_questions_are_found(spark, docs):
     # Made-up question with its numbers, names and units changed.
     item = "Ann has 7 apples and 2 cm of string, how many apples does Ann eat each day?"
