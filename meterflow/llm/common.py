@@ -27,6 +27,13 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def short_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Hand Python workers few rows at a time from now on: whole texts are long, and a worker holds several copies of a batch."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(key)) <= rows:
+        spark.conf.set(key, str(rows))
+
+
 def join_small(left: DataFrame, right: DataFrame, on: str | list[str], how: str, most_rows: int = 1_000_000) -> DataFrame:
     """Join that broadcasts ``right`` only when it has at most ``most_rows`` rows.
 

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.llm.common import saved
+from meterflow.llm.common import saved, short_batches
 
 LETTERS = "A-Za-zÀ-ÿ"
 LOWER = {c: c + 32 for c in range(ord("A"), ord("Z") + 1)}
@@ -224,6 +224,7 @@ def variant_forms(docs: DataFrame, ratio: int = 5) -> DataFrame:
     code-point order) if it occurs at least ``ratio`` times as often, and
     ``root`` the last of the forms that lead on from a word, or the word itself.
     """
+    short_batches(docs.sparkSession)
     best = F.min(F.when(F.col("near").isNotNull(), F.struct(-F.col("near_n"), "near"))).alias("best")
     judged = near_words(word_counts(docs)).groupBy("word", "n").agg(F.count("near").alias("n_near"), best)
     known = -F.col("best.col1") >= ratio * F.col("n")
