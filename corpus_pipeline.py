@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.llm import decontamination, near_duplicates, pieces, surrogates, toxicity
-from meterflow.llm.common import join_small, read_table, saved
+from meterflow.llm.common import join_small, read_table, saved, short_batches
 from meterflow.session import work_dir
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without toxic language; the model learns from the labelled ones among them."""
+    short_batches(spark)
     labels = read_table(spark, folder, "labels")
     judged = toxicity.severity(docs.select("doc_id", "text"), toxicity.fit(toxicity.labelled_texts(docs, labels)))
     return join_small(docs, saved(judged.where("toxic").select("doc_id")), "doc_id", "left_anti").select(docs.columns)
@@ -26,6 +27,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near-duplicates: the one with the smallest id."""
+    short_batches(spark)
     copies = near_duplicates.similar_groups(docs).where("doc_id != component_id").select("doc_id")
     kept = join_small(docs, saved(copies), "doc_id", "left_anti").select(docs.columns)
     repeated = saved(docs.groupBy("doc_id").count().where("count > 1").select("doc_id"))
@@ -44,12 +46,14 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, with surrogates for personal data; ``n_chars`` follows the new text."""
+    short_batches(spark)
     replaced = surrogates.replace_entities(docs, surrogates.DEFAULT_KEY)
     return replaced.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def cut_into_pieces(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents with the ``pieces`` of their text."""
+    short_batches(spark)
     return pieces.encode(docs, F.col("doc_id"), pieces.model_file())
 
 
