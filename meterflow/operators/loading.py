@@ -81,13 +81,14 @@ def valid_readings(classified: DataFrame) -> DataFrame:
 
 
 def quarantined(classified: DataFrame) -> DataFrame:
-    """Refused records with their payload text and reason."""
+    """Refused records with their payload text and reason, and the device that sent them."""
     return classified.where(F.col("reason").isNotNull()).select(
         "partition",
         "offset",
         F.col("timestamp").alias("broker_ts"),
         F.col("text").alias("value"),
         "reason",
+        device_id("key").alias("device_id"),
     )
 
 

@@ -166,7 +166,7 @@ def load_readings_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarantine_bad_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Records the readings table refuses, with the reason."""
-    return loading.quarantined(_classified(spark, folder))
+    return loading.quarantined(_classified(spark, folder)).select(loading.QUARANTINE_COLUMNS)
 
 
 

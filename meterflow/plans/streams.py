@@ -21,7 +21,7 @@ from meterflow.functions import readings as reading_fns
 from meterflow.functions.readings import TAGS_TYPE
 from meterflow.functions.text import tokenize as split_rows
 from meterflow.operators import aggregates as agg
-from meterflow.operators import filters
+from meterflow.operators import filters, loading
 from meterflow.operators.sql import sql_over
 from meterflow.plans.common import (
     ALERT_RECORDS,
@@ -195,7 +195,23 @@ def load_readings_table(spark: SparkSession, folder: str) -> DataFrame:
 def quarantine_bad_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the readings topic through the loader; returns the quarantine table."""
     _, quarantine = _load(spark, folder)
-    return jobs.read_loaded(spark, quarantine)
+    return jobs.read_loaded(spark, quarantine).select(loading.QUARANTINE_COLUMNS)
+
+
+def quarantine_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """Usable readings in quarantined records, recovered into a table of their own beside the readings table."""
+    readings, quarantine = _load(spark, folder)
+    jobs.replay_quarantine(spark, quarantine, jobs.recovered_path(readings))
+    return jobs.read_recovered(spark, jobs.recovered_path(readings))
+
+
+def host_current_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each host's latest reading per metric, kept up to date by a stream: a status board of all devices."""
+    use_utc(spark)
+    table = work_dir(spark, "host-board")
+    records = replay_table(spark, folder, KAFKA_READINGS)
+    jobs.run_available(jobs.host_board_writer(records, table, work_dir(spark, "host-board-ckpt")))
+    return jobs.read_host_board(spark, table).select("host", "name", "time", "score", "rack", "partition", "offset", "readings")
 
 
 def final_alerts_append(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,6 +6,7 @@ import contextlib
 import os
 import uuid
 
+from pyarrow import fs
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,6 +62,11 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return _join(checkpoint_base(spark), f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def file_system(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a folder in shared storage, for use outside Spark's readers and writers."""
+    return fs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1).replace("s3n://", "s3://", 1))
+
+
 def _join(base: str, leaf: str) -> str:
     if "://" in base:
         return base.rstrip("/") + "/" + leaf

@@ -101,7 +101,8 @@ def mqtt_alerts_app(
     """MQTT readings -> 10-second window means (5-second watermark) -> alerts on the Kafka alert topic."""
     use_utc(spark)
     streaming_defaults(spark)
-    readings = decode_readings(mqtt_stream(spark, broker_url, topic, client_id, client_factory=client_factory))
+    log = _ckpt(checkpoint_root, "mqtt-alerts-log")
+    readings = decode_readings(mqtt_stream(spark, broker_url, topic, client_id, client_factory=client_factory, log_path=log))
     alerts = kafka_records(jobs.window_alerts(readings))
     return sinks.to_kafka(alerts, servers, _ckpt(checkpoint_root, "mqtt-alerts"), alert_topic).start()
 
@@ -172,11 +173,21 @@ def mqtt_bridge_app(
     client_factory=None,
 ) -> StreamingQuery:
     """Publish MQTT readings to the Kafka readings topic, where they can be replayed and read in parallel."""
-    readings = decode_readings(mqtt_stream(spark, broker_url, topic, client_id, client_factory=client_factory))
+    log = _ckpt(checkpoint_root, "mqtt-bridge-log")
+    readings = decode_readings(mqtt_stream(spark, broker_url, topic, client_id, client_factory=client_factory, log_path=log))
     records = reading_records(readings).select("key", "value")
     return sinks.to_kafka(records, servers, _ckpt(checkpoint_root, "mqtt-bridge"), READINGS_TOPIC, mode="append").start()
 
 
+def mqtt_archive_app(
+    spark: SparkSession, broker_url: str, topic: str, path: str, checkpoint_root: str, client_id: str = "meterflow", *, client_factory=None
+) -> StreamingQuery:
+    """Keep every MQTT message in a table by arrival hour, from which jobs can be replayed."""
+    log = _ckpt(checkpoint_root, "mqtt-archive-log")
+    messages = mqtt_stream(spark, broker_url, topic, client_id, client_factory=client_factory, log_path=log)
+    return jobs.archive_writer(messages, path, _ckpt(checkpoint_root, "mqtt-archive")).start()
+
+
 def points_files_app(spark: SparkSession, servers: str, path: str, checkpoint_root: str) -> StreamingQuery:
     """Append the readings topic's data points to JSON files, resumable from the checkpoint."""
     readings = decode_readings(payload_only(kafka_stream(spark, servers)))

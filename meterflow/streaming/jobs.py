@@ -7,6 +7,10 @@ transforms are the same operators the batch jobs use.
 
 from __future__ import annotations
 
+import uuid
+import zlib
+
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,8 +19,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from meterflow.functions.readings import decode_readings
 from meterflow.operators import aggregates as agg
 from meterflow.operators import alerts as al
-from meterflow.operators import filters, loading
+from meterflow.operators import boards, filters, loading, offsets, repair
 from meterflow.operators.alert_topic import merge_latest, parsed_alerts
+from meterflow.session import utc_from_text, utc_text
 from meterflow.streaming import sinks
 from meterflow.streaming.rest import rest_sink
 
@@ -214,31 +219,130 @@ def points_export_writer(points: DataFrame, url: str, checkpoint: str, **rest_op
     )
 
 
+def archive_writer(messages: DataFrame, path: str, checkpoint: str) -> DataStreamWriter:
+    """Append messages (``timestamp, value``) as received to a table partitioned by UTC arrival ``hour``.
+
+    The file sink's log and the checkpoint make restarts exactly-once.  MQTT
+    keeps no messages itself, so jobs are replayed from this archive.
+    """
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("timestamp") / 3600) * 3600)
+    return (
+        messages.select(utc_text(hour, "yyyy-MM-dd-HH").alias("hour"), "timestamp", "value")
+        .writeStream.format("parquet")
+        .partitionBy("hour")
+        .option("path", path)
+        .option("checkpointLocation", checkpoint)
+    )
+
+
+def read_archive(spark: SparkSession, path: str) -> DataFrame:
+    """``hour, timestamp, value`` of an archive; a filter on ``hour`` reads only its partitions."""
+    rows = spark.read.schema("timestamp timestamp, value string, hour string").parquet(path)
+    return rows.select(utc_from_text(F.col("hour"), "yyyy-MM-dd-HH").alias("hour"), "timestamp", "value")
+
+
+def index_path(readings_path: str) -> str:
+    """Where the loader keeps the offsets it has loaded into a readings table."""
+    return readings_path.rstrip("/") + "_offsets"
+
+
 def loader_writer(
     records: DataFrame,
     readings_path: str,
     quarantine_path: str,
     checkpoint: str,
 ) -> DataStreamWriter:
-    """Load topic records into the readings table and the quarantine, idempotently.
+    """Load topic records into the readings table and the quarantine, each record once.
 
-    Each micro-batch writes its valid readings and its refused records to a
-    folder of its own in either table, rewritten if the batch is re-run.
-    Records may arrive in any offset order and again in later batches; all
-    copies of a record are equal, so ``read_loaded`` keeps one of each.
+    Each micro-batch writes its valid readings, its refused records and the
+    offsets of both to folders of its own, rewritten if the batch is re-run.
+    Records whose offsets are known from other batches are left out, also those
+    of earlier queries on the same tables; so a topic can be read again from the
+    beginning to fill gaps.
     """
+    # Batches are numbered per checkpoint; the tables may outlive it.
+    query = f"{zlib.crc32(checkpoint.encode()):08x}"
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        classified = loading.classify(loading.distinct_records(batch))
-        sinks.write_batch(loading.valid_readings(classified), batch_id, readings_path)
-        sinks.write_batch(loading.quarantined(classified), batch_id, quarantine_path)
+        name, spark = f"{query}-{batch_id}", batch.sparkSession
+        known = sinks.read_batches(spark, index_path(readings_path), offsets.INDEX).where(F.col("batch") != name)
+        fresh = offsets.missing(loading.distinct_records(batch), known)
+        # Both tables and the index need the classified records.
+        classified = loading.classify(fresh).persist(StorageLevel.DISK_ONLY)
+        try:
+            sinks.write_batch(loading.valid_readings(classified), name, readings_path)
+            sinks.write_batch(loading.quarantined(classified), name, quarantine_path)
+            sinks.write_batch(offsets.runs(classified), name, index_path(readings_path))
+        finally:
+            classified.unpersist()
 
     return records.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint)
 
 
 def read_loaded(spark: SparkSession, path: str) -> DataFrame:
-    """The readings table or the quarantine, each record once."""
-    return loading.distinct_records(sinks.read_appended(spark, path))
+    """The readings table or the quarantine."""
+    return sinks.read_appended(spark, path)
+
+
+def recovered_path(readings_path: str) -> str:
+    """Where the readings recovered from the quarantine lie beside a readings table."""
+    return readings_path.rstrip("/") + "_recovered"
+
+
+def replay_quarantine(spark: SparkSession, quarantine_path: str, out_path: str) -> None:
+    """Add the usable readings in quarantined records to the table at ``out_path``, unless they are there already."""
+    there = read_recovered(spark, out_path).select("partition", "offset", "item")
+    fresh = repair.recovered(read_loaded(spark, quarantine_path)).join(there, ["partition", "offset", "item"], "left_anti")
+    sinks.write_batch(fresh, uuid.uuid4().hex, out_path)
+
+
+def read_recovered(spark: SparkSession, path: str) -> DataFrame:
+    """The readings recovered so far."""
+    return sinks.read_batches(spark, path, repair.RECOVERED).drop("batch")
+
+
+def read_load_index(spark: SparkSession, readings_path: str) -> DataFrame:
+    """Unbroken runs of the offsets loaded into a readings table, with what they held."""
+    return offsets.gaps_between(sinks.read_batches(spark, index_path(readings_path), offsets.INDEX).drop("batch"))
+
+
+def host_board_writer(records: DataFrame, path: str, checkpoint: str) -> DataStreamWriter:
+    """Keep a table of each host's latest reading per metric, from topic records in any order.
+
+    Each micro-batch merges its readings into the table of the batch before it
+    and writes the result as a new version, together with the offsets counted so
+    far; records read again are known by these and change nothing.  The table is
+    as small as there are hosts and metrics.  A version is removed by the query
+    that wrote it once two newer ones exist.
+    """
+    table, known_path = path.rstrip("/") + "/board", path.rstrip("/") + "/offsets"
+    written: list[int] = []
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        spark, before = batch.sparkSession, F.col("batch") == str(batch_id - 1)
+        known = sinks.read_batches(spark, known_path, offsets.INDEX).where(before).drop("batch")
+        board = sinks.read_batches(spark, table, boards.BOARD).where(before).drop("batch")
+        classified = loading.classify(offsets.missing(loading.distinct_records(batch), known)).persist(StorageLevel.DISK_ONLY)
+        try:
+            news = boards.counted(loading.valid_readings(classified))
+            sinks.write_batch(boards.merged(board.unionByName(news)), batch_id, table)
+            sinks.write_batch(offsets.compacted(known.unionByName(offsets.runs(classified))), batch_id, known_path)
+        finally:
+            classified.unpersist()
+        written.append(batch_id)
+        while len(written) > 2:
+            old = written.pop(0)
+            sinks.remove_batch(table, old)
+            sinks.remove_batch(known_path, old)
+
+    return records.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
+
+
+def read_host_board(spark: SparkSession, path: str) -> DataFrame:
+    """The newest version of a table written by ``host_board_writer``."""
+    versions = sinks.read_batches(spark, path.rstrip("/") + "/board", boards.BOARD)
+    newest = versions.select(F.max(F.col("batch").cast("long"))).scalar()
+    return versions.where(F.col("batch").cast("long") == newest).drop("batch")
 
 
 def alert_upsert_writer(records: DataFrame, table_path: str, checkpoint: str) -> DataStreamWriter:

@@ -10,10 +10,12 @@ latest row per key for update output.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from meterflow.session import file_system
 from meterflow.sources.kafka import ALERTS_TOPIC
 
 
@@ -75,16 +77,33 @@ def to_json_files(df: DataFrame, path: str, checkpoint: str) -> DataStreamWriter
     )
 
 
-def batch_dir(path: str, batch_id: int) -> str:
+def batch_dir(path: str, batch_id: int | str) -> str:
     """Folder of one micro-batch's rows in a result table."""
     return path.rstrip("/") + f"/batch={batch_id}"
 
 
-def write_batch(batch: DataFrame, batch_id: int, path: str) -> None:
+def write_batch(batch: DataFrame, batch_id: int | str, path: str) -> None:
     """Write one micro-batch's rows to its own folder (idempotent on re-run)."""
     batch.write.mode("overwrite").parquet(batch_dir(path, batch_id))
 
 
+def remove_batch(path: str, batch_id: int | str) -> None:
+    """Remove one micro-batch's rows.  Only for batches that the caller wrote itself."""
+    files, folder = file_system(batch_dir(path, batch_id))
+    files.delete_dir(folder)
+
+
+def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """All rows with the name of their ``batch`` as text; none if nothing has been written yet."""
+    with_batch = f"{schema}, batch string"
+    try:
+        return spark.read.schema(with_batch).option("basePath", path).parquet(path.rstrip("/") + "/batch=*")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], with_batch)
+
+
 def to_table(df: DataFrame, path: str, checkpoint: str, mode: str = "append") -> DataStreamWriter:
     """Materialize a stream's output under ``path``, one folder per micro-batch."""
 

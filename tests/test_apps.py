@@ -1,3 +1,5 @@
+import time
+
 import pytest
 
 from meterflow.streaming import apps
@@ -26,9 +28,12 @@ def test_checkpoint_root_is_required(spark):
 def test_mqtt_apps_run_on_an_injected_client(spark, fake_client, app):
     q = app(spark, "tcp://broker:1883", "location", "probe", client_factory=fake_client.client)
     try:
-        q.processAllAvailable()
+        # A live topic never runs out of slices, so wait for one that brought messages.
+        deadline = time.monotonic() + 60
+        while q.isActive and not any(p["numInputRows"] for p in q.recentProgress) and time.monotonic() < deadline:
+            time.sleep(0.2)
         assert q.exception() is None
-        assert q.lastProgress is not None
+        assert any(p["numInputRows"] for p in q.recentProgress)
     finally:
         q.stop()
 

@@ -7,11 +7,11 @@ import os
 import duckdb
 import pytest
 
-from meterflow.plans import alert_topic, monitoring, mqtt, readings, sockets, streams, tokens
+from meterflow.plans import alert_topic, monitoring, mqtt, readings, restarts, sockets, streams, tokens
 from meterflow.plans.reference_sql import jobs_with_reference, reference_sql
 
 TOPICS = ["kafka_readings", "mqtt_readings", "socket_lines", "token_messages", "alert_records"]
-MODULES = [monitoring, streams, readings, mqtt, sockets, tokens, alert_topic]
+MODULES = [monitoring, restarts, streams, readings, mqtt, sockets, tokens, alert_topic]
 
 
 def implementations():
