@@ -21,7 +21,13 @@ from meterflow.llm.common import PerWord, read_table
 SAMPLE_DOCUMENTS = 80
 SAMPLE_CHARS = 60_000
 
-LETTERS = re.compile(r"[^\W\d_]+")
+#: Runs of word characters; signs such as fractions and circled numbers are among them and are no letters.
+WORDS = re.compile(r"[^\W\d_]+")
+
+
+def letters(text: str) -> list[str]:
+    """The runs of letters in a text."""
+    return [run for word in WORDS.findall(text) for run in ([word] if word.isalpha() else "".join(c if c.isalpha() else " " for c in word).split())]
 
 
 class SuffixAutomaton:
@@ -83,7 +89,7 @@ def language_samples(labelled: DataFrame) -> dict[str, str]:
     for row in chosen.toLocalIterator():
         so_far = samples.get(row["lang"], " ")
         if len(so_far) < SAMPLE_CHARS:
-            samples[row["lang"]] = (so_far + " ".join(LETTERS.findall(row["text"].lower())) + " ")[:SAMPLE_CHARS]
+            samples[row["lang"]] = (so_far + " ".join(letters(row["text"].lower())) + " ")[:SAMPLE_CHARS]
     return samples
 
 
@@ -106,7 +112,7 @@ def identify(docs: DataFrame, samples: dict[str, str]) -> DataFrame:
             yield pd.DataFrame([one(text, pieces) for text in texts], columns=["lang_pred", "score"])
 
     def one(text: str | None, pieces: PerWord) -> tuple[str, float]:
-        found = LETTERS.findall((text or "").lower())
+        found = letters((text or "").lower())
         if not found or not names:
             return "und", 0.0
         total = sum(map(pieces.__getitem__, found))

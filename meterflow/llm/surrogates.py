@@ -1,17 +1,19 @@
 """Personal data replaced by keyed surrogates of the same type, script, gender and format.
 
 Every value is split into character classes (digits, vowels and consonants of a
-script, number groups of an address) and moved by a keyed permutation of all
-values with the same classes.  The same value therefore always gets the same
-surrogate, and two values never share one, without any table of values seen.
-Candidates that break the type's own rule (a card's check digit, a name list
-of the other gender) or equal the original are permuted again.
+script, number groups of an address).  A key puts all values with the same
+classes into one ring, and each is replaced by the next one.  The same value
+therefore always gets the same surrogate, no value keeps its own, and two never
+share one, without any table of values seen.  Candidates that break the type's
+own rule (a card's check digit, a name list of the other gender) are passed over.
 """
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import re
+import unicodedata
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -56,6 +58,8 @@ ENTITIES = re.compile(
     r"|(?P<email>(?<![\w.+-])[\w+-][\w.+-]*@[\w-]+(?:\.[\w-]+)+)"
     r"|(?P<ip>(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\w))"
     r"|(?P<secret>(?<![0-9A-Za-z])(?:[0-9a-f]{32,64}|[0-9A-F]{32,64})(?![0-9A-Za-z]))"
+    r"|(?P<account>(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w))"
+    r"|(?P<social>(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-]))"
     r"|(?P<card>(?<![\w.])\d(?:[ -]?\d){12,18}(?![\w]))"
     r"|(?P<phone>(?<!\w)\+\d{1,3}[ -]?(?:\(\d{1,4}\)[ -]?)?\d{2,4}(?:[ -]?\d{2,4}){1,3}(?!\w))"
     r"|(?P<national>(?<![\w.+-])(?:\(\d{2,5}\)[ -]?\d{2,4}(?:[ -]?\d{2,4}){1,3}|\d{3}(?:-\d{3}-|\.\d{3}\.| \d{3} )\d{4}"
@@ -67,48 +71,72 @@ ENTITIES = re.compile(
 LIKELY = re.compile(rf"@|\d\D?\d|[0-9A-Fa-f]{{32}}|\b(?:{_TITLES})\b|(?i:key|token|secret|password|passwd|pwd)[\"']?\s?[:=]")
 
 
-def permuted(digits: list[int], sizes: list[int], key: bytes, tweak: str) -> list[int]:
-    """A keyed permutation of the numbers written with ``digits`` in the mixed base ``sizes``.
+@functools.lru_cache(maxsize=10_000)
+def exchangeable(c: str) -> str:
+    """The characters that may stand for ``c``, itself included; none for signs.
+
+    A letter outside ``CLASSES`` may become any letter of the same case among
+    the 64 code points around it, which are of its script.
+    """
+    if c in CLASS_OF or not c.isalpha():
+        return CLASS_OF.get(c, "")
+    start, case = ord(c) // 64 * 64, unicodedata.category(c)
+    return "".join(o for o in map(chr, range(start, start + 64)) if unicodedata.category(o) == case and o not in CLASS_OF)
+
+
+def permuted(digits: list[int], sizes: list[int], key: bytes, tweak: str, *, back: bool = False) -> list[int]:
+    """A keyed permutation of the numbers written with ``digits`` in the mixed base ``sizes``, or its inverse.
 
     Alternating halves are shifted by a keyed hash of the other half.
     """
     half = (len(digits) + 1) // 2
     parts = [digits[:half], digits[half:]]
     bases = [sizes[:half], sizes[half:]]
-    for turn in range(8):
+    for turn in reversed(range(8)) if back else range(8):
         moved, other = turn % 2, 1 - turn % 2
         seed = hashlib.blake2b(repr((tweak, turn, parts[other], sizes)).encode(), key=key, digest_size=64).digest()
         shift = int.from_bytes(seed, "big")
         out = []
         for digit, base in zip(parts[moved], bases[moved], strict=True):
             shift, step = divmod(shift, base)
-            out.append((digit + step) % base)
+            out.append((digit - step if back else digit + step) % base)
         parts[moved] = out
     return parts[0] + parts[1]
 
 
+def following(digits: list[int], sizes: list[int], key: bytes, tweak: str) -> Iterator[list[int]]:
+    """All other numbers of the mixed base in a keyed order, from the one after ``digits`` on.
+
+    The order is one ring, so each number has another one next to it and no two share it.
+    """
+    place = permuted(digits, sizes, key, tweak)
+    while True:
+        for i, size in enumerate(sizes):
+            place[i] = (place[i] + 1) % size
+            if place[i]:
+                break
+        found = permuted(place, sizes, key, tweak, back=True)
+        if found == digits:
+            return
+        yield found
+
+
 def disguised(value: str, key: bytes, kind: str, fits: Callable[[str], bool] = lambda v: True, alphabet: str = "") -> str:
-    """``value`` with every character replaced by one of its class; the result ``fits`` and differs from ``value``.
+    """``value`` with characters replaced by others of their class, so that the result ``fits`` and differs from ``value``.
 
-    Permuting until the result fits keeps the mapping one-to-one among values
-    that fit.  A value without exchangeable characters, or whose class pattern
-    has no other member, stays.
+    Taking the next value that fits keeps the mapping one-to-one among values
+    that fit.  Only a value without exchangeable characters stays.
     """
-    classes = [alphabet if c in alphabet else CLASS_OF.get(c, "") for c in value]
+    classes = [alphabet if c in alphabet else exchangeable(c) for c in value]
     places = [i for i, c in enumerate(classes) if c]
-    sizes = [len(classes[i]) for i in places]
     shape = kind + "".join("\0" if c else v for v, c in zip(value, classes, strict=True))
     at = [classes[i].index(value[i]) for i in places]
-    for _ in range(1000):
-        at = permuted(at, sizes, key, shape)
+    for other in following(at, [len(classes[i]) for i in places], key, shape):
         out = list(value)
-        for i, n in zip(places, at, strict=True):
+        for i, n in zip(places, other, strict=True):
             out[i] = classes[i][n]
-        new = "".join(out)
-        if fits(new) and new != value:
-            return new
-        if new == value:
-            break
+        if fits("".join(out)):
+            return "".join(out)
     return value
 
 
@@ -118,6 +146,17 @@ def checksum_holds(number: str) -> bool:
     return sum(digits[::2] + [sum(divmod(2 * d, 10)) for d in digits[1::2]]) % 10 == 0
 
 
+def account_holds(number: str) -> bool:
+    """The check-digit rule of international bank account numbers."""
+    plain = number.replace(" ", "")
+    return int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
+
+
+def entities(text: str) -> list[re.Match]:
+    """The entities of a text; what only looks like a bank account is none."""
+    return [m for m in ENTITIES.finditer(text) if m.lastgroup != "account" or account_holds(m.group())]
+
+
 def _given_name(name: str, key: bytes, female: bool) -> str:
     names = FEMALE if female else MALE
     if name in names:
@@ -143,7 +182,11 @@ def surrogate(kind: str, value: str, key: bytes) -> str:
         return new.upper() if value.isupper() else new
     if kind == "ip":
         parts = [int(p) for p in value.split(".")]
-        return ".".join(map(str, permuted(parts, [256] * 4, key, kind)))
+        return ".".join(map(str, next(following(parts, [256] * 4, key, kind))))
+    if kind == "account":
+        return value[:2] + disguised(value[2:], key, kind, lambda v: account_holds(value[:2] + v))
+    if kind == "social":
+        return disguised(value, key, kind)
     if kind == "assigned":
         label = LABEL.match(value).group()
         value = value.removeprefix(label)
@@ -172,7 +215,7 @@ def replaced(text: str, known: dict[tuple[str, str], str]) -> tuple[str, int]:
 
     Names found with a title are also replaced where they stand without one.
     """
-    found = list(ENTITIES.finditer(text))
+    found = entities(text)
     names = {}
     for m in found:
         if m.lastgroup == "name":
