@@ -30,13 +30,14 @@ def above(
     )
 
 
-def to_points(df: DataFrame, low: int = 1, high: int = 100) -> DataFrame:
+def to_points(df: DataFrame, low: int = 1, high: int = 100, keep: tuple[str, ...] = ()) -> DataFrame:
     """Readings with ``low < score < high`` (both strict) as time-series points.
 
-    Columns: ``metric, value, timestamp`` (whole epoch seconds, rounded down) and
-    the nested ``tags``.
+    Columns: those named by ``keep``, ``metric, value, timestamp`` (whole epoch
+    seconds, rounded down) and the nested ``tags``.
     """
     return df.where((F.col("score") > F.lit(low)) & (F.col("score") < F.lit(high))).select(
+        *keep,
         F.col("name").alias("metric"),
         F.col("score").alias("value"),
         F.unix_seconds(F.col("time")).alias("timestamp"),

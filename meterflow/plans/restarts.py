@@ -13,11 +13,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from meterflow.operators import filters
-from meterflow.plans.common import KAFKA_READINGS, MQTT_READINGS, capture_partitions
+from meterflow.plans.common import KAFKA_READINGS, MQTT_READINGS, capture_partitions, kafka_readings
 from meterflow.plans.streams import POINTS_SCHEMA
 from meterflow.session import shuffle_partitions, use_utc, work_dir
 from meterflow.sources.tables import read_table, replay_table
-from meterflow.streaming import jobs, sinks
+from meterflow.streaming import jobs, ledger, sinks
+from meterflow.streaming.rest import BusyEndpoint
 
 # Arrival instant at which the first run stops.
 STOP_AT = dt.datetime(2026, 3, 2, 9, 0, 0, tzinfo=dt.timezone.utc)
@@ -75,3 +76,16 @@ def mqtt_archive(spark: SparkSession, folder: str) -> DataFrame:
     out, ckpt = work_dir(spark, "mqtt-archive"), work_dir(spark, "mqtt-archive-ckpt")
     run_twice(spark, folder, MQTT_READINGS, lambda stream: jobs.run_available(jobs.archive_writer(stream, out, ckpt)))
     return jobs.read_archive(spark, out)
+
+
+def points_delivery_ledger(spark: SparkSession, folder: str, size: int = ledger.DEFAULT_SIZE) -> DataFrame:
+    """Packets of data points after two deliveries of the whole topic with one ledger: the second sends nothing.
+
+    A stand-in endpoint refuses some requests, so ``requests`` and ``refused`` show the retries.
+    """
+    record = ["partition", "offset"]
+    points = filters.to_points(kafka_readings(spark, folder, keep=record), keep=tuple(record))
+    accepted = work_dir(spark, "delivery-ledger")
+    for _ in range(2):
+        ledger.deliver_once(points, "stand-in://points/{partition}/{packet_no}", accepted, size=size, transport=BusyEndpoint())
+    return ledger.read_ledger(spark, accepted)

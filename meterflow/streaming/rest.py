@@ -108,15 +108,34 @@ class HttpTransport:
         self._files.clear()
 
 
+class BusyEndpoint:
+    """A stand-in endpoint that is too busy at times, to try out retries.
+
+    The URL ends in a packet's number.  Packets 1 to 4 are answered 503 as many
+    times as their number says, then 200; all others are answered 200 at once.
+    """
+
+    def __init__(self):
+        self._requests: dict[str, int] = {}
+
+    def __call__(self, url: str, body: bytes) -> int:
+        packet_no = int(url.rsplit("/", 1)[1])
+        if not 1 <= packet_no <= 4:
+            return 200
+        self._requests[url] = self._requests.get(url, 0) + 1
+        return 503 if self._requests[url] <= packet_no else 200
+
+
 def http_transport(timeout: float = 30.0) -> HttpTransport:
     """The default transport (see ``HttpTransport``)."""
     return HttpTransport(timeout)
 
 
-def _close(send: Transport) -> None:
-    close = getattr(send, "close", None)
-    if close is not None:
-        close()
+def close(send: Transport) -> None:
+    """End what a transport keeps open, if it has anything to end."""
+    end = getattr(send, "close", None)
+    if end is not None:
+        end()
 
 
 def deliver(
@@ -253,7 +272,7 @@ def post_packets(
                 used = deliver(send, url, body, attempts=attempts, wait_step_ms=wait_step_ms, accepted=accepted)
                 out.append((base + i, n, len(body), used))
         finally:
-            _close(send)
+            close(send)
         if out:
             yield pd.DataFrame(out, columns=["packet_no", "rows", "bytes", "attempts"])
 
@@ -328,6 +347,6 @@ def post_rows(
                         status.append(f"{type(e).__name__}: {e}")
                 yield pdf.assign(status=status)
         finally:
-            _close(send)
+            close(send)
 
     return docs.mapInPandas(run, _POSTED)
