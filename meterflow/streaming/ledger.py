@@ -36,12 +36,15 @@ ENTRY = "entry string, partition int, packet_no long, points long, requests long
 _COLUMNS = [field.split()[0] for field in ENTRY.split(", ")]
 
 
-def numbered_packets(points: DataFrame, size: int = DEFAULT_SIZE) -> DataFrame:
+def numbered_packets(points: DataFrame, size: int = DEFAULT_SIZE, tasks: int | None = None) -> DataFrame:
     """``partition, packet_no, points, body`` of points that carry their record's ``partition`` and ``offset``.
 
     ``body`` is a JSON array in the order of offsets; a repeated record counts once.
+    The packets are spread over ``tasks`` tasks, or as many as their bytes ask for.
     """
     docs = points.select("partition", F.floor(F.col("offset") / size).alias("packet_no"), F.struct("offset", encode_row(*POINT).alias("doc")).alias("point"))
+    if tasks:
+        docs = docs.repartition(tasks, "partition", "packet_no")
     # A packet has at most ``size`` different points.
     packets = docs.groupBy("partition", "packet_no").agg(F.array_sort(F.collect_set("point")).alias("points"))
     body = F.concat(F.lit("["), F.array_join("points.doc", ","), F.lit("]"))
@@ -114,6 +117,7 @@ def deliver_once(
     transport: Transport | None = None,
     attempts: int = DEFAULT_ATTEMPTS,
     wait_step_ms: int = DEFAULT_WAIT_STEP_MS,
+    tasks: int | None = None,
 ) -> None:
     """POST the packets of ``points`` that the ledger in folder ``ledger`` does not list as accepted.
 
@@ -121,6 +125,8 @@ def deliver_once(
     to know a packet again.  ``size`` must stay the same for a ledger.  On a topic
     that still grows, read up to an offset that ``size`` divides: what comes later
     for an accepted packet is taken as sent.  One run at a time may use a ledger.
+    Sending is mostly waiting, so it is spread over ``tasks`` tasks even if there
+    is little to send; without a number, over the session's shuffle partitions.
     """
     spark, run, send = points.sparkSession, uuid.uuid4().hex, transport or http_transport()
     accepted = read_ledger(spark, ledger).where("requests > refused").select("partition", "packet_no")
@@ -132,7 +138,8 @@ def deliver_once(
         notes = Notes(f"{ledger}/notes/{run}/{TaskContext.get().partitionId()}")
         return send_packets(batches, url, notes, send, attempts, wait_step_ms)
 
-    numbered_packets(due, size).mapInPandas(task, ENTRY).write.mode("append").parquet(f"{ledger}/table")
+    tasks = tasks or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    numbered_packets(due, size, tasks).mapInPandas(task, ENTRY).write.mode("append").parquet(f"{ledger}/table")
     own = Log(f"{ledger}/notes/{run}")
     if own.files.get_file_info(own.folder).type == fs.FileType.Directory:
         own.files.delete_dir(own.folder)
