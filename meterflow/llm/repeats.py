@@ -38,8 +38,8 @@ CHUNK = 1 << 21
 #: Fragments merged in one group.  Strings around anchors with more are compared by hash, spread over all tasks.
 GROUP = 20_000
 
-#: Fragments whose places may be broadcast.
-MOST_PLACES = 1_000_000
+#: Stands for a missing id while texts are joined.
+NO_ID = -(2**63)
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 2**64))
@@ -91,11 +91,16 @@ def anchors(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
 
 
 def _anchor_table(docs: DataFrame) -> DataFrame:
-    """``anchor, around, doc_id, at, size`` of every anchor; ``size`` is the length of its text."""
+    """``anchor, around, doc_id, start, width`` of every anchor and its surroundings.
+
+    Most of the work on a corpus is to shuffle these rows, so they are kept
+    small: 48 bits of an anchor's hash do, as a clash only puts more fragments
+    into one group, and surroundings are nearly always equally wide.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column("text").fill_null("").cast(pa.large_binary())
+            texts = batch.column("data").cast(pa.large_binary())
             ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
             bounds = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
             data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
@@ -103,12 +108,12 @@ def _anchor_table(docs: DataFrame) -> DataFrame:
                 if len(rows):
                     ends = bounds[rows + 1] - bounds[rows[0]]
                     text, at, anchor, around = anchors(data[bounds[rows[0]] : bounds[rows[-1] + 1]], ends)
-                    sizes = np.diff(ends, prepend=0)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(c) for c in (anchor, around, ids[rows][text], at, sizes[text])], ["anchor", "around", "doc_id", "at", "size"]
-                    )
+                    start = np.maximum(at - (CHOICES - 1), 0)
+                    width = np.minimum(at + LENGTH, np.diff(ends, prepend=0)[text]) - start
+                    columns = anchor >> 16, around, ids[rows][text], start, width.astype(np.int32)
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["anchor", "around", "doc_id", "start", "width"])
 
-    return docs.mapInArrow(run, "anchor long, around long, doc_id long, at long, size long")
+    return docs.mapInArrow(run, "anchor long, around long, doc_id long, start long, width int")
 
 
 def repeated_intervals(fragments: list[bytes]) -> np.ndarray:
@@ -162,56 +167,50 @@ def _later_copies(rows: pd.DataFrame) -> pd.DataFrame:
 
 
 def _fragments(docs: DataFrame, places: DataFrame) -> DataFrame:
-    """``doc_id, anchor, start, fragment``: the bytes at ``places`` (``doc_id, anchor, start, end``)."""
-    wanted = saved(places.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "end")).alias("wanted")))
-    few = places.count() <= MOST_PLACES
-    return (
-        join_small(docs.select("doc_id", F.col("text").cast("binary").alias("data")), wanted, "doc_id", "inner", 300_000 if few else 0)
-        .select("doc_id", F.explode(F.transform("wanted", lambda w: F.struct(
-            w["anchor"].alias("anchor"), w["start"].alias("start"),
-            F.substring(F.col("data"), w["start"].cast("int") + 1, (w["end"] - w["start"]).cast("int")).alias("fragment"),
-        ))).alias("f"))
-        .select("doc_id", "f.*")
-    )
+    """``doc_id, anchor, start, fragment``: the bytes at ``places`` (``doc_id, anchor, start, width``)."""
+    wanted = places.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "width")).alias("wanted"))
+    fragment = F.substring(F.col("data"), F.col("w.start").cast("int") + 1, F.col("w.width"))
+    found = docs.join(wanted.hint("merge"), "doc_id").select("doc_id", "data", F.explode("wanted").alias("w"))
+    return found.select("doc_id", "w.anchor", "w.start", fragment.alias("fragment"))
 
 
 def _later_copies_by_hash(fragments: DataFrame) -> DataFrame:
     """The same as ``_later_copies`` for anchors too frequent for one task: equal strings meet by anchor and hash."""
     string = F.substring(F.col("fragment"), F.col("skip") + 1, F.lit(LENGTH))
     strings = (
-        saved(fragments.where(F.length("fragment") >= LENGTH))
+        fragments.where(F.length("fragment") >= LENGTH)
         .withColumn("skip", F.explode(F.sequence(F.lit(0), F.length("fragment") - LENGTH)))
         .select("anchor", F.xxhash64(string).alias("h"), "doc_id", F.col("start").alias("fragment_start"), (F.col("start") + F.col("skip")).alias("start"))
     )
     place = F.struct("doc_id", "start")
     first = strings.groupBy("anchor", "h").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last")
-    later = join_small(strings, saved(first.drop("last")), ["anchor", "h"], "inner").where(place != F.col("first"))
+    later = strings.join(first.drop("last"), ["anchor", "h"]).where(place != F.col("first"))
     # All strings of a fragment hold its anchor, so they overlap and make one span.
     return later.groupBy("doc_id", "anchor", "fragment_start").agg(F.min("start").alias("start"), (F.max("start") + LENGTH).alias("end")).select("doc_id", "start", "end")
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
-    """``doc_id, start, end``: byte ranges (possibly overlapping) that also start earlier in the corpus."""
+    """``doc_id, start, end``: byte ranges (possibly overlapping) of ``docs`` (``doc_id, data``) that also start earlier in the corpus."""
     same = Window.partitionBy("anchor")
-    sorted_same = same.orderBy("around", "doc_id", "at")
-    left = F.greatest(F.col("at") - (CHOICES - 1), F.lit(0))
-    right = F.least(F.col("at") + LENGTH, F.col("size"))
+    sorted_same = same.orderBy("around", "doc_id", "start")
     found = saved(
         _anchor_table(docs)
         .withColumn("copy", F.coalesce(F.lag("around").over(sorted_same) == F.col("around"), F.lit(False)))
         .withColumn("low", F.min("around").over(same)).withColumn("high", F.max("around").over(same))
         .where("copy or low != high")
-        .select("doc_id", left.alias("start"), right.alias("end"), "copy", "anchor")
+        .select("doc_id", "start", "width", "copy", "anchor")
     )
     open_ends = found.where("not copy")
-    frequent = saved(open_ends.groupBy("anchor").count().where(F.col("count") > GROUP).select("anchor"))
-    spans = found.where("copy").select("doc_id", "start", "end").where(F.col("end") - F.col("start") >= LENGTH)
+    counts = open_ends.groupBy("anchor").count()
+    frequent = saved(counts.where(F.col("count") > GROUP).select("anchor"))
+    spans = found.where("copy").where(F.col("width") >= LENGTH).select("doc_id", "start", (F.col("start") + F.col("width")).alias("end"))
+    fragments = _fragments(docs, open_ends)
     if not frequent.isEmpty():
-        spans = spans.union(_later_copies_by_hash(_fragments(docs, join_small(open_ends, frequent, "anchor", "left_semi"))))
-        open_ends = join_small(open_ends, frequent, "anchor", "left_anti")
+        spans = spans.union(_later_copies_by_hash(join_small(fragments, frequent, "anchor", "left_semi")))
+        fragments = join_small(fragments, frequent, "anchor", "left_anti")
     groups = max(1, open_ends.count() // GROUP)
-    fragments = _fragments(docs, open_ends).withColumn("group", F.pmod("anchor", F.lit(groups))).drop("anchor")
-    return spans.union(fragments.groupBy("group").applyInPandas(_later_copies, "doc_id long, start long, end long"))
+    grouped = fragments.withColumn("group", F.pmod("anchor", F.lit(groups))).drop("anchor").groupBy("group")
+    return spans.union(grouped.applyInPandas(_later_copies, "doc_id long, start long, end long"))
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
@@ -221,14 +220,17 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     judged on the input, never across documents; a null text counts as empty.
     Between repeated ids the earlier start wins.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    # Fragments and results are joined to the same columns by the same key, never null, so Spark shuffles the texts once for both.
+    doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID))
+    docs = docs.select(doc_id.alias("doc_id"), F.coalesce("text", F.lit("")).cast("binary").alias("data"))
     spans = repeated_spans(docs).groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
 
     @F.pandas_udf("n_bytes long, n_removed long, n_spans long, kept binary")
     def cut(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([_cut(t.encode(), s, e) for t, s, e in zip(texts, starts, ends, strict=True)], columns=["n_bytes", "n_removed", "n_spans", "kept"])
+        return pd.DataFrame([_cut(t, s, e) for t, s, e in zip(texts, starts, ends, strict=True)], columns=["n_bytes", "n_removed", "n_spans", "kept"])
 
-    return docs.join(spans, "doc_id", "left").select("doc_id", cut("text", "spans.start", "spans.end").alias("c")).select("doc_id", "c.*")
+    cut_docs = docs.join(spans, "doc_id", "left").select("doc_id", cut("data", "spans.start", "spans.end").alias("c"))
+    return cut_docs.select(F.nullif("doc_id", F.lit(NO_ID)).alias("doc_id"), "c.*")
 
 
 def _cut(data: bytes, starts: np.ndarray | None, ends: np.ndarray | None) -> tuple[int, int, int, bytes]:
