@@ -34,6 +34,8 @@ from meterflow.functions.readings import encode_row
 
 # Default packet size limit in bytes (10 MiB).
 DEFAULT_MAX_PACKET = 10 * 1024 * 1024
+# Bytes of packets at which a task hands them on.
+TABLE_BYTES = 1024 * 1024
 # Attempts per request and the wait step: waits of 100, 200, 300 and 400 ms.
 DEFAULT_ATTEMPTS = 5
 DEFAULT_WAIT_STEP_MS = 100
@@ -203,6 +205,23 @@ def _partition_id() -> int:
     return ctx.partitionId() if ctx is not None else 0
 
 
+def packet_tables(docs: Iterable[str], limit: int = DEFAULT_MAX_PACKET, first_no: int = 0) -> Iterator[pd.DataFrame]:
+    """Rows of packed JSON documents, numbered from ``first_no``.
+
+    Small packets share a table; it is handed on at ``TABLE_BYTES``, so no more
+    than that and one packet is held, however many there are.
+    """
+    out, held = [], 0
+    for i, (n, body) in enumerate(pack(docs, limit), first_no):
+        out.append((i, n, len(body), body.decode("utf-8")))
+        held += len(body)
+        if held >= TABLE_BYTES:
+            yield pd.DataFrame(out, columns=_PACKETS.names)
+            out, held = [], 0
+    if out:
+        yield pd.DataFrame(out, columns=_PACKETS.names)
+
+
 def packets(points: DataFrame, limit: int = DEFAULT_MAX_PACKET) -> DataFrame:
     """``packet_no, rows, bytes, body``: the points packed into byte-bounded JSON arrays.
 
@@ -212,20 +231,7 @@ def packets(points: DataFrame, limit: int = DEFAULT_MAX_PACKET) -> DataFrame:
     docs = points.select(encode_row(*points.columns).alias("doc"))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        base = _partition_id() << 32
-
-        def rows() -> Iterator[str]:
-            for pdf in batches:
-                yield from pdf["doc"]
-
-        out = []
-        for i, (n, body) in enumerate(pack(rows(), limit)):
-            out.append((base + i, n, len(body), body.decode("utf-8")))
-            if len(out) >= 64:
-                yield pd.DataFrame(out, columns=["packet_no", "rows", "bytes", "body"])
-                out = []
-        if out:
-            yield pd.DataFrame(out, columns=["packet_no", "rows", "bytes", "body"])
+        yield from packet_tables((doc for pdf in batches for doc in pdf["doc"]), limit, _partition_id() << 32)
 
     return docs.mapInPandas(run, _PACKETS)
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from meterflow.functions.readings import decode_readings
 from meterflow.operators.filters import to_points
-from meterflow.streaming.rest import DeliveryError, deliver, pack, packets, post_rows, rest_sink
+from meterflow.streaming.rest import DeliveryError, deliver, pack, packet_tables, packets, post_rows, rest_sink
 
 
 class Script:
@@ -72,6 +72,17 @@ def test_packets_job(spark):
     assert len({p.packet_no for p in out}) == len(out)
 
 
+def test_large_packets_are_handed_on_one_at_a_time():
+    read = []
+    docs = (read.append(i) or f'"{i:0>99998}"' for i in range(300))
+    tables = packet_tables(docs, limit=2_000_100, first_no=7)
+    first = next(tables)
+    assert list(first["packet_no"]) == [7] and list(first["rows"]) == [20] and len(read) == 21
+    rest = list(tables)
+    assert [len(t) for t in rest] == [1] * 14 and sum(t["rows"].sum() for t in [first, *rest]) == 300
+    assert [len(t) for t in packet_tables(["1"] * 50, limit=5)] == [25]  # small ones share a table
+
+
 def test_sink_posts_batches_and_skips_empty(spark, tmp_path):
     folder = str(tmp_path / "endpoint")
     sink = rest_sink("file://" + folder)
