@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.functions.readings import device_id, payload
+from meterflow.functions.readings import decode_readings, device_id, payload
 
 
 def device_message_counts(records: DataFrame, bucket: str = "minute") -> DataFrame:
@@ -38,25 +38,25 @@ def ingest_lag(readings: DataFrame, bucket: str = "minute") -> DataFrame:
     )
 
 
-def redelivered(records_with_time: DataFrame) -> DataFrame:
+def redelivered(records: DataFrame) -> DataFrame:
     """Readings delivered more than once: same key bytes and same value bytes.
 
-    Input: raw records with ``key, value, partition, offset`` and the decoded
-    event ``time``; only records with a non-null event time are audited.
-    Output: ``device_id, value, copies, offsets`` for groups of two or more.
-    Grouping is on the raw bytes, so the shuffle key is exact; groups are
-    bounded by the number of copies of one message.  Almost every record is
-    unique, so map-side combining saves nothing: the records are
-    hash-partitioned once on ``(key, value)``, which serves both the distinct
-    ``(partition, offset)`` count and the final grouping (otherwise each would
-    shuffle the payloads).
+    Input: raw records with ``key, value, partition, offset``.  Output:
+    ``device_id, value, copies, offsets`` for groups of two or more whose value
+    has an event time.
+    Almost every record is unique.  Counting hashes finds those that may not be,
+    in a few bytes a record; only these are grouped, on the raw bytes and so
+    exactly, and only one value of each group is decoded.
     """
-    timed = records_with_time.where(F.col("time").isNotNull()).select("key", "value", "partition", "offset")
-    groups = timed.repartition("key", "value").groupBy("key", "value").agg(
+    hashed = records.select("key", "value", "partition", "offset", F.xxhash64("key", "value").alias("_hash"))
+    repeated = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_copies")).where(F.col("_copies") > 1).select("_hash")
+    # Hashing the few repeated ones spares a sort of all payloads.
+    groups = hashed.join(repeated.hint("shuffle_hash"), "_hash", "left_semi").groupBy("key", "value").agg(
         F.count(F.lit(1)).alias("copies"),
         F.count_distinct("partition", "offset").alias("offsets"),
     )
-    return groups.where(F.col("copies") > 1).select(
+    decoded = decode_readings(groups.where(F.col("copies") > 1), keep=["key", "value", "copies", "offsets"])
+    return decoded.where(F.col("time").isNotNull()).select(
         device_id("key").alias("device_id"),
         payload("value").alias("value"),
         "copies",

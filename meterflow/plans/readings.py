@@ -131,8 +131,7 @@ def ingest_lag_by_partition(spark: SparkSession, folder: str) -> DataFrame:
 
 def redelivered_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Readings delivered more than once: identical key and value bytes."""
-    r = kafka_readings(spark, folder, keep=["key", "value", "partition", "offset"])
-    return traffic.redelivered(r)
+    return traffic.redelivered(topic(spark, folder, KAFKA_READINGS))
 
 
 def kafka_stream_read(spark: SparkSession, folder: str) -> DataFrame:

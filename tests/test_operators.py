@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from meterflow.functions.readings import decode_readings
 from meterflow.operators import aggregates as agg
 from meterflow.operators import alerts as al
-from meterflow.operators import filters
+from meterflow.operators import filters, traffic
 
 UTC = dt.timezone.utc
 
@@ -102,3 +102,15 @@ def test_argument_errors(spark, tmp_path):
     stream = spark.readStream.format("rate").load()
     with pytest.raises(ValueError):
         to_json_files(stream, "", str(tmp_path / "ckpt"))
+
+
+def test_repeated_messages_are_found_before_anything_is_decoded(spark, capsys):
+    good, late = b'{"name":"a","score":1,"time":1}', b'{"name":"a","score":1,"time":2}'  # made-up messages
+    device = b"\x00\x00\x00\x07"
+    sent = [(device, good, 0, 1), (device, good, 0, 1), (device, good, 1, 1), (None, good, 0, 2), (None, good, 0, 3)]
+    once_or_untimed = [(device, late, 0, 4), (None, late, 0, 5), (device, b"close", 0, 6), (device, b"close", 0, 7), (device, None, 0, 8), (device, None, 0, 9)]
+    out = traffic.redelivered(spark.createDataFrame(sent + once_or_untimed, "key binary, value binary, partition int, offset long"))
+    out.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Generate inline") == 1 and plan.index("Generate inline") < plan.index("HashAggregate")
+    assert sorted(map(tuple, out.collect()), key=str) == [(7, good.decode(), 3, 2), (None, good.decode(), 2, 2)]
