@@ -266,7 +266,7 @@ def loader_writer(
     def load(batch: DataFrame, batch_id: int) -> None:
         name, spark = f"{query}-{batch_id}", batch.sparkSession
         known = sinks.read_batches(spark, index_path(readings_path), offsets.INDEX).where(F.col("batch") != name)
-        fresh = offsets.missing(loading.distinct_records(batch), known)
+        fresh = loading.distinct_records(offsets.missing(batch, known))
         # Both tables and the index need the classified records.
         classified = loading.classify(fresh).persist(StorageLevel.DISK_ONLY)
         try:
@@ -322,7 +322,7 @@ def host_board_writer(records: DataFrame, path: str, checkpoint: str) -> DataStr
         spark, before = batch.sparkSession, F.col("batch") == str(batch_id - 1)
         known = sinks.read_batches(spark, known_path, offsets.INDEX).where(before).drop("batch")
         board = sinks.read_batches(spark, table, boards.BOARD).where(before).drop("batch")
-        classified = loading.classify(offsets.missing(loading.distinct_records(batch), known)).persist(StorageLevel.DISK_ONLY)
+        classified = loading.classify(loading.distinct_records(offsets.missing(batch, known))).persist(StorageLevel.DISK_ONLY)
         try:
             news = boards.counted(loading.valid_readings(classified))
             sinks.write_batch(boards.merged(board.unionByName(news)), batch_id, table)

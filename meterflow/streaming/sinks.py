@@ -101,7 +101,8 @@ def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return spark.createDataFrame([], with_batch)
+        # The filter tells the optimizer that there are no rows, so that joins with them cost nothing.
+        return spark.createDataFrame([], with_batch).where(F.lit(False))
 
 
 def to_table(df: DataFrame, path: str, checkpoint: str, mode: str = "append") -> DataStreamWriter:

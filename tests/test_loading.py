@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from meterflow.operators import offsets
 from meterflow.plans import readings, streams
 from meterflow.sources.tables import read_table
 from meterflow.streaming import jobs, sinks
@@ -41,6 +42,15 @@ def test_each_record_is_loaded_once_by_any_number_of_queries(spark, data_dir, pa
     assert sums[0] == jobs.read_loaded(spark, table).count() and sums[0] + sums[1] == sums[2] == distinct
 
 
+def test_a_first_load_is_not_joined_with_an_index(spark, tmp_path, capsys):
+    records = spark.range(9).selectExpr("0 AS partition", "id AS offset")
+    index = sinks.read_batches(spark, str(tmp_path / "none"), offsets.INDEX)
+    fresh = offsets.missing(records, index)
+    assert fresh.count() == 9 and index.columns[-1] == "batch"
+    fresh.explain()
+    assert "Join" not in capsys.readouterr().out  # it would bring a million records of a block to one task
+
+
 def test_the_host_board_does_not_depend_on_order_or_repeats(spark, data_dir, parts, tmp_path):
     jobs.run_available(jobs.host_board_writer(parts[0], str(tmp_path / "board"), str(tmp_path / "ckpt")))
     board = jobs.read_host_board(spark, str(tmp_path / "board")).drop("broker_ts")
