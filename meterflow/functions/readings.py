@@ -94,20 +94,22 @@ def decode(
     staged = df.select(*carried, text.alias("_text")).select(
         *carried, "_text", F.from_json(wrapped, parse_schema, options).alias("_parsed")
     )
-    p, reading = F.col("_parsed"), F.get(F.col("_parsed.reading"), F.lit(0))
+    p = F.col("_parsed")
     ends = F.get(p["reading"], F.lit(1))[END_FIELD].eqNullSafe(F.xxhash64("_text"))
-    whole = ends & reading.isNotNull()
-    fields = [F.when(whole, _typed(reading[f.name], f.dataType)).alias(f.name) for f in schema.fields]
+    # Null unless the payload is one whole object.  Decided once, not in every field: Java runs a method that grows too long uncompiled.
+    whole = staged.select(*carried, "_text", F.when(ends, F.get(p["reading"], F.lit(0))).alias("_reading"), p[CORRUPT_COLUMN].isNotNull().alias("_bad"))
+    reading = F.col("_reading")
+    fields = [_typed(reading[f.name], f.dataType).alias(f.name) for f in schema.fields]
     if not corrupt:
         # The generator keeps the optimizer from copying the parse into every later predicate.
-        return staged.select(*carried, F.inline(F.array(F.struct(*fields))))
+        return whole.select(*carried, F.inline(F.array(F.struct(*fields))))
     # A text field sent as something else than text or null shows as a text that went missing.
     sent = [_count(reading[f.name], f.dataType, lambda v: v.isNotNull() & ~F.is_variant_null(v)) for f in schema.fields]
-    broken = (F.length("_text") > 0) & (~whole | p[CORRUPT_COLUMN].isNotNull())
-    checks = [F.coalesce(broken, F.lit(False)).alias("_broken"), F.when(whole, _total(sent)).alias("_sent")]
-    parsed = staged.select(*carried, F.inline(F.array(F.struct(*fields, *checks))))
+    broken = (F.length("_text") > 0) & (reading.isNull() | F.col("_bad"))
+    checks = [F.coalesce(broken, F.lit(False)).alias("_broken"), _total(sent).alias("_sent")]
+    parsed = whole.select(*carried, F.inline(F.array(F.struct(*fields, *checks))))
     kept = _total([_count(F.col(f.name), f.dataType, Column.isNotNull) for f in schema.fields])
-    flag = F.col("_broken") | F.coalesce(F.col("_sent") > kept, F.lit(False))
+    flag = F.col("_broken") | (F.col("_sent") > kept)
     return parsed.select(*carried, *[f.name for f in schema.fields], flag.alias(corrupt))
 
 

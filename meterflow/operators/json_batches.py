@@ -19,10 +19,21 @@ from meterflow.session import setting
 def parse_payload(value: Column | str) -> Column:
     """The text as a VARIANT; null when it is not exactly one JSON value."""
     v = F.col(value) if isinstance(value, str) else value
-    text = v.cast("string")
+    wrapped, whole = _parsed(v.cast("string"))
+    return F.when(whole, F.try_variant_get(wrapped, "$[0]", "variant"))
+
+
+def _parsed(text: Column) -> tuple[Column, Column]:
+    """An array that starts with the text's value, and whether the text is exactly one JSON value."""
     # The text's own hash comes second only if the text is one whole value.
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
-    return F.when(F.try_variant_get(wrapped, "$[1]", "bigint") == F.xxhash64(text), F.try_variant_get(wrapped, "$[0]", "variant"))
+    return wrapped, F.try_variant_get(wrapped, "$[1]", "bigint") == F.xxhash64(text)
+
+
+def holds_object(text: Column | str) -> Column:
+    """Whether the text is exactly one JSON object: ``is_object(parse_payload(text))``, but parsed only once."""
+    t = F.col(text) if isinstance(text, str) else text
+    return F.ltrim(t, F.lit(" \t\r\n")).startswith("{") & _parsed(t)[1]
 
 
 def is_object(v: Column) -> Column:

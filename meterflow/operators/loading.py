@@ -18,8 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.functions.readings import decode_readings, device_id, payload
-from meterflow.operators.json_batches import is_object as is_object_value
-from meterflow.operators.json_batches import parse_payload
+from meterflow.operators.json_batches import holds_object
 
 REASONS = ("not_object", "bad_type", "missing_field")
 
@@ -52,7 +51,7 @@ def classify(records: DataFrame) -> DataFrame:
         keep=["key", "partition", "offset", "timestamp", "text"],
         corrupt="corrupt",
     )
-    is_object = F.coalesce(is_object_value(parse_payload("text")), F.lit(False))
+    is_object = F.coalesce(holds_object("text"), F.lit(False))
     reason = (
         F.when(F.col("text").isNull() | (F.col("text") == "") | ~is_object, F.lit("not_object"))
         .when(F.col("corrupt"), F.lit("bad_type"))

@@ -3,12 +3,14 @@
 import datetime as dt
 import json
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from meterflow.operators import offsets
+from meterflow.operators import loading, offsets
 from meterflow.plans import readings, streams
+from meterflow.session import setting
 from meterflow.sources.tables import read_table
 from meterflow.streaming import jobs, sinks
 
@@ -51,6 +53,14 @@ def test_a_first_load_is_not_joined_with_an_index(spark, tmp_path, capsys):
     assert "Join" not in capsys.readouterr().out  # it would bring a million records of a block to one task
 
 
+def test_classifying_is_compiled(spark, tmp_path, capsys):
+    spark.createDataFrame([], "key binary, value binary, partition int, offset long, timestamp timestamp").write.parquet(str(tmp_path / "none"))
+    with setting(spark, "spark.sql.adaptive.enabled", "false"):
+        loading.classify(spark.read.parquet(str(tmp_path / "none"))).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000  # Java only interprets longer methods
+
+
 def test_the_host_board_does_not_depend_on_order_or_repeats(spark, data_dir, parts, tmp_path):
     jobs.run_available(jobs.host_board_writer(parts[0], str(tmp_path / "board"), str(tmp_path / "ckpt")))
     board = jobs.read_host_board(spark, str(tmp_path / "board")).drop("broker_ts")
