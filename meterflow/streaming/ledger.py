points_delivery_ledger: leave accepted packets out before parsing

Symptom: A second delivery of a topic parsed every payload again and shuffled all points, only to find that their packets had been accepted.
Evidence: Over 2.5 million records the second run's scan took as much CPU as the first one's and wrote 61 MB of shuffle to compare points with the ledger.
Fix: Accepted packets are kept as runs of numbers, and the condition that a packet is in none of them uses only the record's partition and offset, so Spark checks it where records are read.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1383 -> 695 s, shuffle 0.66 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.69 GB, longest task 37 -> 35 s, peak JVM execution memory of a task 70 -> 70 MB; at 6 GB of input CPU 6780 -> 2650 s, shuffle 7.60 -> 3.97 GB, spill 0.00 -> 0.00 GB, read 4.14 -> 4.14 GB, longest task 52 -> 51 s, peak JVM execution memory of a task 472 -> 73 MB; with hot keys, at 1 GB of input CPU 1286 -> 655 s, shuffle 0.66 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.69 GB, longest task 32 -> 32 s, peak JVM execution memory of a task 70 -> 70 MB.

@@ -20,7 +20,7 @@ from collections.abc import Iterator
 import pandas as pd
 from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterflow.functions.readings import encode_row
@@ -30,6 +30,9 @@ from meterflow.streaming.rest import DEFAULT_ATTEMPTS, DEFAULT_WAIT_STEP_MS, Del
 #: Offsets of a packet.
 DEFAULT_SIZE = 100
 
+#: Packet numbers of a block.  Runs of accepted packets end with their block, so that a packet's run is found by an equality join.
+BLOCK = 256
+
 POINT = ("metric", "value", "timestamp", "tags")
 
 ENTRY = "entry string, partition int, packet_no long, points long, requests long, refused long"
@@ -108,6 +111,27 @@ def read_ledger(spark: SparkSession, ledger: str) -> DataFrame:
     return _entries(spark, ledger).groupBy("partition", "packet_no").agg(*sums)
 
 
+def accepted_runs(spark: SparkSession, ledger: str) -> DataFrame:
+    """``topic_partition, block, first_no, last_no``: accepted packets whose numbers follow on each other, one row per run."""
+    accepted = read_ledger(spark, ledger).where("requests > refused").withColumn("block", F.floor(F.col("packet_no") / BLOCK))
+    in_order = Window.partitionBy("partition", "block").orderBy("packet_no")
+    numbered = accepted.withColumn("run", F.col("packet_no") - F.row_number().over(in_order))
+    ends = [F.min("packet_no").alias("first_no"), F.max("packet_no").alias("last_no")]
+    return numbered.groupBy(F.col("partition").alias("topic_partition"), "block", "run").agg(*ends).drop("run")
+
+
+def not_accepted(points: DataFrame, runs: DataFrame, size: int = DEFAULT_SIZE) -> DataFrame:
+    """Points of packets that are not in ``runs``.
+
+    As a condition on the record's ``partition`` and ``offset`` alone, it is
+    checked where the records are read, before their payloads are parsed.
+    """
+    packet_no = F.floor(F.col("record.offset").outer() / size)
+    same_block = (F.col("topic_partition") == F.col("record.partition").outer()) & (F.col("block") == F.floor(packet_no / BLOCK))
+    accepted = runs.where(same_block & packet_no.between(F.col("first_no"), F.col("last_no")))
+    return points.alias("record").where(~accepted.exists())
+
+
 def deliver_once(
     points: DataFrame,
     url: str,
@@ -129,17 +153,19 @@ def deliver_once(
     is little to send; without a number, over the session's shuffle partitions.
     """
     spark, run, send = points.sparkSession, uuid.uuid4().hex, transport or http_transport()
-    accepted = read_ledger(spark, ledger).where("requests > refused").select("partition", "packet_no")
-    # Points are left out before they are shuffled when the ledger is small enough to be broadcast.
-    packet_no = F.floor(F.col("offset") / size)
-    due = points.withColumn("packet_no", packet_no).join(accepted, ["partition", "packet_no"], "left_anti")
 
     def task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         notes = Notes(f"{ledger}/notes/{run}/{TaskContext.get().partitionId()}")
         return send_packets(batches, url, notes, send, attempts, wait_step_ms)
 
     tasks = tasks or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    numbered_packets(due, size, tasks).mapInPandas(task, ENTRY).write.mode("append").parquet(f"{ledger}/table")
+    runs = accepted_runs(spark, ledger).persist()
+    try:
+        runs.count()  # Spark then knows how small they are, and need not shuffle the records to compare them.
+        due = not_accepted(points, runs, size)
+        numbered_packets(due, size, tasks).mapInPandas(task, ENTRY).write.mode("append").parquet(f"{ledger}/table")
+    finally:
+        runs.unpersist()
     own = Log(f"{ledger}/notes/{run}")
     if own.files.get_file_info(own.folder).type == fs.FileType.Directory:
         own.files.delete_dir(own.folder)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from meterflow.functions.readings import decode_readings
 from meterflow.operators.filters import to_points
-from meterflow.streaming.ledger import Notes, deliver_once, numbered_packets, read_ledger, send_packets
+from meterflow.streaming.ledger import ENTRY, Notes, accepted_runs, deliver_once, not_accepted, numbered_packets, read_ledger, send_packets
 from meterflow.streaming.rest import DeliveryError
 
 
@@ -80,6 +80,32 @@ def test_a_task_that_runs_again_goes_on_behind_its_notes(tmp_path):
     assert sums.to_numpy().tolist() == [[1, 0], [1, 0], [3, 2]]
 
 
+def test_payloads_of_accepted_packets_are_not_parsed(spark, points, tmp_path):
+    ledger = str(tmp_path / "ledger")
+    deliver_once(points.where("partition = 0 AND offset < 10"), "x://y/{partition}-{packet_no}", ledger, size=5, transport=accepting_endpoint(str(tmp_path / "sent"), ""))
+    runs = accepted_runs(spark, ledger)
+    assert [tuple(r) for r in runs.collect()] == [(0, 0, 0, 1)]
+    due = not_accepted(points, runs, 5)
+    assert sorted({(r.partition, r.offset // 5) for r in due.collect()}) == [(0, 2), (0, 3), (1, 0), (1, 1), (1, 2), (1, 3)]
+    plan = due._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 < plan.index("from_json") < plan.index("Join LeftAnti")
+
+
+def test_runs_of_accepted_packets_end_at_gaps_and_blocks(spark, tmp_path):
+    rows = [(f"{n}", 0, n, 1, 1, 0) for n in (0, 1, 3, 254, 255, 256)] + [("refused", 0, 2, 1, 5, 5), ("other", 1, 2, 1, 1, 0)]
+    spark.createDataFrame(rows, ENTRY).write.parquet(str(tmp_path / "table"))
+    found = accepted_runs(spark, str(tmp_path)).orderBy("topic_partition", "first_no").collect()
+    assert [tuple(r) for r in found] == [(0, 0, 0, 1), (0, 0, 3, 3), (0, 0, 254, 255), (0, 1, 256, 256), (1, 0, 2, 2)]
+
+
+def test_records_without_a_partition_are_sent_each_time(spark, points, tmp_path):
+    ledger, endpoint = str(tmp_path / "ledger"), accepting_endpoint(str(tmp_path / "sent"), "")
+    lost = points.where("partition = 0 AND offset < 10").withColumn("partition", F.lit(None).cast("int"))
+    for _ in range(2):
+        deliver_once(lost, "x://y/{partition}-{packet_no}", ledger, transport=endpoint)
+    assert [tuple(r) for r in read_ledger(spark, ledger).collect()] == [(None, 0, 9, 2, 0)]
+
+
 def test_nothing_to_send(spark, points, tmp_path):
     deliver_once(points.where(F.lit(False)), "x://y", str(tmp_path / "ledger"), transport=accepting_endpoint(str(tmp_path / "sent"), ""))
     assert read_ledger(spark, str(tmp_path / "ledger")).isEmpty()
