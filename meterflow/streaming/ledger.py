points_delivery_ledger: write notes of sent packets as plain JSON

Symptom: Sending packets took a large share of the delivery's CPU in Python, though a task does little more than wait for answers.
Evidence: Each packet's note was built as a pandas table of one row, rendered by pandas and handed back to Spark as a batch of its own; Python CPU was 792 seconds a GB over 0.05 GB and 25,154 packets.
Fix: A note is rendered with json and still written to its own file before the next packet is sent; the notes of a batch of packets go back to Spark together.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1383 -> 695 s, shuffle 0.66 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.69 GB, longest task 37 -> 35 s, peak JVM execution memory of a task 70 -> 70 MB; at 6 GB of input CPU 6780 -> 2650 s, shuffle 7.60 -> 3.97 GB, spill 0.00 -> 0.00 GB, read 4.14 -> 4.14 GB, longest task 52 -> 51 s, peak JVM execution memory of a task 472 -> 73 MB; with hot keys, at 1 GB of input CPU 1286 -> 655 s, shuffle 0.66 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.69 GB, longest task 32 -> 32 s, peak JVM execution memory of a task 70 -> 70 MB.

@@ -14,6 +14,7 @@ or one that speculative execution gives to two tasks at a time.
 from __future__ import annotations
 
 import io
+import json
 import uuid
 from collections.abc import Iterator
 
@@ -66,9 +67,11 @@ class Notes:
         found = [pd.read_json(io.StringIO(self.log.read_text(name)), lines=True, dtype=False) for name in whole]
         return pd.concat(found)[_COLUMNS] if found else pd.DataFrame(columns=_COLUMNS)
 
-    def add(self, partition: int, packet_no: int, points: int, requests: int, refused: int) -> pd.DataFrame:
-        note = pd.DataFrame([(uuid.uuid4().hex, partition, packet_no, points, requests, refused)], columns=_COLUMNS)
-        self.log.write(f"{note['entry'][0]}.json", note.to_json(orient="records", lines=True).encode())
+    def add(self, partition: int, packet_no: int, points: int, requests: int, refused: int) -> tuple:
+        note = (uuid.uuid4().hex, partition, packet_no, points, requests, refused)
+        # pandas has NaN for a missing value; it is left out, which reads back as null.
+        fields = {column: value for column, value in zip(_COLUMNS, note, strict=True) if value == value}
+        self.log.write(f"{note[0]}.json", json.dumps(fields).encode())
         return note
 
 
@@ -82,6 +85,7 @@ def send_packets(
     known = set(zip(accepted["partition"], accepted["packet_no"], strict=True))
     try:
         for batch in packets:
+            sent = []
             for partition, packet_no, points, body in batch.itertuples(index=False):
                 if (partition, packet_no) in known:
                     continue
@@ -91,7 +95,9 @@ def send_packets(
                 except DeliveryError:
                     notes.add(partition, packet_no, points, attempts, attempts)
                     raise
-                yield notes.add(partition, packet_no, points, used, used - 1)
+                sent.append(notes.add(partition, packet_no, points, used, used - 1))
+            if sent:
+                yield pd.DataFrame(sent, columns=_COLUMNS)
     finally:
         close(send)
 

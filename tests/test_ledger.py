@@ -80,6 +80,16 @@ def test_a_task_that_runs_again_goes_on_behind_its_notes(tmp_path):
     assert sums.to_numpy().tolist() == [[1, 0], [1, 0], [3, 2]]
 
 
+def test_notes_of_a_batch_are_handed_on_together(tmp_path):
+    packets = pd.DataFrame({"partition": [0.0, float("nan")], "packet_no": [0, 1], "points": [1, 2], "body": ["[0]", "[1,1]"]})
+    notes, endpoint = Notes(str(tmp_path / "notes")), accepting_endpoint(str(tmp_path / "sent"), "")
+    earlier, sent = send_packets(iter([packets]), "x://y/{packet_no}", notes, endpoint, 2, 0)
+    assert earlier.empty
+    assert sent[["packet_no", "points", "requests", "refused"]].to_numpy().tolist() == [[0, 1, 1, 0], [1, 2, 1, 0]]
+    kept = notes.read().set_index("entry").loc[sent["entry"]]
+    assert kept["packet_no"].tolist() == [0, 1] and kept["partition"].isna().tolist() == [False, True]
+
+
 def test_payloads_of_accepted_packets_are_not_parsed(spark, points, tmp_path):
     ledger = str(tmp_path / "ledger")
     deliver_once(points.where("partition = 0 AND offset < 10"), "x://y/{partition}-{packet_no}", ledger, size=5, transport=accepting_endpoint(str(tmp_path / "sent"), ""))
