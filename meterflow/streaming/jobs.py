host_current_readings: keep records without their payloads

Symptom: Each batch of the host board kept every record's whole payload on disk, though only its decoded fields were used afterwards.
Evidence: Over 2.5 million records the kept rows took 140 MB, more than half of it payload text that neither the board nor the offsets read.
Fix: The payload text is dropped once it is decoded, before the records are kept for the two tables written from them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1288 -> 1004 s, shuffle 2.15 -> 2.15 GB, spill 0.00 -> 0.00 GB, read 3.53 -> 2.20 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 5115 -> 4811 s, shuffle 12.85 -> 12.85 GB, spill 0.00 -> 0.00 GB, read 21.16 -> 13.23 GB, longest task 31 -> 25 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1145 -> 1025 s, shuffle 2.15 -> 2.15 GB, spill 0.00 -> 0.00 GB, read 3.53 -> 2.20 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -322,7 +322,8 @@ def host_board_writer(records: DataFrame, path: str, checkpoint: str) -> DataStr
         spark, before = batch.sparkSession, F.col("batch") == str(batch_id - 1)
         known = sinks.read_batches(spark, known_path, offsets.INDEX).where(before).drop("batch")
         board = sinks.read_batches(spark, table, boards.BOARD).where(before).drop("batch")
-        classified = loading.classify(loading.distinct_records(offsets.missing(batch, known))).persist(StorageLevel.DISK_ONLY)
+        # The table and the offsets need the fields of a record, not its payload.
+        classified = loading.classify(loading.distinct_records(offsets.missing(batch, known))).drop("text", "corrupt").persist(StorageLevel.DISK_ONLY)
         try:
             news = boards.counted(loading.valid_readings(classified))
             sinks.write_batch(boards.merged(board.unionByName(news)), batch_id, table)

@@ -69,6 +69,19 @@ def test_the_host_board_does_not_depend_on_order_or_repeats(spark, data_dir, par
     assert len(os.listdir(tmp_path / "board" / "board")) == 2  # Older versions are gone.
 
 
+@pytest.fixture
+def kept(monkeypatch):
+    """What a job keeps of each batch's classified records, as ``offsets.runs`` gets it."""
+    seen, runs = [], offsets.runs
+    monkeypatch.setattr(offsets, "runs", lambda records: seen.append((records.columns, [r.asDict() for r in records.collect()])) or runs(records))
+    return seen
+
+
+def test_the_host_board_keeps_no_payloads(parts, kept, tmp_path):
+    jobs.run_available(jobs.host_board_writer(parts[0], str(tmp_path / "board"), str(tmp_path / "ckpt")))
+    assert kept and all("text" not in columns for columns, _ in kept)
+
+
 # Made-up refused payloads and the readings in them: (item, name, score, time in ms, host).
 SLIPS = [
     ('{"Name":"a","SCORE":"55","time":1000.0,"Tags":{"HOST":"h","rack":5}}', [(1, "a", 55, 1000, "h")]),
