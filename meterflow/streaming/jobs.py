@@ -342,8 +342,9 @@ def host_board_writer(records: DataFrame, path: str, checkpoint: str) -> DataStr
 def read_host_board(spark: SparkSession, path: str) -> DataFrame:
     """The newest version of a table written by ``host_board_writer``."""
     versions = sinks.read_batches(spark, path.rstrip("/") + "/board", boards.BOARD)
-    newest = versions.select(F.max(F.col("batch").cast("long"))).scalar()
-    return versions.where(F.col("batch").cast("long") == newest).drop("batch")
+    # The folders' names tell which is the newest; no row has to be read for it.
+    numbers = [int(file.rsplit("/batch=", 1)[1].split("/")[0]) for file in versions.inputFiles()]
+    return versions.where(F.col("batch") == str(max(numbers, default=-1))).drop("batch")
 
 
 def alert_upsert_writer(records: DataFrame, table_path: str, checkpoint: str) -> DataStreamWriter:

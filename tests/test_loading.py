@@ -82,6 +82,17 @@ def test_the_host_board_keeps_no_payloads(parts, kept, tmp_path):
     assert kept and all("text" not in columns for columns, _ in kept)
 
 
+def test_the_newest_board_is_found_without_reading_it(spark, tmp_path):
+    board = "host string, name string, time timestamp, broker_ts timestamp, partition int, offset long, score long, rack string, readings long"
+    assert jobs.read_host_board(spark, str(tmp_path)).isEmpty()
+    for batch, host in ((9, "old"), (10, "new")):
+        version = spark.createDataFrame([(host, "m", None, None, 0, batch, 1, None, 1)], board)
+        sinks.write_batch(version, batch, str(tmp_path / "board"))
+    found = jobs.read_host_board(spark, str(tmp_path))
+    assert "subquery" not in found._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert [r.host for r in found.collect()] == ["new"]
+
+
 # Made-up refused payloads and the readings in them: (item, name, score, time in ms, host).
 SLIPS = [
     ('{"Name":"a","SCORE":"55","time":1000.0,"Tags":{"HOST":"h","rack":5}}', [(1, "a", 55, 1000, "h")]),
