@@ -267,8 +267,9 @@ def loader_writer(
         name, spark = f"{query}-{batch_id}", batch.sparkSession
         known = sinks.read_batches(spark, index_path(readings_path), offsets.INDEX).where(F.col("batch") != name)
         fresh = loading.distinct_records(offsets.missing(batch, known))
-        # Both tables and the index need the classified records.
-        classified = loading.classify(fresh).persist(StorageLevel.DISK_ONLY)
+        # Both tables and the index need the classified records, but only refused ones need their payloads.
+        refused = F.when(F.col("reason").isNotNull(), F.col("text"))
+        classified = loading.classify(fresh).drop("corrupt").withColumn("text", refused).persist(StorageLevel.DISK_ONLY)
         try:
             sinks.write_batch(loading.valid_readings(classified), name, readings_path)
             sinks.write_batch(loading.quarantined(classified), name, quarantine_path)

@@ -93,6 +93,13 @@ def test_the_newest_board_is_found_without_reading_it(spark, tmp_path):
     assert [r.host for r in found.collect()] == ["new"]
 
 
+def test_the_loader_keeps_refused_payloads_only(parts, kept, tmp_path):
+    jobs.run_available(jobs.loader_writer(parts[0], str(tmp_path / "readings"), str(tmp_path / "refused"), str(tmp_path / "ckpt")))
+    records = [r for _, rows in kept for r in rows]
+    assert any(r["reason"] and r["text"] for r in records)
+    assert all(r["text"] is None for r in records if not r["reason"])
+
+
 # Made-up refused payloads and the readings in them: (item, name, score, time in ms, host).
 SLIPS = [
     ('{"Name":"a","SCORE":"55","time":1000.0,"Tags":{"HOST":"h","rack":5}}', [(1, "a", 55, 1000, "h")]),
